@@ -1,0 +1,21 @@
+"""Size checks for the few tables that are collected or sent to every executor."""
+
+from pyspark.sql import DataFrame, Row
+
+
+class TooLargeError(ValueError):
+    """A table that has to fit in memory, such as a model's category list, has outgrown its limit."""
+
+
+def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that should be small. It fails rather than return only some of them."""
+    rows = table.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise TooLargeError(f"There are more than {limit:,} {what}.")
+    return rows
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
