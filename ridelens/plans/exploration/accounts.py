@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import day_of, month_start
 from ridelens.operators.sketches import distinct_sketch
-from ridelens.sources.tables import read_table
+from ridelens.sources.tables import local_table, read_table
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,15 +20,16 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_sketch("rider_id").alias("riders"),
         distinct_sketch("driver_id").alias("drivers"),
     )
-    periods = (
-        days.withColumn("month", month_start("day"))
-        .rollup("month", "day")
+    starts = ["day", month_start("day").alias("month"), F.lit(None).cast("date").alias("all")]
+    periods = days.unpivot(["n_rows", "riders", "drivers"], starts, "grain", "period_start")
+    # This row adds nothing, but keeps the total when there are no rides.
+    empty_total = local_table(spark, [("all", 0)], "grain string, n_rows bigint")
+    return (
+        periods.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("grain", "period_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.hll_sketch_estimate(F.hll_union_agg("riders")).alias("approx_riders"),
             F.hll_sketch_estimate(F.hll_union_agg("drivers")).alias("approx_drivers"),
         )
     )
-    grain = F.when(F.col("day").isNotNull(), "day").when(F.col("month").isNotNull(), "month").otherwise("all")
-    start = F.coalesce("day", "month").alias("period_start")
-    return periods.select(grain.alias("grain"), start, "n_rows", "approx_riders", "approx_drivers")
