@@ -64,6 +64,7 @@ from ridelens.plans.regression.training import (
 from ridelens.plans.reviews.matching import reviews_with_ratings
 from ridelens.plans.reviews.word_ratings import (
     content_word_effects,
+    content_word_study,
     review_text_classifier,
     review_word_study,
     top_terms_by_rating,
@@ -104,6 +105,7 @@ JOBS: dict[str, Job] = {
         adjusted_driver_ratings,
         reviews_with_ratings,
         review_word_study,
+        content_word_study,
         content_word_effects,
         top_terms_by_rating,
         review_text_classifier,

@@ -11,33 +11,36 @@ _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _FIELD_AND_COMMA = rf"(?s)({_QUOTED}|[^,]*+),"
 
 # How a value of each type must be written. Spark's own casts would also take " 7 ", "yes" or "NaN".
-_WHOLE_NUMBER = r"[+-]?\d++"
 _SPELLINGS = {
-    "int": _WHOLE_NUMBER,
-    "bigint": _WHOLE_NUMBER,
+    "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     "timestamp": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
     "boolean": r"(?i:true|false)",
 }
 
 
-def split_fields(line: str) -> Column:
-    """All fields of a line as written, quotes included. No line makes this fail, however many it has."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+    return F.when(field.rlike(rf"(?s)\A{_QUOTED}\z"), inner).otherwise(field)
+
 
+def split_fields(line: str) -> Column:
+    """The text of all fields of a line, without enclosing quotes and escapes.
 
-def field_text(field: Column) -> Column:
-    """The text of a field, without enclosing quotes and escapes; null if that is empty."""
-    quoted = field.startswith('"') & field.rlike(rf"(?s)\A{_QUOTED}\z")
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    text = F.when(quoted, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
-    return F.when(~field.isin("", '""'), text)
+    Unlike ``from_csv``, this tells how many fields there are, and no number of them makes it fail.
+    """
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(F.col(line).contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
 
 
 def read_as(text: Column, type_name: str) -> Column:
     """The value that a text spells in the given type, or null if it does not fit. Times have no zone."""
     if type_name == "string":
         return text
+    if type_name == "int":
+        # A failed cast is slow, and a column of ids would fail this one in every row.
+        whole = read_as(text, "bigint")
+        return F.when(whole.between(-(2**31), 2**31 - 1), whole.try_cast("int"))
     value = text.try_cast("timestamp_ntz" if type_name == "timestamp" else type_name)
     fits = text.rlike(rf"\A{_SPELLINGS[type_name]}\z")
     return F.when(fits & is_finite(value) if type_name == "double" else fits, value)

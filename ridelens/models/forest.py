@@ -1,90 +1,31 @@
-"""MLlib random forests for a yes/no label, trained on a compact form of the examples.
+"""A fitted MLlib random forest, together with the bins and category codes that it needs."""
 
-A tree looks at a numeric feature only through its bin. So the examples are binned first and counted per
-*cell*: a combination of bins, categories, fold and label. The number of cells is limited by the features,
-not by the size of the data, and every example still counts in full through its cell's weight. The data is
-read twice however many forests are grown, and a fold is validated by scoring each of its cells once.
-
-The bootstrap draws *blocks* of equal examples. A block is one example in a small training set, and at most
-one part in ``bootstrap_blocks`` of a large one, so that no single draw can sway a tree.
-"""
-
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from itertools import product
-from typing import Any, NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH, LOW
-from ridelens.models.layout import FeatureLayout, Features
-from ridelens.operators.joins import split_counts
-from ridelens.operators.metrics import confusion_counts, with_confusion_figures
-from ridelens.operators.roc import ScoreRanking, score_label_pairs
-from ridelens.operators.sketches import bin_cuts
-from ridelens.runtime import cached, materialize, run_together
+from ridelens.models.binning import Bins, bin_columns, with_bins
+from ridelens.models.layout import FeatureLayout
+from ridelens.operators.joins import lookup
+from ridelens.runtime import materialize, shuffle_partitions
 from ridelens.sources import files
-from ridelens.sources.tables import local_table
-
-# Parameters of MLlib's ``RandomForestClassifier``, by name.
-Params = Mapping[str, Any]
-
-STANDARD_FOREST: Params = {"numTrees": 100, "maxDepth": 5, "impurity": "gini", "maxBins": 32, "seed": 54321}
-BOOTSTRAP_BLOCKS = 20_000
-
-_QUANTILES_PER_BIN = 32
-_METRICS = ("hard_auc", "score_auc")
-
-
-def parameter_grid(grid: Mapping[str, Sequence[Any]]) -> list[Params]:
-    """Every combination of the listed values. A name that the forest does not have is an error.
-
-    MLlib's own tuners pass over a parameter of another estimator, and would grow the same forest each time.
-    """
-    foreign = sorted(set(grid) - {param.name for param in RandomForestClassifier().params})
-    if foreign:
-        raise ValueError(f"A random forest has no parameter {', '.join(foreign)}.")
-    return [dict(zip(grid, values)) for values in product(*grid.values())]
-
 
-def learn_bins(examples: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str, list[float]]:
-    """The values at which each column's bins start. A column with few values gets a bin for each."""
-    fine = examples.agg(*[bin_cuts(column, n_bins * _QUANTILES_PER_BIN) for column in columns]).first()
-    starts = {}
-    for column, quantiles in zip(columns, fine):
-        values = sorted(set(quantiles or []))
-        chosen = values[1:] if len(values) <= n_bins else quantiles[_QUANTILES_PER_BIN - 1 :: _QUANTILES_PER_BIN]
-        starts[column] = sorted(set(map(float, chosen))) or [math.nextafter(min(values, default=0), math.inf)]
-    return starts
 
-
-def _binned(table: DataFrame, bins: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add the bin number of each numeric feature."""
-    splits = [[-math.inf, *starts, math.inf] for starts in bins.values()]
-    return Bucketizer(splitsArray=splits, inputCols=list(bins), outputCols=_bin_columns(bins)).transform(table)
-
-
-def _bin_columns(features: Sequence[str] | Mapping[str, Any]) -> list[str]:
-    return [f"{feature}_bin" for feature in features]
-
-
-def _encode_bins(binned: DataFrame, layout: FeatureLayout) -> DataFrame:
-    return FeatureLayout(_bin_columns(layout.numeric), layout.categories).encode(binned)
+def encode_binned(binned: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Add the vectors that trees work on, which hold bin numbers in place of the numeric features."""
+    return FeatureLayout(bin_columns(layout.numeric), layout.categories).encode(binned)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with its bins and category codes. One that had no rows has no trees and predicts null."""
+    """Predicts a label of 0 or 1. A forest that had no rows to learn from has no trees and predicts null."""
 
     layout: FeatureLayout
-    bins: Mapping[str, Sequence[float]]
+    bins: Bins
     trees: RandomForestClassificationModel | None
 
     @classmethod
@@ -102,13 +43,23 @@ class Forest:
         files.write_json(spark, f"{folder}/model.json", description)
 
     def score(self, table: DataFrame) -> DataFrame:
-        """Add ``probability``, the chances of the low and the high class, and the likelier as ``prediction``."""
-        return self.score_binned(_binned(table, self.bins)).drop(*_bin_columns(self.bins))
+        """Add ``probability``, the chances of the low and the high class, and the likelier as ``prediction``.
+
+        Asking a hundred trees costs far more than a join. So each combination of bins and categories is put
+        to them once, and the rows, which must have all features, look their answer up.
+        """
+        inputs = [*bin_columns(self.bins), *self.layout.categories]
+        combination = F.concat_ws("/", *bin_columns(self.bins), *map(F.hex, self.layout.categories))
+        rows = materialize(with_bins(table, self.bins).withColumn("_combination", combination), "scoring")
+        combinations = rows.select("_combination", *inputs).distinct()
+        spread = combinations.repartition(shuffle_partitions(table.sparkSession), "_combination")
+        answers = materialize(self.score_binned(spread).drop(*inputs), "answers")
+        return lookup(rows, answers, "_combination", "left").select(*table.columns, "probability", "prediction")
 
     def score_binned(self, binned: DataFrame) -> DataFrame:
-        """Like ``score``, for rows that already have their bin numbers."""
+        """Put each row, which already has its bin numbers, to the trees. This also works on a stream."""
         if self.trees:
-            voted = self.trees.transform(_encode_bins(binned, self.layout))
+            voted = self.trees.transform(encode_binned(binned, self.layout))
             scored = voted.select(*binned.columns, vector_to_array(F.col("probability")).alias("probability"))
         else:
             scored = binned.withColumn("probability", F.lit(None).cast("array<double>"))
@@ -122,116 +73,3 @@ class Forest:
             for slot, share in zip(self.layout.slots, self.trees.featureImportances.toArray().tolist()):
                 shares[slot.feature] += share
         return shares
-
-
-class CurvePoint(NamedTuple):
-    """A candidate's ROC areas, averaged over the folds; None if a fold lacks either class."""
-
-    params: Params
-    hard_auc: float | None
-    score_auc: float | None
-
-
-class ForestTuning(NamedTuple):
-    """Every candidate's figures, the best of them, and its forest refitted on all training examples."""
-
-    curve: list[CurvePoint]
-    best: CurvePoint
-    winner: Forest
-
-
-class ForestTrainer:
-    """Grows and validates forests on the cells of one training set. Get one from ``forest_trainer``."""
-
-    def __init__(
-        self, cells: DataFrame, features: Features, bins: Mapping[str, Sequence[float]], bootstrap_blocks: int | None
-    ) -> None:
-        self._cells, self._bins = cells, bins
-        self._layout = FeatureLayout.learn(cells, features, "n")
-        folds = cells.groupBy("fold").agg(F.sum("n").alias("n"), F.count("*").alias("n_cells")).collect()
-        self._fold_sizes = {fold.fold: fold.n for fold in folds}
-        self._n_cells = sum(fold.n_cells for fold in folds)
-        self.n_examples = sum(self._fold_sizes.values())
-        self._block_size = max(self.n_examples // bootstrap_blocks, 1) if bootstrap_blocks else 1
-
-    def fit(self, params: Params | None = None, without_fold: int | None = None) -> Forest:
-        """Grow a forest on all training examples, or on all but one fold. ``params`` override the standard."""
-        if self.n_examples == self._fold_sizes.get(without_fold, 0):
-            return Forest(self._layout, self._bins, None)
-        cells = self._cells.where(~F.col("fold").eqNullSafe(without_fold))
-        estimator = RandomForestClassifier(weightCol="n", **{**STANDARD_FOREST, **(params or {})})
-        # The copy leaves out the training summary, which would drag the session into every scoring task.
-        return Forest(self._layout, self._bins, estimator.fit(self._blocks(cells)).copy())
-
-    def cross_validate(self, candidates: Sequence[Params], n_folds: int) -> DataFrame:
-        """Score each fold with each candidate's forest of the other folds.
-
-        There is a row per ``candidate`` number and ``fold``, with ``n_validation``, ``n_high``, the ROC area
-        of the predicted classes as ``hard_auc`` and that of the probabilities as ``score_auc``.
-        """
-        spark = self._cells.sparkSession
-        trials = list(product(range(len(candidates)), range(n_folds)))
-        growing = [partial(self._score_fold, number, candidates[number], fold) for number, fold in trials]
-        scored = reduce(DataFrame.unionByName, run_together(spark, growing))
-        trial, is_high = ["candidate", "fold"], F.col("label") == HIGH
-        counts = scored.groupBy(*trial).agg(
-            F.sum("n").alias("n_validation"),
-            F.sum(F.col("n") * F.col("label")).alias("n_high"),
-            *confusion_counts(is_high, F.col("prediction") == HIGH, "n"),
-        )
-        areas = ScoreRanking(score_label_pairs(scored, F.col("label"), HIGH), trial, "n").area()
-        return (
-            local_table(spark, trials, "candidate int, fold int")
-            .join(with_confusion_figures(counts), trial, "left")
-            .join(areas, trial, "left")
-            .select(*trial, "n_validation", "n_high", "hard_auc", F.col("auc").alias("score_auc"))
-            .fillna(0, ["n_validation", "n_high"])
-        )
-
-    def tune(self, candidates: Sequence[Params], n_folds: int, metric: str = "hard_auc") -> ForestTuning:
-        """Choose the candidate with the greatest mean ``metric`` over the folds; of equals, the first."""
-        if metric not in _METRICS:
-            raise ValueError(f"The metric must be one of {', '.join(_METRICS)}.")
-        means = [F.when(F.count(name) == n_folds, F.avg(name)).alias(name) for name in _METRICS]
-        rows = sorted(self.cross_validate(candidates, n_folds).groupBy("candidate").agg(*means).collect())
-        curve = [CurvePoint(params, row.hard_auc, row.score_auc) for params, row in zip(candidates, rows)]
-        best = max(curve, key=lambda point: getattr(point, metric) or 0.0)
-        return ForestTuning(curve, best, self.fit(best.params))
-
-    def _score_fold(self, number: int, params: Params, fold: int) -> DataFrame:
-        scored = self.fit(params, without_fold=fold).score_binned(self._cells.where(F.col("fold") == fold))
-        kept = scored.select(F.lit(number).alias("candidate"), "fold", "label", "n", "probability", "prediction")
-        return materialize(kept, "validation")
-
-    def _blocks(self, cells: DataFrame) -> DataFrame:
-        """The weighted vectors that MLlib learns from."""
-        identity = [column for column in cells.columns if column not in ("fold", "n")]
-        blocks = split_counts(cells.groupBy(*identity).agg(F.sum("n").alias("n")), "n", self._block_size, "block")
-        # Each partition adds its own histograms to every pass, so their best number grows like a square root.
-        n_partitions = math.ceil(math.sqrt((self._n_cells + self.n_examples / self._block_size) / 1000))
-        # The bootstrap draws by position. A fixed arrangement makes it survive retries and changes of layout.
-        arranged = blocks.repartition(n_partitions, *identity, "block").sortWithinPartitions(*identity, "block")
-        # Declaring both classes keeps two probabilities even where the rows hold only one class.
-        label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return _encode_bins(arranged, self._layout).select("features", label, "n")
-
-
-@contextmanager
-def forest_trainer(
-    training: DataFrame,
-    features: Features,
-    label: str,
-    fold: str | None = None,
-    n_bins: int = STANDARD_FOREST["maxBins"],
-    bootstrap_blocks: int | None = BOOTSTRAP_BLOCKS,
-) -> Iterator[ForestTrainer]:
-    """Condense training examples, which have no nulls and a label of 0 or 1, for the length of a block.
-
-    ``fold`` names the column for cross-validation. With ``bootstrap_blocks=None`` every example is drawn
-    on its own, at a cost that grows with their number.
-    """
-    bins = learn_bins(training, features.numeric, n_bins)
-    folds = F.lit(0) if fold is None else F.col(fold)
-    cell = [*_bin_columns(bins), *features.categorical, folds.alias("fold"), F.col(label).alias("label")]
-    with cached(_binned(training, bins).groupBy(*cell).agg(F.count("*").alias("n"))) as cells:
-        yield ForestTrainer(cells, features, bins, bootstrap_blocks)

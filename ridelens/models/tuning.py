@@ -53,9 +53,11 @@ class LassoStudy:
     by ``test_fit`` only.
     """
 
+    _PARTS: tuple[str, ...] = ("split_name",)
+
     def __init__(self, examples: DataFrame, features: Features, label: str, split: Split = STANDARD_SPLIT) -> None:
-        self._n_folds = split.n_folds
-        self.trainer = lasso_trainer(split.assign(examples), features, label, ["split_name", "holdout_role", "fold"])
+        self.split = split
+        self.trainer = lasso_trainer(split.assign(examples), features, label, self._PARTS)
         self.layout = self.trainer.layout()
 
     def fit(self, reg_param: float = STANDARD_PENALTY) -> LinearModel:
@@ -71,13 +73,19 @@ class LassoStudy:
         """How well a model predicts the test examples."""
         return self.trainer.measure([model], is_test)[0]
 
+
+class LassoTuner(LassoStudy):
+    """A study whose training rows are further divided into the holdout and the folds."""
+
+    _PARTS = ("split_name", "holdout_role", "fold")
+
     def tune_by_holdout(self, grid: Sequence[float] = PENALTY_GRID) -> Tuning:
         """Validate each penalty on the holdout."""
         return self._tune(grid, [is_holdout])
 
     def tune_by_folds(self, grid: Sequence[float] = PENALTY_GRID) -> Tuning:
         """Validate each penalty on every fold, and take the plain mean of the folds' RMSE."""
-        return self._tune(grid, [in_fold(fold) for fold in range(self._n_folds)])
+        return self._tune(grid, [in_fold(fold) for fold in range(self.split.n_folds)])
 
     def _tune(self, grid: Sequence[float], trials: Sequence[Selection]) -> Tuning:
         by_penalty = zip(*[self._held_out_rmse(grid, held_out) for held_out in trials])

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.csv import field_text, read_as, split_fields
+from ridelens.functions.csv import read_as, split_fields
 from ridelens.operators.crosstabs import unique_names
 from ridelens.sources.tables import local_table
 
@@ -31,7 +31,7 @@ def split_records(lines: DataFrame, line: str, n_fields: int, keep: Sequence[str
     Empty and missing fields are null. A line of nothing but spaces is not a record.
     """
     split = lines.where(F.trim(line) != "").select(*keep, split_fields(line).alias("_fields"))
-    texts = [field_text(F.get("_fields", place)).alias(name) for place, name in enumerate(field_names(n_fields))]
+    texts = [F.nullif(F.get("_fields", i), F.lit("")).alias(name) for i, name in enumerate(field_names(n_fields))]
     return split.select(*keep, *texts, F.size("_fields").alias("n_fields"))
 
 

@@ -59,8 +59,8 @@ def _arranged_by(pairs: DataFrame, key: str) -> Iterator[_JoinToPairs]:
     """Keep the pairs partitioned and sorted by one end, so that no step has to shuffle them again."""
     hot_keys = HotKeys.of(pairs, key)
     arranged = pairs.where(~hot_keys.matches()).repartition(shuffle_partitions(pairs.sparkSession), key)
-    with cached(arranged.sortWithinPartitions(key)) as rest:
-        yield lambda nodes: hot_keys.join(pairs.where(hot_keys.matches()), rest, nodes, "inner")
+    with cached(pairs.where(hot_keys.matches())) as hot, cached(arranged.sortWithinPartitions(key)) as rest:
+        yield lambda nodes: hot_keys.join(hot, rest, nodes, "inner")
 
 
 def _first_state(pairs: DataFrame, by_rater: _JoinToPairs, overall_mean: float, penalty: float) -> DataFrame:

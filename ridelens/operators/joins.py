@@ -78,6 +78,15 @@ def lookup(
     return hot.join(facts.where(hot.matches()), facts.where(~hot.matches()), dimension, how)
 
 
+def narrowed_to(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows of ``large`` that cannot match ``wanted``, if the wanted keys are few enough to broadcast.
+
+    Spark cannot broadcast the left side of an outer or anti join, and would shuffle all of ``large`` for it.
+    """
+    wanted_keys = wanted.select(*keys)
+    return large.join(F.broadcast(wanted_keys), list(keys), "left_semi") if is_broadcastable(wanted_keys) else large
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns come from ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import count_where, is_finite, total
-from ridelens.operators.joins import join_null_safe
+from ridelens.operators.ranking import top_per_group
+from ridelens.operators.sketches import for_sketching
 from ridelens.runtime import shuffle_partitions
 
 _MIN_RANGES, _MAX_RANGES = 64, 10_000
@@ -41,11 +42,11 @@ def score_cuts(pairs: DataFrame) -> list[float]:
     wanted = _RANGES_PER_PARTITION * shuffle_partitions(pairs.sparkSession)
     n_ranges = min(max(wanted, _MIN_RANGES), _MAX_RANGES)
     shares = [cut / n_ranges for cut in range(1, n_ranges)]
-    return sorted(set(pairs.approxQuantile("score", shares, 0.5 / n_ranges)))
+    return sorted(set(for_sketching(pairs).approxQuantile("score", shares, 0.5 / n_ranges)))
 
 
 def _sum_from_top(count: str, within: Sequence[str], order: str) -> Column:
-    window = Window.partitionBy(*within).orderBy(F.desc(order))
+    window = Window.partitionBy(*within).orderBy(F.desc_nulls_first(order))
     return F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
@@ -64,7 +65,7 @@ class ScoreRanking:
         cuts: Sequence[float] | None = None,
     ) -> None:
         self._by = list(by)
-        self._by_range = [*by, "score_range"]
+        self._by_range = ["score_range", *by]
         counts = pairs.groupBy(*by, "score").agg(
             count_where(F.col("is_positive"), weight).alias("positives"),
             count_where(~F.col("is_positive"), weight).alias("negatives"),
@@ -89,49 +90,38 @@ class ScoreRanking:
             F.try_divide(all_wins, all_pairs).alias("auc"),
         )
 
-    def thresholds(self) -> DataFrame:
-        """For every distinct score as ``threshold``, the ``tp`` and ``fp`` rows at or above it.
-
-        Each row also has its group's ``n_positive`` and ``n_negative``, and ``is_highest`` marks its top score.
-        """
-        steps = self._steps.select(
-            *self._by_range,
-            F.col("score").alias("threshold"),
-            (F.col("positives") + F.col("negatives")).alias("n_tied"),
-            _sum_from_top("positives", self._by_range, "score").alias("tp"),
-            _sum_from_top("negatives", self._by_range, "score").alias("fp"),
-        )
-        tp, fp = F.col("tp") + F.col("positives_above"), F.col("fp") + F.col("negatives_above")
-        return join_null_safe(steps, self._range_totals(self._steps), self._by_range).select(
-            *self._by,
-            "threshold",
-            tp.alias("tp"),
-            fp.alias("fp"),
-            "n_positive",
-            "n_negative",
-            (tp + fp == F.col("n_tied")).alias("is_highest"),
-        )
-
     def curve(self) -> DataFrame:
-        """A point for every distinct score, and the origin with a null threshold.
+        """For every distinct score as ``threshold``, the ``tp`` and ``fp`` rows at or above it, and their rates.
 
-        ``tpr`` or ``fpr`` is null throughout a group that lacks its class.
+        The origin has a null threshold. ``tpr`` or ``fpr`` is null throughout a group that lacks its class.
         """
-        no_rows = F.lit(0).cast("bigint")
-        origin = F.struct(F.lit(None).cast("double").alias("threshold"), no_rows.alias("tp"), no_rows.alias("fp"))
-        point = F.struct("threshold", "tp", "fp")
-        points = F.when(F.col("is_highest"), F.array(origin, point)).otherwise(F.array(point))
-        counted = self.thresholds().select(*self._by, F.inline(points), "n_positive", "n_negative")
         rates = {"tpr": F.try_divide("tp", "n_positive"), "fpr": F.try_divide("fp", "n_negative")}
-        return counted.withColumns(rates).drop("n_positive", "n_negative")
+        return self._points().withColumns(rates).drop("n_positive", "n_negative")
 
     def best_f1(self) -> DataFrame:
         """The threshold with the greatest F1 in each group, the highest such if several tie."""
         tp, fp = F.col("tp"), F.col("fp")
         fn = F.col("n_positive") - tp
-        candidate = F.struct((2 * tp / (2 * tp + fp + fn)).alias("f1"), "threshold", tp, fp, fn.alias("fn"))
-        best = self.thresholds().groupBy(*self._by).agg(F.max(candidate).alias("best"))
-        return best.select(*self._by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1")
+        candidates = self._points().dropna(subset="threshold")
+        rated = candidates.withColumns({"fn": fn, "f1": 2 * tp / (2 * tp + fp + fn)})
+        best = top_per_group(rated, self._by, [F.desc("f1"), F.desc("threshold")], 1)
+        return best.select(*self._by, "threshold", "tp", "fp", "fn", "f1")
+
+    def _points(self) -> DataFrame:
+        """The curve's counts, with the size of both classes in every row.
+
+        Each range is opened by a row without a score that carries the counts of all higher ranges into its
+        running sums. The opening row of the highest range is the origin; the others are dropped again.
+        """
+        carried = [F.col(f"{count}_above").alias(count) for count in ("positives", "negatives")]
+        openings = self._range_totals(self._steps).select(*self._by_range, *carried, "n_positive", "n_negative")
+        sums = {"tp": "positives", "fp": "negatives", "n_positive": "n_positive", "n_negative": "n_negative"}
+        points = self._steps.unionByName(openings, allowMissingColumns=True).select(
+            *self._by,
+            F.col("score").alias("threshold"),
+            *[_sum_from_top(count, self._by_range, "score").alias(name) for name, count in sums.items()],
+        )
+        return points.where(F.col("threshold").isNotNull() | (F.col("tp") + F.col("fp") == 0))
 
     def _range_totals(self, steps: DataFrame, *also: str) -> DataFrame:
         """One row per range: its sums, the counts of all higher ranges and those of its whole group."""

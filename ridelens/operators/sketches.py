@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from ridelens.runtime import shuffle_partitions
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -13,8 +15,15 @@ _REGISTER_BITS = 15
 
 _QUANTILES_PER_CLASS = 1000
 
-# Item sketches are merged in this many groups first, so that no task has to merge them all.
-_MERGE_GROUPS = 64
+
+def for_sketching(table: DataFrame) -> DataFrame:
+    """The table in a few partitions per core, without a shuffle.
+
+    Every task makes its own sketches and one task merges them, so their number should follow the size of the
+    cluster and not that of the data.
+    """
+    spark = table.sparkSession
+    return table.coalesce(2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def distinct_sketch(column: str) -> Column:
@@ -40,13 +49,8 @@ def frequent_items(items: DataFrame, column: str, min_share: float) -> DataFrame
     """
     # The sketch errs by at most 3.5 / size of all items, and its size is 4/3 of the tracked items or more.
     tracked = round(12 / min_share)
-    sketches = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias("sketch"),
-        F.count(column).alias("n"),
-    )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(tracked))
-    summary = sketches.groupBy(F.lit(True)).agg(leaders.alias("leaders"), F.sum("n").alias("n_items"))
+    leaders = F.call_function("approx_top_k", F.col(column), F.lit(tracked), F.lit(tracked))
+    summary = for_sketching(items).agg(leaders.alias("leaders"), F.count(column).alias("n_items"))
     estimates = summary.select(F.inline("leaders").alias(column, "estimate"), "n_items").dropna()
     return estimates.where(F.col("estimate") >= 0.75 * min_share * F.col("n_items"))
 

@@ -47,16 +47,15 @@ class Split:
 
     def assign(self, table: DataFrame) -> DataFrame:
         """Add ``split_name`` and, for training rows, ``holdout_role`` and ``fold``."""
-        draw = F.col("_tuning_draw")
-        in_fit = _below(draw, self.fit_share)
-        past_fold = [~_below(draw, Fraction(fold, self.n_folds)) for fold in range(1, self.n_folds)]
+        sides = table.withColumn("split_name", F.when(self._is_training(), "train").otherwise("test"))
+        drawn = sides.withColumn("_draw", F.when(F.col("split_name") == "train", self._draw(self.tuning_seed)))
+        in_fit = _below(F.col("_draw"), self.fit_share)
+        past_fold = [~_below(F.col("_draw"), Fraction(fold, self.n_folds)) for fold in range(1, self.n_folds)]
         places = {
-            "split_name": F.when(draw.isNull(), "test").otherwise("train"),
             "holdout_role": F.when(in_fit, "fit").when(~in_fit, "validation"),
             "fold": sum(past.cast("int") for past in past_fold),
         }
-        drawn = table.withColumn("_tuning_draw", F.when(self._is_training(), self._draw(self.tuning_seed)))
-        return drawn.withColumns(places).drop("_tuning_draw")
+        return drawn.withColumns(places).drop("_draw")
 
     def _draw(self, seed: int) -> Column:
         return F.md5(F.concat(F.lit(f"{seed}:"), F.col(self.key).cast("string"))).substr(1, 8)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH, LOW
 from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, set_aside_rides
-from ridelens.models.forest import Forest, ForestTrainer, forest_trainer, parameter_grid
+from ridelens.models.forest import Forest
+from ridelens.models.forest_training import ForestTrainer, forest_trainer, parameter_grid
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
 from ridelens.operators.splits import STANDARD_SPLIT, Split
@@ -124,8 +125,8 @@ def high_rating_classification(
     with publishing(spark, output_dir) as results:
         with _trainer_with_folds(examples, split) as trainer:
             _, forest = _validate_and_refit(trainer, split.n_folds, results)
-        scored = forest.score(split.test_rows(examples))
-        predictions = results.write("predictions", scored.select("ride_id", "high_rating", "probability", "prediction"))
+        scored = forest.score(split.test_rows(examples).select("ride_id", "high_rating", *RIDE_FEATURES.names))
+        predictions = results.write("predictions", scored.drop(*RIDE_FEATURES.names))
         ranking = ScoreRanking(score_label_pairs(predictions, F.col("high_rating"), LOW))
         kept = results.write_all(
             summary=_test_summary(predictions, ranking, trainer.n_examples),

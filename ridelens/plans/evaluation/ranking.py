@@ -10,7 +10,7 @@ from ridelens.functions.dates import month_start
 from ridelens.functions.rides import LOW, is_high
 from ridelens.operators.joins import lookup
 from ridelens.operators.roc import ScoreRanking, score_cuts, score_label_pairs
-from ridelens.operators.sketches import estimate_roc_area
+from ridelens.operators.sketches import estimate_roc_area, for_sketching
 from ridelens.plans.evaluation.errors import account_of_ride
 from ridelens.sources.tables import read_table, read_tables
 
@@ -56,7 +56,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = _read_pairs(spark, data_dir).withColumn("month_start", month_start("scored_at"))
     monthly = ["model_version", "month_start"]
-    areas = estimate_roc_area(pairs.groupingSets([monthly, ["model_version"]], *monthly))
+    areas = estimate_roc_area(for_sketching(pairs).groupingSets([monthly, ["model_version"]], *monthly))
     return areas.withColumnsRenamed({**_CLASS_COUNTS, "auc": "approx_auc"})
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH, LOW, is_completed, rating_class
-from ridelens.models.examples import ride_funnel
+from ridelens.models.examples import ride_funnel, with_features
 from ridelens.operators.splits import STANDARD_SPLIT, Split
-from ridelens.plans.features.selection import read_completed
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_table
@@ -42,9 +41,14 @@ def example_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_funnel(read_table(spark, data_dir, "joined_all"))
 
 
+def driver_ages(records: DataFrame, as_of: date | None = None) -> DataFrame:
+    """For each completed ride, its driver's ``age`` in whole years on the day ``as_of``, by default today."""
+    return with_features(records.where(is_completed()), as_of).select("ride_id", "age")
+
+
 def driver_age(spark: SparkSession, data_dir: str, *, as_of: date | None = STUDY_DAY) -> DataFrame:
-    """Give each completed ride its driver's age in whole years on the day ``as_of``; None means today."""
-    return read_completed(spark, data_dir, as_of).select("ride_id", "age")
+    """Give each completed ride its driver's age in whole years on the day of the study."""
+    return driver_ages(read_table(spark, data_dir, "joined_all"), as_of)
 
 
 def label_crosstab(records: DataFrame) -> DataFrame:

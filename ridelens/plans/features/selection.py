@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.rides import is_completed, is_reviewed
 from ridelens.models.examples import RIDE_FEATURES, with_features
 from ridelens.operators.profiles import aggregate_by_each, rating_profile, rating_summary
-from ridelens.operators.sketches import bin_cuts
+from ridelens.operators.sketches import bin_cuts, for_sketching
 from ridelens.operators.statistics import pairwise_correlations
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.tables import read_table
@@ -67,6 +67,7 @@ def approx_feature_bins(
         )
         for feature in BINNED_FEATURES
     ]
-    features = read_completed(spark, data_dir, as_of).agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+    rides = for_sketching(read_completed(spark, data_dir, as_of))
+    features = rides.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
     cuts = features.select("feature", F.posexplode("cuts").alias("place", "cut_value"), "n_values")
     return cuts.select("feature", (F.col("place") + 1).alias("cut_no"), "cut_value", "n_values")

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, set_aside_rides
 from ridelens.models.linear import LinearModel
-from ridelens.models.tuning import PENALTY_GRID, STANDARD_PENALTY, LassoStudy, Tuning, is_holdout, is_training
+from ridelens.models.tuning import (
+    PENALTY_GRID,
+    STANDARD_PENALTY,
+    LassoStudy,
+    LassoTuner,
+    Tuning,
+    is_holdout,
+    is_training,
+)
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import publishing
@@ -23,7 +31,11 @@ def _study(examples: DataFrame, split: Split) -> LassoStudy:
     return LassoStudy(examples, RIDE_FEATURES, "star_rating", split)
 
 
-def _tune_both_ways(study: LassoStudy, grid: Sequence[float]) -> dict[str, Tuning]:
+def _tuner(examples: DataFrame, split: Split) -> LassoTuner:
+    return LassoTuner(examples, RIDE_FEATURES, "star_rating", split)
+
+
+def _tune_both_ways(study: LassoTuner, grid: Sequence[float]) -> dict[str, Tuning]:
     return {"holdout": study.tune_by_holdout(grid), "kfold": study.tune_by_folds(grid)}
 
 
@@ -93,7 +105,7 @@ def lasso_holdout_tuning(
 
     Publishes the winning ``model``, refitted on all training rides.
     """
-    study = _study(read_examples(spark, data_dir, as_of), split)
+    study = _tuner(read_examples(spark, data_dir, as_of), split)
     tuning = study.tune_by_holdout(grid)
     with publishing(spark, output_dir) as results:
         tuning.winner.save(spark, results.path("model"))
@@ -117,7 +129,7 @@ def lasso_kfold_tuning(
 
     Publishes the winning ``model``, refitted on all training rides.
     """
-    tuning = _study(read_examples(spark, data_dir, as_of), split).tune_by_folds(grid)
+    tuning = _tuner(read_examples(spark, data_dir, as_of), split).tune_by_folds(grid)
     with publishing(spark, output_dir) as results:
         tuning.winner.save(spark, results.path("model"))
     return _curves(spark, {"kfold": tuning}).drop("tuner")
@@ -136,7 +148,7 @@ def tuned_model_summary(
 
     Publishes both winners' ``coefficients``.
     """
-    tunings = _tune_both_ways(_study(read_examples(spark, data_dir, as_of), split), grid)
+    tunings = _tune_both_ways(_tuner(read_examples(spark, data_dir, as_of), split), grid)
     with publishing(spark, output_dir) as results:
         results.write("coefficients", _coefficients(spark, tunings))
     return _winners(spark, tunings)
@@ -171,7 +183,7 @@ def rating_regression(
     """
     records = read_table(spark, data_dir, "joined_all")
     examples = labelled_examples(records, as_of)
-    study = _study(examples, split)
+    study = _tuner(examples, split)
     tunings = _tune_both_ways(study, grid)
     model, train = tunings["kfold"].winner, tunings["kfold"].training_fit
     test = study.test_fit(model)

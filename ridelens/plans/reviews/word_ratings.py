@@ -51,6 +51,11 @@ def review_word_study(
     return kept["word_ratings"]
 
 
+def content_word_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the word study on the most frequent content words, so that no stop word wastes a place."""
+    return review_word_study(spark, data_dir, output_dir, content_only=True)
+
+
 def content_word_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ratings of reviews with and without each content word, however rare.
 

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ridelens-"))
     return context.getCheckpointDir()
@@ -50,6 +50,15 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return write_and_read(table, fresh_folder(table.sparkSession, label))
 
 
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a table whose partitions and row order have to stay exactly as they are."""
+    spark = table.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return table.checkpoint()
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Lost partitions are recomputed from its lineage."""

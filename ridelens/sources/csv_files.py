@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.csv import field_text, split_fields
+from ridelens.functions.csv import split_fields
 from ridelens.operators.csv_records import apply_inferred_types, field_names, infer_types, split_records
 
 
@@ -24,8 +24,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def csv_from_lines(lines: DataFrame) -> UntypedCsv:
     """Read a table of uploaded lines. The header with the smallest ``line_id`` names the columns."""
     first_header = lines.where(F.col("line_no") == 1).orderBy("line_id").limit(1)
-    found = first_header.select(F.transform(split_fields("line_text"), field_text)).first()
-    header = [name or "" for name in found[0]] if found else []
+    (header,) = first_header.select(split_fields("line_text")).first() or ([],)
     return UntypedCsv(header, split_records(data_lines(lines), "line_text", len(header)))
 
 

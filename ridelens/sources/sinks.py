@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators.joins import join_null_safe
+from ridelens.operators.joins import join_null_safe, narrowed_to
 from ridelens.operators.ranking import top_per_group
 from ridelens.sources import files
 from ridelens.sources.results import finished_results, latest_results, publishing
@@ -24,12 +24,14 @@ class KeyedTable:
 
     It is stored as published versions: a snapshot, then the changed rows of each upsert. An upsert thus
     writes only what changed. Once ``max_layers`` versions have piled up, they become a new snapshot.
+    Files are sorted by ``cluster_by``, so that a filter on those columns can skip most of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    cluster_by: Sequence[str] = ()
     max_layers: int = 16
 
     def exists(self) -> bool:
@@ -68,7 +70,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, batch_id: int | None, snapshot: bool) -> DataFrame:
         with publishing(self.spark, self.path, snapshot=snapshot, batch_id=batch_id) as version:
-            return version.write("rows", rows)
+            return version.write("rows", rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows)
 
     def _layers(self) -> list[DataFrame]:
         """The versions that make up the table, from the newest back to the last snapshot."""
@@ -100,18 +102,20 @@ class InsertOnlyTable:
             return local_table(self.spark, [], self.schema)
         return self._scan([self.path])
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One copy of each of ``rows`` whose key is not stored yet."""
-        folders = self._folders_for(rows)
+    def unseen(self, rows: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+        """One copy of each of ``rows`` whose key is not stored yet.
+
+        If ``rows`` is costly to compute, ``drawn_from`` names a cheaper table that has all its periods.
+        """
+        folders = self._folders_for(rows if drawn_from is None else drawn_from)
         if not folders:
             return rows.distinct()
-        return rows.distinct().join(self._scan(folders), list(self.key), "left_anti")
+        return rows.distinct().join(narrowed_to(self._scan(folders), rows, self.key), list(self.key), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        periods = [self.period] if self.period else []
         # Rebalancing gives each period few files, and splits a busy period over several tasks.
-        writer = rows.hint("rebalance", *periods).write.partitionBy(*periods)
+        writer = rows.hint("rebalance", self.period).write.partitionBy(self.period) if self.period else rows.write
         # A staging folder of its own keeps this write from committing files that a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
         writer.mode("append").parquet(self.path)

@@ -74,10 +74,14 @@ class CountOnceJob(StreamJob):
     def combined(self) -> Sequence[Column]:
         """The aggregates that merge two rows of ``totals`` with the same key."""
 
+    def relevant(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that count, and so have to be remembered."""
+        return batch
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # The totals are written first, and know their batch. A replay either finds that nothing was written,
         # or skips the totals and completes the list of seen keys.
-        with cached(self.seen.unseen(batch)) as fresh:
+        with cached(self.seen.unseen(self.relevant(batch), drawn_from=batch)) as fresh:
             if self.totals.last_batch_id() != batch_id:
                 self._add(self.contributions(fresh), batch_id)
             self.seen.append(fresh.select(*self.seen.key, self.seen.period))

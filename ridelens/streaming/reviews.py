@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.operators.joins import lookup
+from ridelens.operators.joins import lookup, narrowed_to
 from ridelens.operators.ranking import top
 from ridelens.operators.terms import most_frequent_first
 from ridelens.plans.reviews.words import VOCABULARY_SIZE, content_terms, read_stop_words
@@ -33,7 +33,7 @@ class ReviewRatings(StreamJob):
         ride = "driver_id bigint, star_rating int"
         review = f"ride_id bigint, review string, ride_found boolean, {ride}"
         self.rides = InsertOnlyTable(spark, f"{self.output_dir}/rides", f"ride_id bigint, {ride}", ["ride_id"])
-        self.reviews = KeyedTable(spark, f"{self.output_dir}/reviews", review, ["ride_id", "review"])
+        self.reviews = KeyedTable(spark, f"{self.output_dir}/reviews", review, ["ride_id", "review"], ["ride_found"])
 
     def source(self, max_files: int | None) -> DataFrame:
         # One query over both inputs gives them a common checkpoint, so no match can fall between two.
@@ -47,11 +47,11 @@ class ReviewRatings(StreamJob):
         new_rides = batch.where("is_ride").select("ride_id", "driver_id", "star_rating")
         # Copies, and rides that a replay stores again, are harmless: ``_match`` takes each ride once.
         self.rides.append(new_rides)
-        new_reviews = batch.where(~F.col("is_ride")).select("ride_id", "review")
-        waiting = self.reviews.read().where(~F.col("ride_found")).select("ride_id", "review")
+        to_match = batch.where(~F.col("is_ride")).select("ride_id", "review")
         if self.reviews.exists():
-            new_reviews = new_reviews.unionByName(lookup(waiting, new_rides.select("ride_id").distinct(), "ride_id"))
-        with cached(new_reviews.distinct()) as reviews:
+            waiting = self.reviews.read().where(~F.col("ride_found")).select("ride_id", "review")
+            to_match = to_match.unionByName(lookup(waiting, new_rides.select("ride_id").distinct(), "ride_id"))
+        with cached(to_match.distinct()) as reviews:
             self.reviews.upsert(self._match(reviews), batch_id)
 
     def result(self) -> DataFrame:
@@ -60,7 +60,8 @@ class ReviewRatings(StreamJob):
     def _match(self, reviews: DataFrame) -> DataFrame:
         # Ids grow with time, so Parquet's statistics rule out most stored rides from this range.
         lowest, highest = reviews.agg(F.min("ride_id"), F.max("ride_id")).first()
-        rides = self.rides.read().where(F.col("ride_id").between(lowest, highest)).dropDuplicates(["ride_id"])
+        in_range = self.rides.read().where(F.col("ride_id").between(lowest, highest))
+        rides = narrowed_to(in_range, reviews, ["ride_id"]).dropDuplicates(["ride_id"])
         matched = lookup(reviews, rides.withColumn("ride_found", F.lit(True)), "ride_id", "left")
         return matched.fillna({"ride_found": False})
 

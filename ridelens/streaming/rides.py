@@ -65,9 +65,8 @@ class StudentRides(CountOnceJob):
             "id", "rider_id", week_start("date_time").alias("week_start"), day_part("date_time").alias("day_part")
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the ids of students' rides need to be remembered.
-        super().absorb(with_rider(batch, self._students), batch_id)
+    def relevant(self, batch: DataFrame) -> DataFrame:
+        return with_rider(batch, self._students)
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.totals.key).agg(F.count("*").alias("n_rides"))

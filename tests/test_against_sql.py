@@ -1,9 +1,11 @@
 """Every job that SQL can state must agree with that statement, on realistic, odd and empty tables."""
 
+import re
+
 import pytest
 
 from ridelens.catalog import JOBS, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 stated_jobs = pytest.mark.parametrize("job", [job for job in JOBS.values() if plain_sql(job)])
 
@@ -15,7 +17,10 @@ def test_on_realistic_tables(spark, sample_dir, job):
 
 @stated_jobs
 def test_on_odd_tables_planned_as_if_huge(spark, odd_dir, no_broadcasts, job):
-    assert_matches_sql(job(spark, odd_dir), job, odd_dir)
+    result = job(spark, odd_dir)
+    assert_matches_sql(result, job, odd_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 @stated_jobs

@@ -9,8 +9,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from ridelens.models.binning import learn_bins
 from ridelens.models.examples import RIDE_FEATURES
-from ridelens.models.forest import Forest, forest_trainer, learn_bins, parameter_grid
+from ridelens.models.forest import Forest
+from ridelens.models.forest_training import forest_trainer, parameter_grid
 from ridelens.models.layout import FeatureLayout, Features
 from ridelens.operators.splits import STANDARD_SPLIT
 from ridelens.plans.classification import predictions, training
