@@ -16,7 +16,8 @@ from functools import partial, reduce
 from itertools import product
 from typing import Any, NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from ridelens.models.layout import FeatureLayout, Features
 from ridelens.operators.joins import split_counts
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
-from ridelens.runtime import cached, materialize, run_together
+from ridelens.runtime import cached, checkpointed, materialize, run_together
 from ridelens.sources.tables import local_table
 
 # Parameters of MLlib's ``RandomForestClassifier``, by name.
@@ -49,6 +50,19 @@ _METRICS = ("hard_auc", "score_auc")
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees for Python only when asked. PySpark does so at once, in thousands of calls to the JVM."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestEstimator(RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def parameter_grid(grid: Mapping[str, Sequence[Any]]) -> list[Params]:
     """Every combination of the listed values. A name that the forest does not have is an error.
 
@@ -139,9 +153,9 @@ class ForestTrainer:
     def _grow(self, candidates: Sequence[Params], without_fold: int | None = None) -> list[Forest]:
         if self.n_examples == self._fold_sizes.get(without_fold, 0):
             return [Forest(self._layout, self._bins, None) for _ in candidates]
-        estimators = [RandomForestClassifier(weightCol="n", **{**STANDARD_FOREST, **params}) for params in candidates]
-        with cached(self._blocks(self._cells.where(~F.col("fold").eqNullSafe(without_fold)))) as blocks:
-            grown = run_together(blocks.sparkSession, [partial(estimator.fit, blocks) for estimator in estimators])
+        estimators = [_ForestEstimator(weightCol="n", **{**STANDARD_FOREST, **params}) for params in candidates]
+        blocks = checkpointed(self._blocks(self._cells.where(~F.col("fold").eqNullSafe(without_fold))))
+        grown = run_together(blocks.sparkSession, [partial(estimator.fit, blocks) for estimator in estimators])
         # A copy leaves out the training summary, which would drag the session into every scoring task.
         return [Forest(self._layout, self._bins, trees.copy()) for trees in grown]
 

@@ -114,8 +114,10 @@ class InsertOnlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        # Rebalancing gives each period few files, and splits a busy period over several tasks.
-        writer = rows.hint("rebalance", self.period).write.partitionBy(self.period) if self.period else rows.write
+        writer = rows.write
+        if self.period:
+            # Ranges give each period few files, and still share a busy period among many tasks.
+            writer = rows.repartitionByRange(self.period, *self.key).write.partitionBy(self.period)
         # A staging folder of its own keeps this write from committing files that a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
         writer.mode("append").parquet(self.path)
