@@ -24,11 +24,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", required=True, help="this job's own folder for results")
     run.add_argument("--as-of", type=_day, help="the day on which ages are taken: YYYY-MM-DD or 'today'")
+    run.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. The master and all Spark settings come from ``spark-submit`` or Spark's defaults."""
+    """Run a command. The master and other Spark settings come from ``spark-submit`` or Spark's defaults."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -44,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{arguments.job} does not take --as-of")
         options["as_of"] = arguments.as_of
 
-    spark = SparkSession.builder.appName(f"ridelens {arguments.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ridelens {arguments.job}").config("spark.ui.enabled", arguments.ui)
+    spark = builder.getOrCreate()
     table = job(spark, arguments.input, **options)
     with publishing(spark, f"{arguments.output}/result") as results:
         kept = results.write(arguments.job, table)

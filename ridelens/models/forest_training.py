@@ -28,8 +28,8 @@ from ridelens.models.layout import FeatureLayout, Features
 from ridelens.operators.joins import split_counts
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
+from ridelens.operators.small_tables import local_table
 from ridelens.runtime import cached, checkpointed, materialize, run_together
-from ridelens.sources.tables import local_table
 
 # Parameters of MLlib's ``RandomForestClassifier``, by name.
 Params = Mapping[str, Any]

@@ -9,6 +9,7 @@ there are too many categories for that, MLlib fits each model on the rows.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_, or_
 
 import pandas as pd
 from pyspark.ml.regression import LinearRegression
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from ridelens.models.layout import FeatureLayout, Features
 from ridelens.models.linear import FitQuality, LinearModel
 from ridelens.models.moments import Moments, moment_cells
-from ridelens.operators.bounds import TooLargeError, collect_at_most
 from ridelens.operators.metrics import regression_figures
+from ridelens.operators.small_tables import TooLargeError, collect_at_most
 from ridelens.runtime import cached, materialize
 
-# The largest summary that is worked on in memory: 100 MB at most.
-MAX_CELLS = 25_000
+# The largest summary that is worked on in memory.
+MAX_CELLS = 100_000
 MAX_SUMMARISED_CATEGORIES = 500
 
 # Chooses parts of the examples. It is given a row with the part columns' values.
@@ -133,7 +134,10 @@ class RowTrainer(LassoTrainer):
         grid = ParamGridBuilder().addGrid(lasso.regParam, list(reg_params)).build()
         with cached(layout.encode(self._select(selection)).select("features", self._label)) as vectors:
             fits = lasso.fit(vectors, grid)
-        return [LinearModel(layout, fit.getRegParam(), fit.intercept, fit.coefficients.toArray().tolist()) for fit in fits]
+        return [
+            LinearModel(layout, reg_param, fit.intercept, fit.coefficients.toArray().tolist())
+            for reg_param, fit in zip(reg_params, fits)
+        ]
 
     def _measure(self, models: Sequence[LinearModel], selection: Selection) -> list[FitQuality]:
         predictions = F.posexplode(F.array(*[model.prediction() for model in models]))
@@ -143,11 +147,9 @@ class RowTrainer(LassoTrainer):
 
     def _select(self, selection: Selection) -> DataFrame:
         def is_in(part: Row) -> Column:
-            tests = [F.col(column).eqNullSafe(value) for column, value in part.asDict().items()]
-            return reduce(lambda left, right: left & right, tests, F.lit(True))
+            return reduce(and_, [F.col(name).eqNullSafe(value) for name, value in part.asDict().items()], F.lit(True))
 
-        chosen = [is_in(part) for part in self.sizes if selection(part)]
-        return self._examples.where(reduce(lambda left, right: left | right, chosen, F.lit(False)))
+        return self._examples.where(reduce(or_, map(is_in, filter(selection, self.sizes)), F.lit(False)))
 
 
 def lasso_trainer(examples: DataFrame, features: Features, label: str, parts: Sequence[str] = ()) -> LassoTrainer:

@@ -9,9 +9,9 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.operators.bounds import collect_at_most
 from ridelens.operators.joins import lookup
 from ridelens.operators.profiles import aggregate_by_each
+from ridelens.operators.small_tables import collect_at_most
 
 # A model holds its categories in memory.
 MAX_CATEGORIES = 100_000

@@ -25,6 +25,7 @@ _ROUNDING = 1e-13
 # Directions in which the standardised features vary less than this count as collinear.
 _COLLINEAR = 1e-11
 
+_CELLS_AT_A_TIME = 1000
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 100_000
 
@@ -43,6 +44,13 @@ def moment_cells(examples: DataFrame, features: Features, label: str, parts: Seq
     )
 
 
+def _centres(cells: pd.DataFrame, layout: FeatureLayout) -> np.ndarray:
+    """A row for each cell, with the means of its label and of every slot."""
+    means = [cells[f"mean_{i}"] for i in range(1 + len(layout.numeric))]
+    indicators = [cells[slot.feature] == slot.category for slot in layout.slots[len(layout.numeric) :]]
+    return np.column_stack(means + indicators)
+
+
 @dataclass(frozen=True)
 class Moments:
     """The population moments of ``n`` rows. The label is in place 0, followed by the layout's slots."""
@@ -55,17 +63,15 @@ class Moments:
     @classmethod
     def of_cells(cls, cells: pd.DataFrame, layout: FeatureLayout) -> "Moments":
         """Pool one or more cells: the covariance between their means plus the average within them."""
-        n_summarised = 1 + len(layout.numeric)
-        means = [cells[f"mean_{i}"] for i in range(n_summarised)]
-        indicators = [cells[slot.feature] == slot.category for slot in layout.slots[len(layout.numeric) :]]
-        centres = np.column_stack(means + indicators)
         n = int(cells["n"].sum())
         shares = cells["n"].to_numpy() / n
-
-        mean = shares @ centres
-        deviations = centres - mean
-        covariance = deviations.T @ (deviations * shares[:, None])
-        for i, j in _pairs(n_summarised):
+        batches = [slice(start, start + _CELLS_AT_A_TIME) for start in range(0, len(cells), _CELLS_AT_A_TIME)]
+        mean = sum(shares[batch] @ _centres(cells[batch], layout) for batch in batches)
+        covariance = np.zeros((len(mean), len(mean)))
+        for batch in batches:
+            deviations = _centres(cells[batch], layout) - mean
+            covariance += deviations.T @ (deviations * shares[batch, None])
+        for i, j in _pairs(1 + len(layout.numeric)):
             covariance[i, j] = covariance[j, i] = covariance[i, j] + shares @ cells[f"cov_{i}_{j}"].to_numpy()
         varying = np.diag(covariance) > (_ROUNDING * mean) ** 2
         return cls(layout, n, mean, covariance * np.outer(varying, varying))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.csv import read_as, split_fields
 from ridelens.operators.crosstabs import unique_names
-from ridelens.sources.tables import local_table
+from ridelens.operators.small_tables import local_table
 
 # The types that inference tries, in order, each with the narrowest types of the values that it can hold.
 _HOLDS = {

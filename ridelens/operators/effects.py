@@ -9,7 +9,7 @@ vector is a table and a step is two joins along the subject-rater pairs. Only fi
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import HotKeys
@@ -101,26 +101,23 @@ def _advance(state: DataFrame) -> tuple[DataFrame, float]:
     The bound holds because the matrix has positive row sums and no positive entry off its diagonal.
     """
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    observation = Observation()
-    observed = state.observe(
-        observation,
+    stored = materialize(state, "effects")
+    sums = stored.agg(
         F.max(F.abs(residual) / F.col("row_sum")).alias("error_bound"),
         F.sum(direction * image).alias("curvature"),
         F.sum(residual * residual / diagonal).alias("residual_norm"),
         F.sum(residual * image / diagonal).alias("overlap"),
         F.sum(image * image / diagonal).alias("image_norm"),
-    )
-    stored = materialize(observed, "effects")
-    sums = observation.get
-    if not sums["curvature"]:
+    ).first()
+    if not sums.curvature:
         return stored, 0.0
 
-    length = sums["residual_norm"] / sums["curvature"]
-    next_norm = sums["residual_norm"] - 2 * length * sums["overlap"] + length**2 * sums["image_norm"]
+    length = sums.residual_norm / sums.curvature
+    next_norm = sums.residual_norm - 2 * length * sums.overlap + length**2 * sums.image_norm
     next_residual = residual - length * image
     moved = {
         "effect": F.col("effect") + length * direction,
         "residual": next_residual,
-        "direction": next_residual / diagonal + max(next_norm, 0.0) / sums["residual_norm"] * direction,
+        "direction": next_residual / diagonal + max(next_norm, 0.0) / sums.residual_norm * direction,
     }
-    return stored.withColumns(moved).drop("image"), sums["error_bound"]
+    return stored.withColumns(moved).drop("image"), sums.error_bound

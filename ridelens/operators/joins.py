@@ -7,7 +7,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.bounds import is_broadcastable
+from ridelens.operators.small_tables import is_broadcastable
 from ridelens.runtime import shuffle_partitions
 
 # A key is hot if it holds one part in this many of the rows, so there cannot be more hot keys than this.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import varies
 from ridelens.operators.profiles import aggregate_by_each
-from ridelens.sources.tables import local_table
+from ridelens.operators.small_tables import local_table
 
 
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import count_where
-from ridelens.operators.bounds import collect_at_most
+from ridelens.operators.small_tables import collect_at_most
 
 MAX_STOP_WORDS = 100_000
 

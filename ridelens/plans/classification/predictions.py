@@ -9,10 +9,10 @@ from ridelens.functions.rides import HIGH, LOW
 from ridelens.models.examples import RIDE_FEATURES
 from ridelens.models.forest import Forest
 from ridelens.models.forest_training import forest_trainer
+from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
-from ridelens.plans.regression.training import read_examples
+from ridelens.plans.features.preparation import read_examples
 from ridelens.settings import STUDY_DAY
-from ridelens.sources.tables import local_table
 
 
 def fit_high_rating_forest(training: DataFrame) -> Forest:
@@ -48,7 +48,7 @@ def driver_risk_scores(
     """Give each driver their predicted ``risk`` of an unsatisfactory test ride, beside what really happened."""
     examples = read_examples(spark, data_dir, as_of)
     forest = fit_high_rating_forest(split.training_rows(examples))
-    rides = split.test_rows(examples).dropna(subset="driver_id").select("driver_id", "high_rating", *RIDE_FEATURES.names)
+    rides = split.test_rows(examples).select("driver_id", "high_rating", *RIDE_FEATURES.names).dropna()
     return forest.score(rides).groupBy("driver_id").agg(
         F.count("*").alias("n_test"),
         F.count_if(F.col("high_rating") == LOW).alias("n_low"),

@@ -13,13 +13,13 @@ from ridelens.models.forest import Forest
 from ridelens.models.forest_training import ForestTrainer, forest_trainer, parameter_grid
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
+from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
-from ridelens.plans.features.preparation import label_crosstab
-from ridelens.plans.regression.training import read_examples
+from ridelens.plans.features.preparation import label_crosstab, read_examples
 from ridelens.runtime import run_together
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import Results, publishing
-from ridelens.sources.tables import local_table, read_table
+from ridelens.sources.tables import read_table
 
 DEPTH_GRID = (3, 5, 8)
 

@@ -39,7 +39,8 @@ def lowest_rated_drivers(spark: SparkSession, data_dir: str, *, per_make: int =
     rides, drivers = read_tables(spark, data_dir, "rides", "drivers")
     rated = rides.where(is_completed()).select("id", "driver_id", "star_rating").dropna().distinct()
     means = rated.groupBy("driver_id").agg(F.count("*").alias("n_rated"), F.avg("star_rating").alias("mean_rating"))
-    qualified = means.where(F.col("n_rated") >= min_rated).join(drivers.withColumnRenamed("id", "driver_id"), "driver_id")
+    makes = drivers.select(F.col("id").alias("driver_id"), "vehicle_make")
+    qualified = means.where(F.col("n_rated") >= min_rated).join(makes, "driver_id")
     worst = top_per_group(qualified, ["vehicle_make"], ["mean_rating", F.desc("n_rated"), "driver_id"], per_make)
     return worst.select("vehicle_make", "place", "driver_id", "n_rated", "mean_rating")
 

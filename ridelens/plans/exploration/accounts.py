@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import day_of, month_start
 from ridelens.operators.sketches import distinct_sketch
-from ridelens.sources.tables import local_table, read_table
+from ridelens.operators.small_tables import local_table
+from ridelens.sources.tables import read_table
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,16 @@ from ridelens.functions.dates import is_before
 from ridelens.functions.rides import is_completed
 from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, set_aside_rides
 from ridelens.models.layout import FeatureLayout, category_codes, with_codes
+from ridelens.operators.small_tables import local_table
+from ridelens.plans.features.preparation import read_examples
 from ridelens.settings import GO_LIVE_DAY, STUDY_DAY
 from ridelens.sources.results import publishing
-from ridelens.sources.tables import local_table, read_table
+from ridelens.sources.tables import read_table
 
 
 def vehicle_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the frequency-ordered codes of colour and make that the one-hot features use."""
-    return category_codes(labelled_examples(read_table(spark, data_dir, "joined_all")), RIDE_FEATURES.categorical)
+    return category_codes(read_examples(spark, data_dir), RIDE_FEATURES.categorical)
 
 
 def encode_vehicles(rides: DataFrame, codes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH, LOW, is_completed, rating_class
-from ridelens.models.examples import ride_funnel, with_features
+from ridelens.models.examples import labelled_examples, ride_funnel, with_features
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import publishing
@@ -17,6 +17,11 @@ from ridelens.sources.tables import read_table
 KEEP_COMPLETED = "SELECT * FROM __THIS__ WHERE NOT CAST(cancelled AS BOOLEAN)"
 
 
+def read_examples(spark: SparkSession, data_dir: str, as_of: date | None = STUDY_DAY) -> DataFrame:
+    """The rides of the wide table that the models can learn from."""
+    return labelled_examples(read_table(spark, data_dir, "joined_all"), as_of)
+
+
 def ride_filter(statement: str = KEEP_COMPLETED) -> SQLTransformer:
     """A stage for MLlib pipelines that keeps the rows which a SQL statement over ``__THIS__`` selects."""
     return SQLTransformer(statement=statement)

@@ -12,11 +12,12 @@ from ridelens.models.lasso import LassoTrainer, lasso_trainer
 from ridelens.models.linear import LinearModel
 from ridelens.models.tuning import STANDARD_PENALTY
 from ridelens.operators.joins import lookup
-from ridelens.plans.regression.training import read_examples
+from ridelens.operators.small_tables import local_table
+from ridelens.plans.features.preparation import read_examples
 from ridelens.plans.reviews.matching import with_reviewed_flag
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import publishing
-from ridelens.sources.tables import local_table, read_tables
+from ridelens.sources.tables import read_tables
 
 # No feature is worth this penalty, so the lasso is left with the mean rating.
 _PROHIBITIVE_PENALTY = 1e12

@@ -16,15 +16,12 @@ from ridelens.models.tuning import (
     is_holdout,
     is_training,
 )
+from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
+from ridelens.plans.features.preparation import read_examples
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import publishing
-from ridelens.sources.tables import local_table, read_table
-
-
-def read_examples(spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
-    """The rides of the wide table that the models can learn from."""
-    return labelled_examples(read_table(spark, data_dir, "joined_all"), as_of)
+from ridelens.sources.tables import read_table
 
 
 def _study(examples: DataFrame, split: Split) -> LassoStudy:

@@ -7,6 +7,7 @@ from ridelens.functions.rides import is_completed, rating_class
 from ridelens.functions.text import without_words, words_of
 from ridelens.models.word_classifier import WordClassifier
 from ridelens.operators.ranking import top_per_group
+from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.operators.terms import (
     drop_stop_terms,
@@ -20,7 +21,7 @@ from ridelens.plans.reviews.matching import rated_reviews, review_pairs
 from ridelens.plans.reviews.words import VOCABULARY_SIZE, read_stop_words, with_words
 from ridelens.runtime import cached, materialize
 from ridelens.sources.results import publishing
-from ridelens.sources.tables import local_table, read_table, read_tables
+from ridelens.sources.tables import read_table, read_tables
 
 
 def review_word_study(

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.text import without_words, words_of
 from ridelens.operators.ranking import top, top_per_group
 from ridelens.operators.sketches import frequent_items
-from ridelens.operators.terms import (
-    learn_vocabulary,
-    most_frequent_first,
-    stop_word_set,
-    term_counts,
-    term_frequencies,
-)
+from ridelens.operators.terms import learn_vocabulary, most_frequent_first, stop_word_set, term_counts, term_frequencies
 from ridelens.sources.tables import read_table
 
 VOCABULARY_SIZE = 10

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_null_safe, narrowed_to
 from ridelens.operators.ranking import top_per_group
+from ridelens.operators.small_tables import local_table
 from ridelens.sources import files
 from ridelens.sources.results import finished_results, latest_results, publishing
-from ridelens.sources.tables import local_table
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all layers, with the ``_age`` of theirs."""
+    return reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers)])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key that takes upserts.
@@ -45,17 +50,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        layers = self._layers()
-        if not layers:
-            return local_table(self.spark, [], self.schema)
-        *changes, snapshot = layers
+        *changes, snapshot = self._layers() or [local_table(self.spark, [], self.schema)]
         if not changes:
             return snapshot
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)]
-        newest = top_per_group(reduce(DataFrame.unionByName, aged), self.key, ["_age"], 1)
-        changed = newest.select(*snapshot.columns)
+        changed = self._newest(_stacked(changes))
         return join_null_safe(snapshot, changed, self.key, "left_anti").unionByName(changed)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. Only their versions are compared."""
+        layers = self._layers() or [local_table(self.spark, [], self.schema)]
+        return self._newest(join_null_safe(_stacked(layers), wanted, self.key, "left_semi"))
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         return self._write(rows, batch_id, snapshot=True)
@@ -72,6 +77,9 @@ class KeyedTable:
         with publishing(self.spark, self.path, snapshot=snapshot, batch_id=batch_id) as version:
             return version.write("rows", rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows)
 
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        return top_per_group(stacked, self.key, ["_age"], 1, "_place").drop("_age", "_place")
+
     def _layers(self) -> list[DataFrame]:
         """The versions that make up the table, from the newest back to the last snapshot."""
         layers = []

@@ -3,13 +3,8 @@
 A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
 """
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "rides": {
@@ -104,18 +99,9 @@ def schema_of(name: str) -> str:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read an input table as a stream of arriving files, at most ``max_files`` to a batch."""
-    reader = spark.readStream.schema(schema_of(name))
+    # By default Spark would ignore a file that was written more than a week before the newest one.
+    reader = spark.readStream.schema(schema_of(name)).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes a single file only through a pattern; the braces match a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small table of figures that are already in memory, such as a tuning curve.
-
-    Going through Arrow puts the rows in the query plan, so reading them starts no Python worker.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.operators.joins import join_null_safe
 from ridelens.runtime import cached, fresh_folder
 from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
 
@@ -91,6 +90,5 @@ class CountOnceJob(StreamJob):
             self.totals.replace(additions, batch_id)
             return
         with cached(additions):
-            so_far = join_null_safe(self.totals.read(), additions, self.totals.key, "left_semi")
-            changed = so_far.unionByName(additions).groupBy(*self.totals.key).agg(*self.combined())
-            self.totals.upsert(changed, batch_id)
+            old_and_new = self.totals.read_keys(additions).unionByName(additions)
+            self.totals.upsert(old_and_new.groupBy(*self.totals.key).agg(*self.combined()), batch_id)

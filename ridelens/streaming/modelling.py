@@ -13,8 +13,8 @@ from ridelens.models.linear import LinearModel
 from ridelens.operators.metrics import confusion_counts
 from ridelens.operators.profiles import rating_summary
 from ridelens.plans.evaluation.errors import predicts_high, rating_error
+from ridelens.plans.features.preparation import read_examples
 from ridelens.plans.regression.serving import fit_rating_model
-from ridelens.plans.regression.training import read_examples
 from ridelens.settings import GO_LIVE_DAY, STUDY_DAY
 from ridelens.sources.results import latest_results, publishing
 from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
@@ -102,9 +102,9 @@ class ModelMonitor(CountOnceJob):
             "model_version string, score_date date, n_scored bigint, "
             "tp bigint, tn bigint, fp bigint, fn bigint, n_errors bigint, squared_errors double"
         )
-        scores = "model_version string, ride_id bigint, week_start date"
+        ids = "model_version string, ride_id bigint, week_start date"
         self.totals = KeyedTable(spark, f"{self.output_dir}/days", days, ["model_version", "score_date"])
-        self.seen = InsertOnlyTable(spark, f"{self.output_dir}/seen", scores, ["model_version", "ride_id"], "week_start")
+        self.seen = InsertOnlyTable(spark, f"{self.output_dir}/seen", ids, ["model_version", "ride_id"], "week_start")
 
     def source(self, max_files: int | None) -> DataFrame:
         return read_stream(self.spark, self.data_dir, "ride_scores", max_files).select(

@@ -22,7 +22,8 @@ def featured(data_dir: str, wide_rows: str) -> pd.DataFrame:
 
 def examples(data_dir: str) -> pd.DataFrame:
     """The examples, with their label and their place in the standard split."""
-    rows = featured(data_dir, "FROM joined_all WHERE NOT cancelled").dropna(subset=["star_rating", *NUMERIC, *CATEGORICAL])
+    completed = featured(data_dir, "FROM joined_all WHERE NOT cancelled")
+    rows = completed.dropna(subset=["star_rating", *NUMERIC, *CATEGORICAL])
     tuning_draw = np.array([draw(54321, ride_id) for ride_id in rows.ride_id])
     return rows.assign(
         high_rating=(rows.star_rating > 4).astype(int),

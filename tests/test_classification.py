@@ -14,12 +14,12 @@ from ridelens.models.examples import RIDE_FEATURES
 from ridelens.models.forest import Forest
 from ridelens.models.forest_training import forest_trainer, parameter_grid
 from ridelens.models.layout import FeatureLayout, Features
+from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT
 from ridelens.plans.classification import predictions, training
-from ridelens.plans.regression.training import read_examples
+from ridelens.plans.features.preparation import read_examples
 from ridelens.settings import STUDY_DAY
 from ridelens.sources.results import latest_results
-from ridelens.sources.tables import local_table
 from tests import brute_force
 from tests.brute_force import Lasso, auc, indicators
 from tests.support import assert_rows, rows_of, write_tables
@@ -56,7 +56,8 @@ def least_squares_auc_by_fold(train):
 
 def test_whole_classification(spark, sample_dir, train, held_out, tmp_path):
     (summary,) = training.high_rating_classification(spark, sample_dir, str(tmp_path)).collect()
-    assert (summary.n_train, summary.n_test, summary.n_test_high) == (len(train), len(held_out), held_out.high_rating.sum())
+    assert (summary.n_train, summary.n_test) == (len(train), len(held_out))
+    assert summary.n_test_high == held_out.high_rating.sum()
     assert summary.auc > auc(least_squares(train, held_out), held_out.high_rating) - 0.03
 
     results = latest_results(spark, str(tmp_path))

@@ -7,13 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridelens.functions.csv import split_fields
+from ridelens.operators.small_tables import local_table
 from ridelens.plans.uploads.loading import csv_type_inference, csv_upload_load
 from ridelens.sources.csv_files import read_csv
 from ridelens.sources.results import latest_results
-from ridelens.sources.tables import local_table
 from tests.odd_tables import HEADER
 from tests.support import assert_rows, connect, rows_of, write_tables
 
+AWKWARD_TEXT = st.text('a ,"\\\né🚕$\uffff', max_size=8)
+
 
 def upload(folder, *lines):
     return write_tables(folder, {"upload_lines": [(n, "a.csv", n, text) for n, text in enumerate(lines, start=1)]})
@@ -26,14 +28,15 @@ def written(field):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text('a ,"\\\né🚕$￿', max_size=8), min_size=1, max_size=6), min_size=20, max_size=40))
+@given(st.lists(st.lists(AWKWARD_TEXT, min_size=1, max_size=6), min_size=20, max_size=40))
 def test_any_fields_survive_a_round_trip(spark, records):
     lines = local_table(spark, [(",".join(map(written, fields)),) for fields in records], "line string")
     assert [fields for (fields,) in lines.select(split_fields("line")).collect()] == records
 
 
 def test_bad_lines_are_kept_and_marked(spark, tmp_path):
-    lines = [r'7,2024-03-10 02:30:00,5,1.5,TRUE,007," a \"b\", c"', "  ", ",,,,,,", "7,,5", "7,soon, 5,x,yes,,", ",,,,,,,"]
+    good = r'7,2024-03-10 02:30:00,5,1.5,TRUE,007," a \"b\", c"'
+    lines = [good, "  ", ",,,,,,", "7,,5", "7,soon, 5,x,yes,,", ",,,,,,,"]
     assert_rows(
         csv_upload_load(spark, upload(tmp_path, HEADER, *lines)),
         [

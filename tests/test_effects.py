@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from ridelens.operators.effects import ConvergenceError, adjusted_means
+from ridelens.operators.small_tables import local_table
 from ridelens.plans.drivers.ratings import adjusted_driver_ratings
-from ridelens.sources.tables import local_table
 from tests.support import assert_rows, connect
 
 SCHEMA = "driver bigint, rider bigint, stars int"

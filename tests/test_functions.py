@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import age_in_years, day_part, is_before, week_start
 from ridelens.functions.rides import is_completed, rating_class
 from ridelens.functions.text import without_words, words_of
+from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import Split
-from ridelens.sources.tables import local_table
 from tests.odd_tables import REVIEWS, STOP_WORDS
 from tests.support import assert_rows, draw
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import HotKeys, join_null_safe, lookup, repeat_rows, split_counts
-from ridelens.sources.tables import local_table
+from ridelens.operators.small_tables import local_table
 from tests.support import assert_rows, plan_of, settings
 
 N_FACTS = 120_000

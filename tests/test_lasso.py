@@ -9,7 +9,7 @@ from ridelens.models import lasso
 from ridelens.models.lasso import MomentTrainer, RowTrainer, every_part, lasso_trainer
 from ridelens.models.layout import FeatureLayout, Features, category_codes
 from ridelens.models.linear import LinearModel
-from ridelens.sources.tables import local_table
+from ridelens.operators.small_tables import local_table
 from tests.support import assert_rows
 
 FEATURES = Features(numeric=("x", "year"), categorical=("kind",))

@@ -42,7 +42,9 @@ def test_filters_reach_the_scan(spark, sample_dir, name, condition):
     assert condition in plan_of(JOBS[name](spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", ["lowest_rated_drivers", "top_terms_by_rating", "review_vocabulary", "best_alert_threshold"])
+@pytest.mark.parametrize(
+    "name", ["lowest_rated_drivers", "top_terms_by_rating", "review_vocabulary", "best_alert_threshold"]
+)
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, sample_dir)))
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ridelens.operators.small_tables import local_table
 from ridelens.plans.drivers.activity import inactive_drivers
 from ridelens.plans.exploration.report import WIDE_SECTIONS, exploration_report
 from ridelens.plans.exploration.vehicles import rating_by_make
@@ -13,7 +14,7 @@ from ridelens.plans.features.preparation import completed_rides, ride_filter, tr
 from ridelens.plans.features.selection import rating_by_reviewed, rating_by_vehicle_year
 from ridelens.plans.reviews.word_ratings import review_word_study
 from ridelens.sources.results import latest_results
-from ridelens.sources.tables import local_table, read_table
+from ridelens.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, rows_of, write_tables
 
@@ -108,7 +109,15 @@ def test_the_word_study_by_hand(run, tmp_path):
     }
     ratings, results = run(review_word_study, write_tables(tmp_path / "in", tables), size=3)
     assert_rows(results.read("vocabulary"), [(0, "car"), (1, "clean"), (2, "the")])
-    sides = [(True, 2, 4.5), (False, 2, 2.0)]
-    assert_rows(ratings, [(*term, *side) for term in [(0, "car"), (1, "clean")] for side in sides] + [(2, "the", False, 4, 3.25)])
+    assert_rows(
+        ratings,
+        [
+            (0, "car", True, 2, 4.5),
+            (0, "car", False, 2, 2.0),
+            (1, "clean", True, 2, 4.5),
+            (1, "clean", False, 2, 2.0),
+            (2, "the", False, 4, 3.25),
+        ],
+    )
     vectors = {row.ride_id: list(row.term_counts.toArray()) for row in results.read("term_vectors").collect()}
     assert vectors == {0: [1, 2, 1], 1: [0, 0, 1], 2: [1, 1, 0], 3: [0, 0, 0], 4: [1, 0, 1]}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.metrics import confusion_counts, regression_figures, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_cuts, score_label_pairs
-from ridelens.sources.tables import local_table
+from ridelens.operators.small_tables import local_table
 from tests.brute_force import auc
 from tests.support import assert_rows, rows_of
 

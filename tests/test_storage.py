@@ -6,11 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from ridelens.operators.small_tables import local_table
 from ridelens.runtime import default_settings, materialize, run_together, shared_folder
 from ridelens.sources import files
 from ridelens.sources.results import latest_results, publishing
 from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
-from ridelens.sources.tables import local_table
 from tests.support import assert_rows
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -46,6 +46,7 @@ def test_upserts_keep_one_row_per_key_across_snapshots(spark, tmp_path):
         table.upsert(local_table(spark, changes.items(), table.schema), batch_id=value)
         wanted |= changes
         assert_rows(table.read(), wanted.items())
+        assert_rows(table.read_keys(local_table(spark, [(None,), ("x",)], "key string")), [(None, wanted[None])])
         assert table.last_batch_id() == value
         assert len({path.split("/rows/")[0] for path in table.read().inputFiles()}) < 4
 

@@ -38,7 +38,8 @@ def test_a_stopped_study_resumes_without_redoing_finished_jobs(spark, odd_dir, t
         )
     assert headlines.test_rmse == pytest.approx(JOBS["rating_regression"](spark, odd_dir).first().test_rmse)
 
-    regression, classification = (latest_results(spark, str(tmp_path / job)) for job in ("regression", "classification"))
+    regression = latest_results(spark, str(tmp_path / "regression"))
+    classification = latest_results(spark, str(tmp_path / "classification"))
     assert headlines.test_auc == classification.read("summary").first().auc
     assert len(LinearModel.load(spark, regression.path("model")).layout.slots) == headlines.n_slots
     assert Forest.load(spark, classification.path("model")).trees.getNumTrees == 100

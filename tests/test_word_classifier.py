@@ -7,8 +7,8 @@ from statistics import fmean
 import pytest
 
 from ridelens.models.word_classifier import WordClassifier
+from ridelens.operators.small_tables import local_table
 from ridelens.plans.reviews.word_ratings import review_text_classifier
-from ridelens.sources.tables import local_table
 from tests.brute_force import auc
 from tests.support import assert_rows, connect, draw
 
@@ -32,7 +32,8 @@ def test_held_out_reviews_are_ranked_as_well_as_by_word_averages(spark, sample_d
         for word in words:
             labels_of[word].append(high)
     overall = fmean(high for _, high, _ in train)
-    baseline = [fmean([fmean(labels_of[word]) for word in words if word in labels_of] or [overall]) for *_, words in test]
+    share_of = {word: fmean(labels) for word, labels in labels_of.items()}
+    baseline = [fmean([share_of[word] for word in words if word in share_of] or [overall]) for *_, words in test]
 
     scored = sorted(review_text_classifier(spark, sample_dir).collect())
     labels = [high for _, high, _ in test]
