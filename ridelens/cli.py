@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -33,8 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     job = JOBS[arguments.job]
@@ -45,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{arguments.job} does not take --as-of")
         options["as_of"] = arguments.as_of
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ridelens").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"ridelens {arguments.job}").config("spark.ui.enabled", arguments.ui)
     spark = builder.getOrCreate()
     table = job(spark, arguments.input, **options)

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PARTS = ("morning", "afternoon", "evening", "midnight")
+from ridelens.settings import DAY_PART_HOURS, OTHER_DAY_PART
+
+DAY_PARTS = (*DAY_PART_HOURS, OTHER_DAY_PART)
 
 # In the order of ``dayofweek``, which counts from 1.
 WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
@@ -14,12 +16,8 @@ WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "s
 def day_part(moment: str) -> Column:
     """The part of the day. The hours before 6 and an unknown time count as midnight."""
     hour = F.hour(moment)
-    return (
-        F.when(hour >= 19, "evening")
-        .when(hour >= 13, "afternoon")
-        .when(hour >= 6, "morning")
-        .otherwise("midnight")
-    )
+    parts = [F.when(hour.between(first, last), part) for part, (first, last) in DAY_PART_HOURS.items()]
+    return F.coalesce(*parts, F.lit(OTHER_DAY_PART))
 
 
 def day_of(moment: str) -> Column:

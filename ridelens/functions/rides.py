@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A rating is high when it is strictly above this many stars.
-HIGH_RATING_ABOVE = 4
+from ridelens.settings import HIGH_RATING_ABOVE
 
 # The two classes, which are also the positions in an array of class probabilities.
 LOW, HIGH = 0, 1

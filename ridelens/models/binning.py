@@ -1,6 +1,7 @@
 """Cutting numeric features into the bins through which trees see them."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -15,15 +16,21 @@ _QUANTILES_PER_BIN = 32
 
 
 def _bin_starts(quantiles: Sequence[float], n_bins: int) -> list[float]:
-    values = sorted(set(map(float, quantiles)))
-    if len(values) > n_bins:
-        return sorted(set(map(float, quantiles[_QUANTILES_PER_BIN - 1 :: _QUANTILES_PER_BIN])))
+    """Give each quantile value a bin, and merge the lightest neighbours until few enough are left.
+
+    Unlike cutting at every so many quantiles, this wastes no bins on a value that holds many rows.
+    """
+    starts, weights = (list(column) for column in zip(*sorted(Counter(map(float, quantiles)).items())))
+    while len(starts) > n_bins:
+        right = min(range(1, len(starts)), key=lambda place: weights[place - 1] + weights[place])
+        weights[right - 1] += weights[right]
+        del starts[right], weights[right]
     # What looks constant may still have rare larger values, such as a flag that is almost never set.
-    return values[1:] or [math.nextafter(values[0], math.inf)]
+    return starts[1:] or [math.nextafter(starts[0], math.inf)]
 
 
 def learn_bins(examples: DataFrame, columns: Sequence[str], n_bins: int) -> Bins:
-    """At most ``n_bins`` evenly filled bins for each column. A column with few values gets a bin for each."""
+    """At most ``n_bins`` bins of similar size for each column. A column with few values gets a bin for each."""
     sketches = [bin_cuts(column, n_bins * _QUANTILES_PER_BIN).alias(column) for column in columns]
     quantiles = for_sketching(examples).agg(*sketches).first()
     return {column: _bin_starts(quantiles[column] or [0], n_bins) for column in columns}

@@ -17,7 +17,9 @@ from ridelens.sources import files
 
 def encode_binned(binned: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Add the vectors that trees work on, which hold bin numbers in place of the numeric features."""
-    return FeatureLayout(bin_columns(layout.numeric), layout.categories).encode(binned)
+    encoded = FeatureLayout(bin_columns(layout.numeric), layout.categories).encode(binned)
+    # MLlib marks bin numbers as unordered categories. As plain numbers they are split at thresholds.
+    return encoded.withMetadata("features", {"ml_attr": {"num_attrs": len(layout.slots)}})
 
 
 @dataclass(frozen=True)

@@ -30,18 +30,11 @@ from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
 from ridelens.operators.small_tables import local_table
 from ridelens.runtime import cached, checkpointed, materialize, run_together
+from ridelens.settings import STANDARD_FOREST
 
 # Parameters of MLlib's ``RandomForestClassifier``, by name.
 Params = Mapping[str, Any]
 
-STANDARD_FOREST: Params = {
-    "numTrees": 100,
-    "maxDepth": 5,
-    "impurity": "gini",
-    "maxBins": 32,
-    "seed": 54321,
-    "cacheNodeIds": True,
-}
 BOOTSTRAP_BLOCKS = 20_000
 
 _METRICS = ("hard_auc", "score_auc")
@@ -153,7 +146,8 @@ class ForestTrainer:
     def _grow(self, candidates: Sequence[Params], without_fold: int | None = None) -> list[Forest]:
         if self.n_examples == self._fold_sizes.get(without_fold, 0):
             return [Forest(self._layout, self._bins, None) for _ in candidates]
-        estimators = [_ForestEstimator(weightCol="n", **{**STANDARD_FOREST, **params}) for params in candidates]
+        standard = {**STANDARD_FOREST, "weightCol": "n", "cacheNodeIds": True}
+        estimators = [_ForestEstimator(**{**standard, **params}) for params in candidates]
         blocks = checkpointed(self._blocks(self._cells.where(~F.col("fold").eqNullSafe(without_fold))))
         grown = run_together(blocks.sparkSession, [partial(estimator.fit, blocks) for estimator in estimators])
         # A copy leaves out the training summary, which would drag the session into every scoring task.

@@ -6,7 +6,9 @@ features are few, one pass gathers the moments of every part and all fits and er
 there are too many categories for that, MLlib fits each model on the rows.
 """
 
+import logging
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -24,6 +26,8 @@ from ridelens.operators.metrics import regression_figures
 from ridelens.operators.small_tables import TooLargeError, collect_at_most
 from ridelens.runtime import cached, materialize
 
+logger = logging.getLogger(__name__)
+
 # The largest summary that is worked on in memory.
 MAX_CELLS = 100_000
 MAX_SUMMARISED_CATEGORIES = 500
@@ -92,9 +96,9 @@ class MomentTrainer(LassoTrainer):
         self._cells = pd.DataFrame(rows, columns=summary.columns)
         if sum(self._cells[feature].nunique() for feature in features.categorical) > MAX_SUMMARISED_CATEGORIES:
             raise TooLargeError(f"There are more than {MAX_SUMMARISED_CATEGORIES} categories.")
-        self.sizes = {}
+        self.sizes = Counter()
         for row in rows:
-            self.sizes[row.part] = self.sizes.get(row.part, 0) + row.n
+            self.sizes[row.part] += row.n
 
     def layout(self, selection: Selection = every_part) -> FeatureLayout:
         cells = self._select(selection)
@@ -156,5 +160,6 @@ def lasso_trainer(examples: DataFrame, features: Features, label: str, parts: Se
     """The cheapest trainer for examples without nulls, divided by the values of the ``parts`` columns."""
     try:
         return MomentTrainer(examples, features, label, parts)
-    except TooLargeError:
+    except TooLargeError as reason:
+        logger.warning("%s Each lasso will be fitted on the rows, which takes far longer.", reason)
         return RowTrainer(examples, features, label, parts)

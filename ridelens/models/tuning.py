@@ -11,10 +11,7 @@ from ridelens.models.lasso import Selection, lasso_trainer
 from ridelens.models.layout import Features
 from ridelens.models.linear import FitQuality, LinearModel
 from ridelens.operators.splits import STANDARD_SPLIT, Split
-
-# The penalties that tuning tries, and the one that is used without tuning.
-PENALTY_GRID = (0.0, 0.02, 0.04, 0.06, 0.08, 0.1)
-STANDARD_PENALTY = 0.02
+from ridelens.settings import PENALTY_GRID, STANDARD_PENALTY
 
 
 def is_training(part: Row) -> bool:

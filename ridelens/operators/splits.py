@@ -7,6 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.settings import FIT_SHARE, N_FOLDS, SPLIT_SEED, TRAIN_SHARE, TUNING_SEED
+
 
 def _below(draw: Column, share: float | Fraction) -> Column:
     """Whether eight hex digits, read as a fraction of 2^32, are below a share.
@@ -25,11 +27,11 @@ class Split:
     """
 
     key: str = "ride_id"
-    train_share: float = 0.8
-    split_seed: int = 12345
-    fit_share: float = 0.75
-    n_folds: int = 3
-    tuning_seed: int = 54321
+    train_share: float = TRAIN_SHARE
+    split_seed: int = SPLIT_SEED
+    fit_share: float = FIT_SHARE
+    n_folds: int = N_FOLDS
+    tuning_seed: int = TUNING_SEED
 
     def __post_init__(self) -> None:
         if not (0 < self.train_share <= 1 and 0 < self.fit_share <= 1):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.numeric import varies
 from ridelens.operators.profiles import aggregate_by_each
 from ridelens.operators.small_tables import local_table
+from ridelens.runtime import materialize
 
 
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +35,8 @@ def independence_tests(counts: DataFrame, features: Sequence[str], outcome: str,
     Each row of ``counts`` stands for ``weight`` observations. A test leaves out the rows in which its
     feature or the outcome is null, and its figures are null unless both take at least two values.
     """
-    cells = aggregate_by_each(counts, features, [F.sum(weight).alias("observed")], [outcome]).dropna()
+    crossed = aggregate_by_each(counts, features, [F.sum(weight).alias("observed")], [outcome])
+    cells = materialize(crossed.dropna(), "cells")
     outcomes = cells.groupBy("feature", outcome).agg(F.sum("observed").alias("outcome_total"))
     whole_test = Window.partitionBy("feature")
     margins = outcomes.withColumns(

@@ -17,12 +17,10 @@ from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.plans.features.preparation import label_crosstab, read_examples
 from ridelens.runtime import run_together
-from ridelens.settings import STUDY_DAY
+from ridelens.settings import DEPTH_GRID, STUDY_DAY
 from ridelens.sources.results import Results, publishing
 from ridelens.sources.tables import read_table
 
-DEPTH_GRID = (3, 5, 8)
-
 
 def _trainer_with_folds(examples: DataFrame, split: Split) -> AbstractContextManager[ForestTrainer]:
     return forest_trainer(split.assign(split.training_rows(examples)), RIDE_FEATURES, "high_rating", "fold")

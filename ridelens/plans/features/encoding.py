@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +49,17 @@ def encode_later_rides(
 
 def nonzero_slots(vectors: DataFrame) -> DataFrame:
     """Feature vectors in long form: one row per ride and slot that is not 0."""
-    rides = vectors.dropDuplicates(["ride_id"]).withColumn("values", vector_to_array(F.col("features")))
-    slots = rides.select(
+    rides = vectors.dropDuplicates(["ride_id"]).withColumn("vector", F.unwrap_udt("features"))
+    stored = rides.select("*", F.posexplode_outer("vector.values").alias("place", "slot_value"))
+    # A sparse vector stores its slots and its size; a dense one stores every value in order.
+    return stored.where(F.col("slot_value") != 0).select(
         "ride_id",
-        F.posexplode_outer("values").alias("slot", "slot_value"),
-        F.size("values").alias("n_slots"),
+        F.coalesce(F.get("vector.indices", "place"), "place").alias("slot"),
+        "slot_value",
+        F.coalesce("vector.size", F.size("vector.values")).alias("n_slots"),
         "star_rating",
         "high_rating",
     )
-    return slots.where(F.col("slot_value") != 0)
 
 
 def ride_feature_table(

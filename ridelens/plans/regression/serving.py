@@ -10,12 +10,11 @@ from ridelens.functions.rides import is_completed
 from ridelens.models.examples import RIDE_FEATURES, driver_attributes
 from ridelens.models.lasso import LassoTrainer, lasso_trainer
 from ridelens.models.linear import LinearModel
-from ridelens.models.tuning import STANDARD_PENALTY
 from ridelens.operators.joins import lookup
 from ridelens.operators.small_tables import local_table
 from ridelens.plans.features.preparation import read_examples
 from ridelens.plans.reviews.matching import with_reviewed_flag
-from ridelens.settings import STUDY_DAY
+from ridelens.settings import STANDARD_PENALTY, STUDY_DAY
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_tables
 

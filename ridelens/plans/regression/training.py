@@ -7,19 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, set_aside_rides
 from ridelens.models.linear import LinearModel
-from ridelens.models.tuning import (
-    PENALTY_GRID,
-    STANDARD_PENALTY,
-    LassoStudy,
-    LassoTuner,
-    Tuning,
-    is_holdout,
-    is_training,
-)
+from ridelens.models.tuning import LassoStudy, LassoTuner, Tuning, is_holdout, is_training
 from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.plans.features.preparation import read_examples
-from ridelens.settings import STUDY_DAY
+from ridelens.settings import PENALTY_GRID, STANDARD_PENALTY, STUDY_DAY
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_table
 

@@ -18,8 +18,9 @@ from ridelens.operators.terms import (
     with_term_vectors,
 )
 from ridelens.plans.reviews.matching import rated_reviews, review_pairs
-from ridelens.plans.reviews.words import VOCABULARY_SIZE, read_stop_words, with_words
+from ridelens.plans.reviews.words import read_stop_words, with_words
 from ridelens.runtime import cached, materialize
+from ridelens.settings import VOCABULARY_SIZE
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_table, read_tables
 

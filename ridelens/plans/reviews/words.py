@@ -7,10 +7,9 @@ from ridelens.functions.text import without_words, words_of
 from ridelens.operators.ranking import top, top_per_group
 from ridelens.operators.sketches import frequent_items
 from ridelens.operators.terms import learn_vocabulary, most_frequent_first, stop_word_set, term_counts, term_frequencies
+from ridelens.settings import VOCABULARY_SIZE
 from ridelens.sources.tables import read_table
 
-VOCABULARY_SIZE = 10
-
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> frozenset[str]:
     """The words that the text jobs leave out."""

@@ -1,5 +1,6 @@
 """The whole study, from the source tables to both tested models."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -18,6 +19,8 @@ from ridelens.sources import files
 from ridelens.sources.results import latest_results
 from ridelens.sources.tables import read_tables
 
+logger = logging.getLogger(__name__)
+
 INPUTS = ("rides", "drivers", "riders", "ride_reviews", "joined_all", "stop_words")
 
 
@@ -68,7 +71,7 @@ def full_study_run(
     """
     read_tables(spark, data_dir, *INPUTS)
     output_dir = output_dir or fresh_folder(spark, "study")
-    day = _claim_folder(spark, output_dir, data_dir, as_of)
+    day = _claim_folder(spark, output_dir, str(data_dir).rstrip("/"), as_of)
     jobs = {
         "exploration": exploration_report,
         "review_words": review_word_study,
@@ -77,5 +80,6 @@ def full_study_run(
         "classification": partial(high_rating_classification, as_of=day),
     }
     unfinished = [name for name in jobs if latest_results(spark, f"{output_dir}/{name}") is None]
+    logger.info("Jobs left to run in %s: %s", output_dir, ", ".join(unfinished) or "none")
     run_together(spark, [partial(jobs[name], spark, data_dir, f"{output_dir}/{name}") for name in unfinished])
     return study_headlines(spark, output_dir)

@@ -1,4 +1,4 @@
-"""The dates that the jobs use unless the caller names others."""
+"""The values that define the standard study. Most jobs take others as options."""
 
 from datetime import date
 
@@ -7,3 +7,30 @@ STUDY_DAY = date(2024, 5, 1)
 
 # The day on which saved codes and models go into use: they learn from earlier rides only.
 GO_LIVE_DAY = date(2024, 4, 1)
+
+# The first and last hour of each part of the day, and the name for all other times.
+DAY_PART_HOURS = {"morning": (6, 12), "afternoon": (13, 18), "evening": (19, 23)}
+OTHER_DAY_PART = "midnight"
+
+# A rating is high when it is strictly above this many stars.
+HIGH_RATING_ABOVE = 4
+
+# How many of the most frequent terms make up a vocabulary.
+VOCABULARY_SIZE = 10
+
+# The share of rides that models learn from, and the seed that picks them.
+TRAIN_SHARE = 0.8
+SPLIT_SEED = 12345
+
+# For tuning: the share of training rides that is fitted beside the holdout, the folds, and the seed of both.
+FIT_SHARE = 0.75
+N_FOLDS = 3
+TUNING_SEED = 54321
+
+# The lasso penalties that tuning tries, and the one that is used without tuning.
+PENALTY_GRID = (0.0, 0.02, 0.04, 0.06, 0.08, 0.1)
+STANDARD_PENALTY = 0.02
+
+# The forest, as parameters of MLlib's RandomForestClassifier, and the depths that tuning tries.
+STANDARD_FOREST = {"numTrees": 100, "maxDepth": 5, "impurity": "gini", "maxBins": 32, "seed": 54321}
+DEPTH_GRID = (3, 5, 8)

@@ -9,6 +9,7 @@ Readers take the newest finished version. A run that stops leaves the previous r
 run touches the files of another. One run at a time may write to an output folder.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.runtime import fresh_folder, run_together, write_and_read
 from ridelens.sources import files
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"v\d{8}")
 
@@ -69,6 +72,7 @@ def publishing(spark: SparkSession, output_dir: str | None, **notes: Any) -> Ite
     results = Results(spark, f"{output_dir}/v{last + 1:08d}")
     yield results
     files.write_json(spark, results.path(_MARKER), notes)
+    logger.info("Published %s", results.folder)
 
 
 def finished_results(spark: SparkSession, output_dir: str) -> Iterator[Results]:

@@ -19,7 +19,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all layers, with the ``_age`` of theirs."""
+    """The rows of all layers, each with its layer's ``_age``: 0 for the newest."""
     return reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers)])
 
 

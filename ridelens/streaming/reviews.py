@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelens.operators.joins import lookup, narrowed_to
 from ridelens.operators.ranking import top
 from ridelens.operators.terms import most_frequent_first
-from ridelens.plans.reviews.words import VOCABULARY_SIZE, content_terms, read_stop_words
+from ridelens.plans.reviews.words import content_terms, read_stop_words
 from ridelens.runtime import cached, default_settings
+from ridelens.settings import VOCABULARY_SIZE
 from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
 from ridelens.sources.tables import read_stream
 from ridelens.streaming.base import StreamJob

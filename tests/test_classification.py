@@ -137,6 +137,19 @@ def test_a_forest_does_not_depend_on_how_the_rows_lie(toy):
     assert grown(toy.coalesce(1)) == grown(toy.repartition(7))
 
 
+def test_binned_features_are_split_at_thresholds(toy):
+    with forest_trainer(toy, TOY_FEATURES, "y") as trainer:
+        rules = trainer.fit(SMALL_FOREST).trees.toDebugString
+    assert "feature 0 <=" in rules and "feature 0 in" not in rules
+
+
+def test_folds_of_a_single_example(spark):
+    examples = local_table(spark, [(0.1, "a", 0, 0), (0.9, "b", 1, 1)], "x double, kind string, y int, fold int")
+    with forest_trainer(examples, TOY_FEATURES, "y", "fold") as trainer:
+        folds = trainer.cross_validate([SMALL_FOREST], n_folds=3).drop("candidate")
+        assert_rows(folds, [(0, 1, 0, None, None), (1, 1, 1, None, None), (2, 0, 0, None, None)])
+
+
 def test_condensed_examples_keep_their_full_weight(toy):
     with forest_trainer(toy, TOY_FEATURES, "y", bootstrap_blocks=300) as trainer:
         stumpless = trainer.fit({"maxDepth": 0})
@@ -157,6 +170,13 @@ def test_bins_are_even_unless_values_are_few(spark):
     assert bins["rare"] == [1]
 
 
+def test_a_heavy_value_takes_one_bin_and_wastes_none(spark):
+    table = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 4500).otherwise(F.col("id")).alias("x"))
+    starts = learn_bins(table, ["x"], 32)["x"]
+    assert len(starts) == 31
+    assert starts[starts.index(4500) + 1] < 4520
+
+
 def test_a_grid_takes_only_forest_parameters(spark):
     assert parameter_grid({"maxDepth": [3, 5], "numTrees": [7]}) == [
         {"maxDepth": 3, "numTrees": 7},
