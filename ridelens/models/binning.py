@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.operators.sketches import bin_cuts, for_sketching
 
@@ -31,7 +32,9 @@ def _bin_starts(quantiles: Sequence[float], n_bins: int) -> list[float]:
 
 def learn_bins(examples: DataFrame, columns: Sequence[str], n_bins: int) -> Bins:
     """At most ``n_bins`` bins of similar size for each column. A column with few values gets a bin for each."""
-    sketches = [bin_cuts(column, n_bins * _QUANTILES_PER_BIN).alias(column) for column in columns]
+    # With the minimum in front, each quantile is the start of an equal share of the rows.
+    n_shares = n_bins * _QUANTILES_PER_BIN
+    sketches = [F.array_prepend(bin_cuts(column, n_shares), F.min(column)).alias(column) for column in columns]
     quantiles = for_sketching(examples).agg(*sketches).first()
     return {column: _bin_starts(quantiles[column] or [0], n_bins) for column in columns}
 
