@@ -27,10 +27,17 @@ def for_sketching(table: DataFrame) -> DataFrame:
 
 
 def distinct_sketch(column: str) -> Column:
-    """An aggregate from which ``hll_sketch_estimate`` reads the number of distinct non-null values."""
+    """An aggregate that summarises the distinct non-null values of a column."""
     return F.hll_sketch_agg(column, _REGISTER_BITS)
 
 
+def distinct_estimate(sketches: str) -> Column:
+    """An aggregate: the number of distinct values behind some sketches, whatever order the rows came in."""
+    merged = F.hll_union_agg(sketches)
+    # A sketch refines its estimate from the order of its updates. Merging it with itself discards that history.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def _quantiles(value: Column | str, shares: Sequence[float]) -> Column:
     levels = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
     return F.percentile_approx(value, levels, QUANTILE_ACCURACY)

@@ -47,17 +47,21 @@ class Split:
         """The rows that are kept back for the final measurement."""
         return table.where(~self._is_training())
 
+    def training_folds(self, table: DataFrame) -> DataFrame:
+        """The training rows, each with its ``fold``."""
+        drawn = self.training_rows(table).withColumn("_draw", self._draw(self.tuning_seed))
+        return drawn.withColumn("fold", self._fold(F.col("_draw"))).drop("_draw")
+
     def assign(self, table: DataFrame) -> DataFrame:
         """Add ``split_name`` and, for training rows, ``holdout_role`` and ``fold``."""
         sides = table.withColumn("split_name", F.when(self._is_training(), "train").otherwise("test"))
         drawn = sides.withColumn("_draw", F.when(F.col("split_name") == "train", self._draw(self.tuning_seed)))
         in_fit = _below(F.col("_draw"), self.fit_share)
-        past_fold = [~_below(F.col("_draw"), Fraction(fold, self.n_folds)) for fold in range(1, self.n_folds)]
-        places = {
-            "holdout_role": F.when(in_fit, "fit").when(~in_fit, "validation"),
-            "fold": sum(past.cast("int") for past in past_fold),
-        }
-        return drawn.withColumns(places).drop("_draw")
+        role = F.when(in_fit, "fit").when(~in_fit, "validation")
+        return drawn.withColumns({"holdout_role": role, "fold": self._fold(F.col("_draw"))}).drop("_draw")
+
+    def _fold(self, draw: Column) -> Column:
+        return sum((~_below(draw, Fraction(fold, self.n_folds))).cast("int") for fold in range(1, self.n_folds))
 
     def _draw(self, seed: int) -> Column:
         return F.md5(F.concat(F.lit(f"{seed}:"), F.col(self.key).cast("string"))).substr(1, 8)

@@ -23,7 +23,7 @@ from ridelens.sources.tables import read_table
 
 
 def _trainer_with_folds(examples: DataFrame, split: Split) -> AbstractContextManager[ForestTrainer]:
-    return forest_trainer(split.assign(split.training_rows(examples)), RIDE_FEATURES, "high_rating", "fold")
+    return forest_trainer(split.training_folds(examples), RIDE_FEATURES, "high_rating", "fold")
 
 
 def _validate_and_refit(trainer: ForestTrainer, n_folds: int, results: Results) -> tuple[DataFrame, Forest]:

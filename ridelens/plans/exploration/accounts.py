@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import day_of, month_start
-from ridelens.operators.sketches import distinct_sketch
+from ridelens.operators.sketches import distinct_estimate, distinct_sketch
 from ridelens.operators.small_tables import local_table
 from ridelens.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("riders")).alias("approx_riders"),
-            F.hll_sketch_estimate(F.hll_union_agg("drivers")).alias("approx_drivers"),
+            distinct_estimate("riders").alias("approx_riders"),
+            distinct_estimate("drivers").alias("approx_drivers"),
         )
     )

@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Queries this short end before the JVM's optimising compiler would pay off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
+        # Some tests take shuffle outputs away far more often than a cluster would.
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         # A zone with daylight saving shows up any shift of the stored local times.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

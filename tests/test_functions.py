@@ -87,6 +87,7 @@ def test_a_split_takes_other_shares_seeds_and_folds(spark):
     keys = spark.range(-500, 500).repartition(5)
     assert_rows(split.assign(keys), wanted)
     assert_rows(split.training_rows(keys), [row[:1] for row in wanted if row[1] == "train"])
+    assert_rows(split.training_folds(keys), [(row[0], row[3]) for row in wanted if row[1] == "train"])
     assert_rows(split.test_rows(keys), [row[:1] for row in wanted if row[1] == "test"])
     assert Split(key="id", train_share=1).test_rows(keys).isEmpty()
 

@@ -1,17 +1,19 @@
 """Each estimate must stay within its stated distance of the exact figure."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators.roc import ScoreRanking
-from ridelens.operators.sketches import distinct_sketch, estimate_roc_area, frequent_items
+from ridelens.operators.sketches import distinct_estimate, distinct_sketch, estimate_roc_area, frequent_items
 from ridelens.plans.evaluation.ranking import approx_roc_auc
 from ridelens.plans.exploration.accounts import approx_active_accounts
 from ridelens.plans.features.selection import approx_feature_bins
 from ridelens.plans.reviews.words import approx_frequent_terms
 from tests.brute_force import auc, featured
-from tests.support import assert_rows, connect
+from tests.support import assert_rows, connect, rows_of, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -39,9 +41,18 @@ def test_active_accounts(spark, data_dir):
         assert by_period[row[:3]] == pytest.approx(row[3:], rel=0.03, abs=1)
 
 
-def test_distinct_sketches_of_many_values(spark):
-    (estimate,) = spark.range(3_000_000).agg(F.hll_sketch_estimate(distinct_sketch("id"))).first()
-    assert estimate == pytest.approx(3_000_000, rel=0.03)
+def test_repeats_and_order_do_not_move_an_estimate(spark, tmp_path):
+    rides = [(n, n, 7 * n, datetime(2024, 1, 1 + n % 3), 1, False, 5) for n in range(40_000)]
+    once = write_tables(tmp_path / "once", {"rides": rides})
+    shuffled = write_tables(tmp_path / "shuffled", {"rides": rides[::-1] + rides[::2]}, n_files=5)
+    first, second = (approx_active_accounts(spark, folder).drop("n_rows") for folder in (once, shuffled))
+    assert_rows(second, rows_of(first))
+
+
+@pytest.mark.parametrize("n", [3100, 20_000, 3_000_000])
+def test_distinct_sketches_of_many_values(spark, n):
+    sketches = spark.range(n).groupBy(F.col("id") % 5).agg(distinct_sketch("id").alias("sketch"))
+    assert sketches.agg(distinct_estimate("sketch")).first()[0] == pytest.approx(n, rel=0.03)
 
 
 def test_feature_bins(spark, data_dir):
