@@ -52,6 +52,8 @@ class _ForestModel(RandomForestClassificationModel):
 
 
 class _ForestEstimator(RandomForestClassifier):
+    """MLlib's own estimator, which returns its forest as a ``_ForestModel``."""
+
     def _create_model(self, java_model: JavaObject) -> _ForestModel:
         return _ForestModel(java_model)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.runtime import shuffle_partitions
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 10_000
 
 # Distinct-count sketches have 2^15 registers, for a standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -39,8 +39,9 @@ def distinct_estimate(sketches: str) -> Column:
 
 
 def _quantiles(value: Column | str, shares: Sequence[float]) -> Column:
+    # One expression, because ``lit`` would call into the JVM for each of a thousand shares.
     levels = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
-    return F.percentile_approx(value, levels, QUANTILE_ACCURACY)
+    return F.percentile_approx(value, levels, _QUANTILE_ACCURACY)
 
 
 def bin_cuts(value: Column | str, n_bins: int) -> Column:

@@ -20,7 +20,14 @@ _STUDENT_SECTIONS = {
     "month_of_year": "student_month",
     "day_of_week": "student_weekday",
 }
-WIDE_SECTIONS = ("rating_by_make", *_STUDENT_SECTIONS.values())
+
+# The sections that are also published in wide form: the name and type of their rows, and the type of their columns.
+WIDE_SECTIONS = {
+    "rating_by_make": ("star_rating", "int", "string"),
+    "student_day_part": ("sex", "string", "string"),
+    "student_month": ("sex", "string", "int"),
+    "student_weekday": ("sex", "string", "int"),
+}
 
 
 def _section(name: str, cells: DataFrame, count: str, row: str | None = None, column: str | None = None) -> DataFrame:
@@ -44,12 +51,10 @@ def report_cells(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> Dat
 
 
 def _publish_wide(results: Results, report: DataFrame, section: str) -> None:
-    row = "star_rating" if section == "rating_by_make" else "sex"
-    cells = report.where(F.col("section") == section).withColumnRenamed("row_value", row)
-    if section == "rating_by_make":
-        cells = cells.withColumn(row, F.col(row).cast("int"))
-    elif section != "student_day_part":
-        cells = cells.withColumn("column_value", F.col("column_value").cast("int"))
+    row, row_type, column_type = WIDE_SECTIONS[section]
+    cells = report.where(F.col("section") == section).select(
+        F.col("row_value").cast(row_type).alias(row), F.col("column_value").cast(column_type), "n"
+    )
     results.write(section, wide_table(cells, row, "column_value", "n"))
 
 

@@ -1,7 +1,7 @@
 """Parquet tables that are kept up to date in small steps, each of which is safe to repeat after a stop."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +12,7 @@ from ridelens.operators.joins import join_null_safe, narrowed_to
 from ridelens.operators.ranking import top_per_group
 from ridelens.operators.small_tables import local_table
 from ridelens.sources import files
-from ridelens.sources.results import finished_results, latest_results, publishing
+from ridelens.sources.results import Results, finished_results, latest_results, publishing
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,7 +50,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        *changes, snapshot = self._layers() or [local_table(self.spark, [], self.schema)]
+        *changes, snapshot = self._layers()
         if not changes:
             return snapshot
         changed = self._newest(_stacked(changes))
@@ -58,8 +58,7 @@ class KeyedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``. Only their versions are compared."""
-        layers = self._layers() or [local_table(self.spark, [], self.schema)]
-        return self._newest(join_null_safe(_stacked(layers), wanted, self.key, "left_semi"))
+        return self._newest(join_null_safe(_stacked(self._layers()), wanted, self.key, "left_semi"))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -67,7 +66,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        n_layers = len(self._layers())
+        n_layers = len(list(self._live_versions()))
         stored = self._write(rows, batch_id, snapshot=n_layers == 0)
         if n_layers + 1 >= self.max_layers:
             self.replace(self.read(), batch_id)
@@ -80,14 +79,17 @@ class KeyedTable:
     def _newest(self, stacked: DataFrame) -> DataFrame:
         return top_per_group(stacked, self.key, ["_age"], 1, "_place").drop("_age", "_place")
 
-    def _layers(self) -> list[DataFrame]:
+    def _live_versions(self) -> Iterator[Results]:
         """The versions that make up the table, from the newest back to the last snapshot."""
-        layers = []
         for version in finished_results(self.spark, self.path):
-            layers.append(self.spark.read.schema(self.schema).parquet(version.path("rows")))
+            yield version
             if version.notes()["snapshot"]:
-                break
-        return layers
+                return
+
+    def _layers(self) -> list[DataFrame]:
+        reader = self.spark.read.schema(self.schema)
+        layers = [reader.parquet(version.path("rows")) for version in self._live_versions()]
+        return layers or [local_table(self.spark, [], self.schema)]
 
 
 @dataclass(frozen=True)
