@@ -15,15 +15,18 @@ _REGISTER_BITS = 15
 
 _QUANTILES_PER_CLASS = 1000
 
+# So many sketches are no burden, even on a cluster that has not yet been given its executors.
+_EASILY_MERGED = 4096
+
 
 def for_sketching(table: DataFrame) -> DataFrame:
-    """The table in a few partitions per core, without a shuffle.
+    """The table in a limited number of partitions, without a shuffle.
 
     Every task makes its own sketches and one task merges them, so their number should follow the size of the
     cluster and not that of the data.
     """
     spark = table.sparkSession
-    return table.coalesce(2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return table.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark), _EASILY_MERGED))
 
 
 def distinct_sketch(column: str) -> Column:
