@@ -1,28 +1,37 @@
 """Every job that SQL can state must agree with that statement, on realistic, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ridelens.catalog import JOBS, plain_sql
-from tests.support import assert_matches_sql, plan_of
+from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, settings
 
-stated_jobs = pytest.mark.parametrize("job", [job for job in JOBS.values() if plain_sql(job)])
+# The odd tables are planned as if they were huge.
+SETTINGS_FOR = {"sample_dir": {}, "odd_dir": NO_BROADCASTS, "empty_dir": {}}
 
 
-@stated_jobs
-def test_on_realistic_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), job, sample_dir)
+def compare(spark, job, data_dir):
+    result = job(spark, data_dir)
+    assert_matches_sql(result, job, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
-@stated_jobs
-def test_on_odd_tables_planned_as_if_huge(spark, odd_dir, no_broadcasts, job):
-    result = job(spark, odd_dir)
-    assert_matches_sql(result, job, odd_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+@pytest.fixture(scope="module", params=SETTINGS_FOR)
+def comparisons(request, spark):
+    """The outcome for each selected job. Small queries mostly wait, so a few are run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.function is test_job_agrees_with_its_sql]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with settings(spark, SETTINGS_FOR[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, spark, job, data_dir) for job in jobs}
 
 
-@stated_jobs
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if plain_sql(job)])
+def test_job_agrees_with_its_sql(comparisons, job):
+    comparisons[job].result()
+
+
+def test_no_job_leaves_a_table_cached(spark, comparisons):
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
