@@ -5,15 +5,20 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.sources.files import locate
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 5
 
+# Nothing reads a query's shuffle files once its result is written. Without this they stay until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -50,6 +55,43 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return write_and_read(table, fresh_folder(table.sparkSession, label))
 
 
+class Scratch:
+    """Intermediate tables in the shared folder that last no longer than a ``with`` block.
+
+    Only folders that this object has named and written are ever removed. A table that has to outlive the block,
+    because a returned DataFrame reads it, is made with ``materialize`` or handed over with ``retain``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, table: DataFrame) -> DataFrame:
+        """Compute a table once and return the written copy."""
+        folder = fresh_folder(self._spark, "scratch")
+        with default_settings(self._spark, _DROP_SHUFFLE_FILES):
+            written = write_and_read(table, folder)
+        self._folders[written] = folder
+        return written
+
+    def retain(self, written: DataFrame) -> DataFrame:
+        """Let a written table outlive the block."""
+        del self._folders[written]
+        return written
+
+    def release(self, *written: DataFrame) -> None:
+        """Remove written tables that nothing will read again."""
+        for table in written:
+            file_system, location = locate(self._spark, self._folders.pop(table))
+            file_system.delete(location, True)
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """Like ``materialize``, for a table whose partitions and row order have to stay exactly as they are."""
     spark = table.sparkSession
