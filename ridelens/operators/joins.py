@@ -59,6 +59,21 @@ class HotKeys:
         few = dimension.where(self.matches() & F.col(self.column).isNotNull())
         return joined.unionByName(hot.join(F.broadcast(few), self.column, how))
 
+    def salted_join(self, facts: DataFrame, dimension: DataFrame, how: JoinType) -> DataFrame:
+        """Join in one pass over each side. Every input partition sends its hot rows to a task of its own choice.
+
+        Only the dimension rows of hot keys are replicated. The salt does not depend on the order of the rows,
+        so a task that is run again deals them out as before.
+        """
+        if not self.values:
+            return facts.join(dimension, self.column, how)
+        n_salts = shuffle_partitions(facts.sparkSession)
+        salt = F.when(self.matches(), F.spark_partition_id() % n_salts).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(self.matches(), n_salts - 1).otherwise(0)))
+        # Salted keys are still heavy, so they get room enough that few of them meet in one task.
+        spread = facts.withColumn("_salt", salt).repartition(2 * n_salts, self.column, "_salt")
+        return spread.join(dimension.withColumn("_salt", every_salt), [self.column, "_salt"], how).drop("_salt")
+
 
 def lookup(
     facts: DataFrame,
@@ -69,13 +84,12 @@ def lookup(
 ) -> DataFrame:
     """Give each fact the columns of the one dimension row that has its key.
 
-    Spark broadcasts a small dimension by itself. Otherwise the rows of hot keys bypass the shuffle. If
-    ``facts`` is costly to compute, ``skewed_like`` names a cheaper table in which to look for those keys.
+    Spark broadcasts a small dimension by itself. Otherwise the hot keys are salted. If ``facts`` is costly to
+    compute, ``skewed_like`` names a cheaper table in which to look for those keys.
     """
     if is_broadcastable(dimension):
         return facts.join(dimension, key, how)
-    hot = HotKeys.of(facts if skewed_like is None else skewed_like, key)
-    return hot.join(facts.where(hot.matches()), facts.where(~hot.matches()), dimension, how)
+    return HotKeys.of(facts if skewed_like is None else skewed_like, key).salted_join(facts, dimension, how)
 
 
 def narrowed_to(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
