@@ -6,13 +6,18 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.expressions import text_or_empty, word_count
+from ridelens.llm.language import learn_languages
 from ridelens.llm.mixing import MAX_SOURCES, Source, mix_sources
+from ridelens.llm.near_duplicates import near_duplicate_groups
+from ridelens.llm.packing import pack_documents
+from ridelens.llm.passages import remove_repeated_passages
 from ridelens.llm.quality import COUNTS, check_quality
 from ridelens.llm.sharding import shard_documents
+from ridelens.llm.toxicity import TOXIC_FROM, learn_toxicity
 from ridelens.llm.urls import UrlRule, filter_urls
 from ridelens.operators.small_tables import collect_at_most
 from ridelens.runtime import materialize
@@ -46,6 +51,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models learned from all but a held-out fifth."""
+    docs = read_corpus(spark, data_dir).select("doc_id", (_fold(5) == 0).alias("held_out"), "text", "lang")
+    identifier = learn_languages(docs.where(~F.col("held_out")))
+    return identifier.identify(docs.drop("lang")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a grammar learned from all labels but a held-out quarter."""
+    held_out = _fold(4) == 2
+    docs = read_corpus(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    scored = learn_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out)).score(docs)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or too repetitive for any use, and the rules' verdict."""
     checked = check_quality(read_corpus(spark, data_dir).select("doc_id", "text"))
@@ -54,6 +74,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_id", *COUNTS, base_failed.alias("base_failed"), kept.alias("kept"), "failed_rules")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    return pack_documents(read_corpus(spark, data_dir), prepare=with_id_checksums)
+
+
+def with_id_checksums(pieces: DataFrame) -> DataFrame:
+    """Replace the ``ids`` of each piece by their CRC-32."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates to which each document belongs, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that an earlier document holds, and their spans."""
+    return remove_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document in shards of nearly equal bytes, with a checksum of the text placed there."""
     sharded = shard_documents(read_corpus(spark, data_dir).select("doc_id", "text"), N_SHARDS)
@@ -72,3 +112,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by ``URL_RULES``, or else by the path templates learned from the rules' verdicts."""
     judged = filter_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.drop("url")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
