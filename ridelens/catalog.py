@@ -173,5 +173,5 @@ JOBS: dict[str, Job] = {
 
 def plain_sql(job: Job) -> str | None:
     """The job's default result as one DuckDB query over the input tables, if SQL can state it."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -55,10 +56,8 @@ def write_tables(data_dir: Path, tables: Tables, n_files: int = 1) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "**" / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -120,3 +119,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, before[key])
             else:
                 spark.conf.unset(key)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, times: int = 8, seconds_apart: float = 0.7) -> Iterator[None]:
+    """Drop all cached blocks and shuffle outputs again and again, as the loss of every executor would."""
+    services, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if finished.wait(seconds_apart):
+                return
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                services.blockManager().master().removeRdd(rdd_id, False)
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -1,34 +1,9 @@
 """Jobs must give the same result when everything that executors hold keeps disappearing."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from ridelens.catalog import JOBS
-from tests.support import assert_rows, rows_of
-
-
-@contextmanager
-def losing_executors(spark, times=8, seconds_apart=0.7):
-    """Drop all cached blocks and shuffle outputs again and again, as the loss of every executor would."""
-    services, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose():
-        for _ in range(times):
-            if finished.wait(seconds_apart):
-                return
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                services.blockManager().master().removeRdd(rdd_id, False)
-            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
+from tests.support import assert_rows, losing_executors, rows_of
 
 
 @pytest.mark.parametrize(
