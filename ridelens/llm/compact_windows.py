@@ -64,22 +64,34 @@ def matching_ranges(own: np.ndarray, other: np.ndarray, width: int, min_shared:
     Each range, ends included, runs from a shared shingle to a shared shingle. Equal stretches are always found.
     Otherwise a shingle is matched with its first place in ``other`` and counts once, so that no match is overstated.
     """
+    if min(len(own), len(other)) < width:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     by_hash = np.argsort(other, kind="stable")
-    places = by_hash.take(np.searchsorted(other[by_hash], own), mode="clip") if len(other) else by_hash
-    shared = np.flatnonzero(other[places] == own[: len(places)])
-    if len(shared) < min_shared or min(len(own), len(other)) < width:
-        return shared[:0], shared[:0]
+    places = by_hash.take(np.searchsorted(other[by_hash], own), mode="clip")
+    places[other[places] != own] = -1
+    n_before = np.concatenate([[0], np.cumsum(places >= 0)])
+    starts = np.flatnonzero(n_before[width:] - n_before[:-width] >= min_shared)
+    if not len(starts):
+        return starts, starts
+
+    is_equal = np.isin(window_hashes(own, width)[starts], window_hashes(other, width))
+    ranges = [np.stack([starts[is_equal], starts[is_equal] + width - 1])]
+    doubtful = starts[~is_equal]
+    for some in np.split(doubtful, range(_STRETCHES_AT_ONCE, len(doubtful), _STRETCHES_AT_ONCE)):
+        is_shared = _shared_with_one_stretch(sliding_window_view(places, width)[some], min_shared)
+        ends = some + np.stack([is_shared.argmax(axis=1), width - 1 - is_shared[:, ::-1].argmax(axis=1)])
+        ranges.append(ends[:, is_shared.any(axis=1)])
+    return overlaps(*np.concatenate(ranges, axis=1))
 
-    is_match = np.isin(window_hashes(own, width), window_hashes(other, width))
-    starts = np.arange(len(is_match))
-    first_shared, end_shared = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width)
-    doubtful = np.flatnonzero(~is_match & (end_shared - first_shared >= min_shared))
 
+def _shared_with_one_stretch(places: np.ndarray, min_shared: int) -> np.ndarray:
+    """Which places of each row are among at least ``min_shared`` different ones that one stretch can hold."""
+    width = places.shape[1]
+    ordered = np.sort(places)
     # Shingles without a match, and second uses of one match, get places far from all others.
-    far = len(other) + width * (1 + np.arange(width))
-    stretches = sliding_window_view(np.where(other[places] == own, places, -1), width)
-    for some in np.split(doubtful, range(_STRETCHES_AT_ONCE, len(doubtful), _STRETCHES_AT_ONCE)):
-        matched = np.sort(stretches[some])
-        matched = np.sort(np.where(np.diff(matched, prepend=-1) == 0, far, matched))
-        is_match[some] = (matched[:, min_shared - 1 :] - matched[:, : width - min_shared + 1] < width).any(axis=1)
-    return overlaps(shared[first_shared[is_match]], shared[end_shared[is_match] - 1])
+    far = places.max(initial=0) + width * (1 + np.arange(width))
+    ordered = np.sort(np.where(np.diff(ordered, prepend=-1) == 0, far, ordered))
+    lows, highs = ordered[:, : width - min_shared + 1], ordered[:, min_shared - 1 :]
+    fits = highs - lows < width
+    lowest = lows.min(axis=1, where=fits, initial=far[0], keepdims=True)
+    return (lowest <= places) & (places <= highs.max(axis=1, where=fits, initial=-1, keepdims=True))

@@ -137,7 +137,8 @@ def _borrowed(colliding: DataFrame) -> DataFrame:
     """For each document, its borrowed ``windows``: at most about 2 * n_hashes for every stretch that it is long."""
     own = F.struct("id", "place")
     matched = lookup(colliding, colliding.groupBy("minhash").agg(F.min(own).alias("first")), "minhash")
-    window = F.struct("place", F.col("first.id").alias("source"), F.col("first.place").alias("source_place"))
+    # The MinHash tells equal windows of different hash functions from those of repeated rows, which count once.
+    window = F.struct("place", F.col("first.id").alias("source"), F.col("first.place").alias("source_place"), "minhash")
     return matched.where(own != F.col("first")).groupBy("id").agg(F.collect_set(window).alias("windows"))
 
 
@@ -152,7 +153,7 @@ def _candidates(borrowed: DataFrame, search: PassageSearch) -> DataFrame:
 
     def join(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows = batch["windows"].value_parent_indices().to_numpy().astype(np.int64)
-        place, source, source_place = (field.to_numpy() for field in batch["windows"].flatten().flatten())
+        place, source, source_place, _ = (field.to_numpy() for field in batch["windows"].flatten().flatten())
         ids, centre = batch["id"].to_numpy(), place >> 2 * _REACH_BITS
         first, last = centre - (place >> _REACH_BITS & reach), centre - (place & reach)
         shift = (source_place >> 2 * _REACH_BITS) - centre
