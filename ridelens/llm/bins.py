@@ -47,8 +47,9 @@ def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np
         offers = np.concatenate([items, np.full(len(underfull), _NONE)])
         offered = np.concatenate([lengths[items], np.zeros(len(underfull), np.int64)])
         holders = np.concatenate([bins[items], underfull])
+        stuck: set[bytes] = set()
         for giver in underfull[np.argsort(fills[underfull], kind="stable")]:
-            while n_spare and (exchange := _best_exchange(giver, offered, holders, fills, capacity)):
+            while n_spare and (exchange := _best_exchange(giver, offered, holders, fills, capacity, stuck)):
                 given, taken = exchange
                 taker, moved = holders[taken], offered[given].sum() - offered[taken]
                 holders[given] = taker
@@ -76,13 +77,17 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _best_exchange(
-    giver: int, offered: np.ndarray, holders: np.ndarray, fills: np.ndarray, capacity: int
+    giver: int, offered: np.ndarray, holders: np.ndarray, fills: np.ndarray, capacity: int, stuck: set[bytes]
 ) -> tuple[list[int], int] | None:
-    """The giver's one or two items, and the offer to take for them, that raise the squared fill most."""
-    fill = fills[giver]
-    if fill in (0, capacity):
+    """The giver's one or two items, and the offer to take for them, that raise the squared fill most.
+
+    ``stuck`` gathers the contents of bins that found none, so that equal bins are not searched in the same sweep.
+    """
+    fill, own = fills[giver], np.flatnonzero((holders == giver) & (offered > 0))
+    contents = np.sort(offered[own]).tobytes()
+    if fill in (0, capacity) or contents in stuck:
         return None
-    bundles = _bundles(np.flatnonzero((holders == giver) & (offered > 0)), offered)
+    bundles = _bundles(own, offered)
     sums = np.array(sorted(bundles))
     other_fills = fills[holders]
     is_open = (holders != giver) & (other_fills > 0) & (other_fills < capacity)
@@ -96,7 +101,10 @@ def _best_exchange(
     moved = given - offered
     gains = moved * (other_fills - fill + moved) * (is_open & (least <= given) & (given <= most))
     side, taken = np.unravel_index(gains.argmax(), gains.shape)
-    return (bundles[given[side, taken]], taken) if gains[side, taken] > 0 else None
+    if gains[side, taken] <= 0:
+        stuck.add(contents)
+        return None
+    return bundles[given[side, taken]], taken
 
 
 def _bundles(items: np.ndarray, lengths: np.ndarray) -> dict[int, list[int]]:
