@@ -70,8 +70,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or too repetitive for any use, and the rules' verdict."""
     checked = check_quality(read_corpus(spark, data_dir).select("doc_id", "text"))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    kept = ~base_failed & F.col("kept")
-    return checked.select("doc_id", *COUNTS, base_failed.alias("base_failed"), kept.alias("kept"), "failed_rules")
+    return checked.select(
+        "doc_id",
+        *COUNTS,
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("kept")).alias("kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
