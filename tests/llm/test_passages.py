@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
@@ -75,9 +76,9 @@ def test_overlaps_equal_counting_place_by_place(intervals, depth):
 @given(*[st.lists(st.integers(0, 15), unique=True, max_size=16)] * 2)
 def test_matching_equals_comparing_all_stretches(own, other):
     wanted = set()
-    for i in range(len(own) - 4):
-        if any(len(set(own[i : i + 5]) & set(other[j : j + 5])) >= 3 for j in range(len(other) - 4)):
-            shared = [place for place in range(i, i + 5) if own[place] in other]
+    for i, j in product(range(len(own) - 4), range(len(other) - 4)):
+        shared = [place for place in range(i, i + 5) if own[place] in other[j : j + 5]]
+        if len(shared) >= 3:
             wanted.update(range(shared[0], shared[-1] + 1))
     assert places(*matching_ranges(np.array(own, np.uint32), np.array(other, np.uint32), 5, 3)) == wanted
 
