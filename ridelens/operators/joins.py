@@ -115,8 +115,17 @@ def split_counts(table: DataFrame, count: str, size: int, number: str = "chunk")
     return chunks.withColumn(count, F.least(F.col(count) - F.col(number) * size, F.lit(size)))
 
 
-def repeat_rows(table: DataFrame, count: str) -> DataFrame:
-    """Repeat each row as often as its ``count`` column says, sharing a huge count among many tasks."""
-    chunks = split_counts(table, count, _COPIES_PER_CHUNK, "_chunk").drop("_chunk")
-    spread = chunks.repartition(shuffle_partitions(table.sparkSession))
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop(count, "_copy")
+def repeat_rows(table: DataFrame, count: str, number: str | None = None, may_be_huge: bool = True) -> DataFrame:
+    """Repeat each row as often as its ``count`` column says. The column ``number``, if named, counts the copies.
+
+    Rows are repeated where they lie. Only those with a huge count are shuffled, to share it among many tasks. Finding
+    them reads the table a second time, which a caller who knows that there are none can spare.
+    """
+    is_huge = F.col(count) > _COPIES_PER_CHUNK
+    chunks = split_counts(table.where(~is_huge) if may_be_huge else table, count, _COPIES_PER_CHUNK, "_chunk")
+    if may_be_huge:
+        huge = split_counts(table.where(is_huge), count, _COPIES_PER_CHUNK, "_chunk")
+        chunks = chunks.union(huge.repartition(shuffle_partitions(table.sparkSession)))
+    first = F.col("_chunk") * _COPIES_PER_CHUNK
+    copies = chunks.withColumn(number or "_copy", F.explode(F.sequence(first, first + F.col(count) - 1)))
+    return copies.drop(count, "_chunk", "_copy")

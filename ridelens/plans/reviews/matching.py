@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.rides import is_reviewed
-from ridelens.operators.joins import lookup, repeat_rows
+from ridelens.operators.joins import HotKeys, lookup, repeat_rows
 from ridelens.sources.tables import read_tables
 
 
@@ -39,5 +39,6 @@ def reviews_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     As in a plain left join, a review comes once for each copy of its ride.
     """
-    pairs = review_pairs(*read_tables(spark, data_dir, "ride_reviews", "rides"))
-    return repeat_rows(pairs.select("ride_id", "review", "star_rating", "n_pairs"), "n_pairs")
+    reviews, rides = read_tables(spark, data_dir, "ride_reviews", "rides")
+    pairs = review_pairs(reviews, rides).select("ride_id", "review", "star_rating", "n_pairs")
+    return repeat_rows(pairs, "n_pairs", may_be_huge=bool(HotKeys.of(rides, "id").values))
