@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import HotKeys
-from ridelens.runtime import cached, materialize, shuffle_partitions
+from ridelens.runtime import Scratch, cached, shuffle_partitions
 
 # Joins a table with one row per subject, or per rater, to the pairs.
 _JoinToPairs = Callable[[DataFrame], DataFrame]
@@ -41,16 +41,19 @@ def adjusted_means(
         raise ValueError("The effects are unique only with a positive penalty.")
     named = observations.select(subject, rater, value).toDF("subject", "rater", "value").dropna()
     grouped = named.groupBy("subject", "rater").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
-    pairs = materialize(grouped, "pairs")
-    (overall_mean,) = pairs.agg(F.coalesce(F.sum("total") / F.sum("n"), F.lit(0.0))).first()
-
-    with _arranged_by(pairs, "subject") as by_subject, _arranged_by(pairs, "rater") as by_rater:
-        state = materialize(_first_state(pairs, by_rater, overall_mean, penalty), "effects")
-        for _ in range(max_steps):
-            state, error_bound = _advance(_with_image(state, by_subject, by_rater, penalty))
-            if error_bound <= tolerance:
-                adjusted = (overall_mean + F.col("effect")).alias("adjusted_mean")
-                return state.select(F.col("subject").alias(subject), "n", "mean", adjusted)
+    with Scratch(observations.sparkSession) as scratch:
+        pairs = scratch.write(grouped)
+        (overall_mean,) = pairs.agg(F.coalesce(F.sum("total") / F.sum("n"), F.lit(0.0))).first()
+        with _arranged_by(pairs, "subject") as by_subject, _arranged_by(pairs, "rater") as by_rater:
+            state = stored = scratch.write(_first_state(pairs, by_rater, overall_mean, penalty))
+            for _ in range(max_steps):
+                previous, stored = stored, scratch.write(_with_image(state, by_subject, by_rater, penalty))
+                scratch.release(previous)
+                state, error_bound = _advance(stored)
+                if error_bound <= tolerance:
+                    scratch.retain(stored)
+                    adjusted = (overall_mean + F.col("effect")).alias("adjusted_mean")
+                    return state.select(F.col("subject").alias(subject), "n", "mean", adjusted)
     raise ConvergenceError(f"The effects have not settled after {max_steps} steps.")
 
 
@@ -95,13 +98,12 @@ def _with_image(state: DataFrame, by_subject: _JoinToPairs, by_rater: _JoinToPai
     return state.join(returned, "subject").withColumn("image", image).drop("returned")
 
 
-def _advance(state: DataFrame) -> tuple[DataFrame, float]:
+def _advance(stored: DataFrame) -> tuple[DataFrame, float]:
     """Take one step. Also return a bound on the error that any effect had before it.
 
     The bound holds because the matrix has positive row sums and no positive entry off its diagonal.
     """
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    stored = materialize(state, "effects")
     sums = stored.agg(
         F.max(F.abs(residual) / F.col("row_sum")).alias("error_bound"),
         F.sum(direction * image).alias("curvature"),

@@ -1,6 +1,7 @@
 """Keeping intermediate data and running several Spark actions side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -75,7 +76,9 @@ class Scratch:
     def write(self, table: DataFrame) -> DataFrame:
         """Compute a table once and return the written copy."""
         folder = fresh_folder(self._spark, "scratch")
-        with default_settings(self._spark, _DROP_SHUFFLE_FILES):
+        # The setting holds for the whole session, so a job that runs beside others leaves it alone.
+        is_alone = threading.current_thread() is threading.main_thread()
+        with default_settings(self._spark, _DROP_SHUFFLE_FILES if is_alone else {}):
             written = write_and_read(table, folder)
         self._folders[written] = folder
         return written

@@ -6,6 +6,8 @@ import pytest
 from ridelens.operators.effects import ConvergenceError, adjusted_means
 from ridelens.operators.small_tables import local_table
 from ridelens.plans.drivers.ratings import adjusted_driver_ratings
+from ridelens.runtime import shared_folder
+from ridelens.sources.files import list_names
 from tests.support import assert_rows, connect
 
 SCHEMA = "driver bigint, rider bigint, stars int"
@@ -59,3 +61,11 @@ def test_an_unsettled_result_is_an_error(spark):
 
 def test_no_rides(spark, empty_dir):
     assert adjusted_driver_ratings(spark, empty_dir).count() == 0
+
+
+def test_only_the_last_state_is_left_behind(spark, odd_dir):
+    folder = f"{shared_folder(spark)}/ridelens"
+    before = set(list_names(spark, folder))
+    ratings = adjusted_driver_ratings(spark, odd_dir)
+    (left,) = set(list_names(spark, folder)) - before
+    assert all(left in path for path in ratings.inputFiles()) and ratings.count()
