@@ -1,11 +1,13 @@
 """The input tables: their schemas, and checked batch and streaming readers.
 
-A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, which may be one file or a folder, partitioned or not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.sources import files
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "rides": {
         "id": "bigint",
@@ -98,10 +100,27 @@ def schema_of(name: str) -> str:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read an input table as a stream of arriving files, at most ``max_files`` to a batch."""
+    """Read an input table as a stream of arriving files, at most ``max_files`` to a batch, in its declared schema.
+
+    The files that are there, the newest in particular, are checked as ``read_table`` would before anything starts.
+    """
+    path = f"{data_dir}/{name}.parquet"
     # By default Spark would ignore a file that was written more than a week before the newest one.
-    reader = spark.readStream.schema(schema_of(name)).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # The file source takes a single file only through a pattern; the braces match a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+    if not files.is_folder(spark, path):
+        # The file source takes a single file only through a pattern.
+        stream = reader.schema(spark.read.parquet(path).schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    elif newest := _newest_file(spark, path):
+        conform(spark.read.option("basePath", path).parquet(newest), name)
+        stream = reader.schema(spark.read.parquet(path).schema).parquet(path)
+    else:
+        stream = reader.schema(schema_of(name)).option("recursiveFileLookup", True).parquet(path)
+    return conform(stream, name).select(*SCHEMAS[name])
+
+
+def _newest_file(spark: SparkSession, folder: str) -> str | None:
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.agg(F.max_by("path", F.struct("modificationTime", "path"))).first()[0]
