@@ -1,43 +1,49 @@
 """Parquet tables that are kept up to date in small steps, each of which is safe to repeat after a stop."""
 
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_null_safe, narrowed_to
 from ridelens.operators.ranking import top_per_group
 from ridelens.operators.small_tables import local_table
 from ridelens.sources import files
-from ridelens.sources.results import Results, finished_results, latest_results, publishing
+from ridelens.sources.results import latest_results, publishing
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all layers, each with its layer's ``_age``: 0 for the newest."""
-    return reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers)])
+class Layer(NamedTuple):
+    """The rows that one write added to one part of a table."""
+
+    folder: str
+    n_rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key that takes upserts.
+    """A table with one row per key that takes upserts, at a cost that follows the rows given and not those stored.
+
+    Each write is a published version that holds only its own rows, and whose notes list the layers in force.
+    ``part`` is a SQL expression, the same for all rows of a key, that divides the table, for instance by day. Looking
+    for keys reads only their parts, and within those only the range that they span in the integer key ``id_column``.
 
-    It is stored as published versions: a snapshot, then the changed rows of each upsert. An upsert thus
-    writes only what changed. Once ``max_layers`` versions have piled up, they become a new snapshot.
-    Files are sorted by ``cluster_by``, so that a filter on those columns can skip most of them.
+    Once a part has ``max_layers`` layers, its newest are merged. An older layer joins in only if it is not much larger
+    than they are, so that a few late rows never cause a long-closed part to be written again.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    cluster_by: Sequence[str] = ()
-    max_layers: int = 16
+    part: str | None = None
+    id_column: str | None = None
+    max_layers: int = 8
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -50,51 +56,99 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        *changes, snapshot = self._layers()
-        if not changes:
-            return snapshot
-        changed = self._newest(_stacked(changes))
-        return join_null_safe(snapshot, changed, self.key, "left_anti").unionByName(changed)
+        parts = self._parts().values()
+        oldest = self._scan(layers[0] for layers in parts).drop("_file")
+        if all(len(layers) == 1 for layers in parts):
+            return oldest
+        changed = self._newest(self._scan(layer for layers in parts for layer in layers[1:]))
+        return join_null_safe(oldest, changed, self.key, "left_anti").unionByName(changed)
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows, replaced ones among them, from just those places where the keys of ``wanted`` could lie."""
+        return self._scan_near(wanted).drop("_file")
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``. Only their versions are compared."""
-        return self._newest(join_null_safe(_stacked(self._layers()), wanted, self.key, "left_semi"))
+        return self._newest(join_null_safe(self._scan_near(wanted), wanted, self.key, "left_semi"))
+
+    def unseen(self, rows: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+        """One copy of each of ``rows`` whose key, which holds no null, is not stored yet.
+
+        If ``rows`` is costly to compute, ``drawn_from`` names a cheaper table that has all its keys.
+        """
+        if not self.exists():
+            return rows.distinct()
+        return _without_keys(rows, self.read_near(rows if drawn_from is None else drawn_from), self.key)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, batch_id, snapshot=True)
+        return self._write(rows, {}, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        n_layers = len(list(self._live_versions()))
-        stored = self._write(rows, batch_id, snapshot=n_layers == 0)
-        if n_layers + 1 >= self.max_layers:
-            self.replace(self.read(), batch_id)
+        stored = self._write(rows, self._parts(), batch_id)
+        parts = self._parts()
+        kept = {part: layers[: self._n_to_keep(layers)] for part, layers in parts.items()}
+        if merged := [layer for part, layers in parts.items() for layer in layers[len(kept[part]) :]]:
+            self._write(self._newest(self._scan(merged)), kept, batch_id)
         return stored
 
-    def _write(self, rows: DataFrame, batch_id: int | None, snapshot: bool) -> DataFrame:
-        with publishing(self.spark, self.path, snapshot=snapshot, batch_id=batch_id) as version:
-            return version.write("rows", rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows)
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        return top_per_group(stacked, self.key, ["_age"], 1, "_place").drop("_age", "_place")
-
-    def _live_versions(self) -> Iterator[Results]:
-        """The versions that make up the table, from the newest back to the last snapshot."""
-        for version in finished_results(self.spark, self.path):
-            yield version
-            if version.notes()["snapshot"]:
-                return
-
-    def _layers(self) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        layers = [reader.parquet(version.path("rows")) for version in self._live_versions()]
-        return layers or [local_table(self.spark, [], self.schema)]
+    def _n_to_keep(self, layers: Sequence[Layer]) -> int:
+        if len(layers) < self.max_layers:
+            return len(layers)
+        n_kept = len(layers) - 2
+        while n_kept and layers[n_kept - 1].n_rows <= 2 * sum(layer.n_rows for layer in layers[n_kept:]):
+            n_kept -= 1
+        return n_kept
+
+    def _write(self, rows: DataFrame, parts: dict[str, list[Layer]], batch_id: int | None) -> DataFrame:
+        """Publish the rows as new layers on top of ``parts``."""
+        parted = rows.withColumn("part_name", self._part_name())
+        if self.part:
+            # Ranges give each part few files with narrow id ranges, and still share a busy part among many tasks.
+            order = ["part_name", *sorted(self.key, key=lambda column: column != self.id_column)]
+            parted = parted.repartitionByRange(*order).sortWithinPartitions(*order)
+        with publishing(self.spark, self.path, snapshot=not parts, batch_id=batch_id, parts=parts) as version:
+            parted.write.partitionBy("part_name").parquet(version.path("rows"))
+            stored = self.spark.read.schema(parted.schema).parquet(version.path("rows"))
+            for part, n_rows in stored.groupBy("part_name").count().collect():
+                folder = version.path(f"rows/part_name={part}").removeprefix(f"{self.path}/")
+                parts.setdefault(part, []).append(Layer(folder, n_rows))
+        return stored.drop("part_name")
+
+    def _part_name(self) -> Column:
+        return F.coalesce(F.expr(self.part or "NULL").cast("string"), F.lit("none"))
+
+    def _parts(self) -> dict[str, list[Layer]]:
+        """The layers in force, oldest first."""
+        latest = latest_results(self.spark, self.path)
+        listed = latest.notes()["parts"] if latest else {}
+        return {part: [Layer(*layer) for layer in layers] for part, layers in listed.items()}
+
+    def _scan(self, layers: Iterable[Layer]) -> DataFrame:
+        """The rows of the layers, each with its ``_file``. Files of later versions sort later."""
+        if not (folders := [f"{self.path}/{layer.folder}" for layer in layers]):
+            return local_table(self.spark, [], f"{self.schema}, _file string")
+        return self.spark.read.schema(self.schema).parquet(*folders).withColumn("_file", F.col("_metadata.file_path"))
+
+    def _scan_near(self, wanted: DataFrame) -> DataFrame:
+        parts = self._parts()
+        if not (parts and self.part):
+            return self._scan(layer for layers in parts.values() for layer in layers)
+        ids = F.col(self.id_column) if self.id_column else F.lit(0)
+        spans = wanted.groupBy(self._part_name()).agg(F.min(ids), F.max(ids)).collect()
+        touched = [span for span in spans if span[0] in parts]
+        rows = self._scan(layer for part, _, _ in touched for layer in parts[part])
+        ranges = " OR ".join(f"`{self.id_column}` BETWEEN {lowest} AND {highest}" for _, lowest, highest in touched)
+        return rows.where(ranges) if ranges and self.id_column else rows
+
+    def _newest(self, scanned: DataFrame) -> DataFrame:
+        return top_per_group(scanned, self.key, [F.desc("_file")], 1, "_place").drop("_file", "_place")
 
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
-    """A plain Parquet table that only grows, optionally with a folder per value of the date column ``period``.
+    """A plain Parquet table for any reader, which only grows and has a folder per value of the date column ``period``.
 
     Rows with the same key must have the same period. Looking for stored keys then reads only the periods
     that the new rows touch, however long the table's history is.
@@ -104,7 +158,7 @@ class InsertOnlyTable:
     path: str
     schema: str
     key: Sequence[str]
-    period: str | None = None
+    period: str
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -112,22 +166,15 @@ class InsertOnlyTable:
             return local_table(self.spark, [], self.schema)
         return self._scan([self.path])
 
-    def unseen(self, rows: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
-        """One copy of each of ``rows`` whose key is not stored yet.
-
-        If ``rows`` is costly to compute, ``drawn_from`` names a cheaper table that has all its periods.
-        """
-        folders = self._folders_for(rows if drawn_from is None else drawn_from)
-        if not folders:
-            return rows.distinct()
-        return rows.distinct().join(narrowed_to(self._scan(folders), rows, self.key), list(self.key), "left_anti")
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One copy of each of ``rows`` whose key is not stored yet."""
+        folders = self._folders_for(rows)
+        return _without_keys(rows, self._scan(folders), self.key) if folders else rows.distinct()
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        writer = rows.write
-        if self.period:
-            # Ranges give each period few files, and still share a busy period among many tasks.
-            writer = rows.repartitionByRange(self.period, *self.key).write.partitionBy(self.period)
+        # Ranges give each period few files, and still share a busy period among many tasks.
+        writer = rows.repartitionByRange(self.period, *self.key).write.partitionBy(self.period)
         # A staging folder of its own keeps this write from committing files that a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
         writer.mode("append").parquet(self.path)
@@ -144,8 +191,10 @@ class InsertOnlyTable:
         stored = set(files.list_names(self.spark, self.path))
         if not stored:
             return []
-        if self.period is None:
-            return [self.path]
         periods = rows.select(F.col(self.period).cast("string")).distinct().collect()
         touched = {f"{self.period}={period or _NULL_PARTITION}" for (period,) in periods}
         return [f"{self.path}/{name}" for name in sorted(stored & touched)]
+
+
+def _without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.distinct().join(narrowed_to(stored, rows, key), list(key), "left_anti")

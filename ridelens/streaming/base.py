@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.runtime import cached, fresh_folder
-from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
+from ridelens.sources.sinks import KeyedTable
 
 
 class StreamJob(ABC):
@@ -59,10 +59,10 @@ class StreamJob(ABC):
 class CountOnceJob(StreamJob):
     """Keeps ``totals`` to which each row adds once, however many copies of it arrive.
 
-    ``seen`` holds the key and the period of every row that has been added.
+    ``seen`` holds the key and the day of every row that has been added.
     """
 
-    seen: InsertOnlyTable
+    seen: KeyedTable
     totals: KeyedTable
 
     @abstractmethod
@@ -83,7 +83,7 @@ class CountOnceJob(StreamJob):
         with cached(self.seen.unseen(self.relevant(batch), drawn_from=batch)) as fresh:
             if self.totals.last_batch_id() != batch_id:
                 self._add(self.contributions(fresh), batch_id)
-            self.seen.append(fresh.select(*self.seen.key, self.seen.period))
+            self.seen.upsert(fresh.select(*self.seen.key, self.seen.part), batch_id)
 
     def _add(self, additions: DataFrame, batch_id: int) -> None:
         if not self.totals.exists():

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.dates import day_of, is_before, week_start
+from ridelens.functions.dates import day_of, is_before
 from ridelens.functions.rides import is_completed, is_high
 from ridelens.models.examples import with_features
 from ridelens.models.linear import LinearModel
@@ -15,9 +15,10 @@ from ridelens.operators.profiles import rating_summary
 from ridelens.plans.evaluation.errors import predicts_high, rating_error
 from ridelens.plans.features.preparation import read_examples
 from ridelens.plans.regression.serving import fit_rating_model
+from ridelens.runtime import cached
 from ridelens.settings import GO_LIVE_DAY, STUDY_DAY
 from ridelens.sources.results import latest_results, publishing
-from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
+from ridelens.sources.sinks import KeyedTable
 from ridelens.sources.tables import read_stream
 from ridelens.streaming.base import CountOnceJob, StreamJob
 
@@ -64,8 +65,9 @@ class RideScoring(StreamJob):
         as_of: date = STUDY_DAY,
     ) -> None:
         super().__init__(spark, data_dir, output_dir)
-        schema = "ride_id bigint, prediction double, week_start date"
-        self.predictions = InsertOnlyTable(spark, f"{self.output_dir}/predictions", schema, ["ride_id"], "week_start")
+        schema = "ride_id bigint, prediction double, ride_date date"
+        folder = f"{self.output_dir}/predictions"
+        self.predictions = KeyedTable(spark, folder, schema, ["ride_id"], part="ride_date", id_column="ride_id")
         self._is_earlier = is_before("date_time", go_live)
         self._as_of = as_of
 
@@ -82,13 +84,14 @@ class RideScoring(StreamJob):
         records = read_stream(self.spark, self.data_dir, "joined_all", max_files)
         rides = with_features(records.where(is_completed() & ~self._is_earlier), self._as_of)
         prediction = self.model().prediction().alias("prediction")
-        return rides.select("ride_id", prediction, week_start("date_time").alias("week_start"))
+        return rides.select("ride_id", prediction, day_of("date_time").alias("ride_date"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.predictions.insert_unseen(batch)
+        with cached(self.predictions.unseen(batch)) as fresh:
+            self.predictions.upsert(fresh, batch_id)
 
     def result(self) -> DataFrame:
-        return self.predictions.read().drop("week_start")
+        return self.predictions.read().drop("ride_date")
 
 
 class ModelMonitor(CountOnceJob):
@@ -102,16 +105,15 @@ class ModelMonitor(CountOnceJob):
             "model_version string, score_date date, n_scored bigint, "
             "tp bigint, tn bigint, fp bigint, fn bigint, n_errors bigint, squared_errors double"
         )
-        ids = "model_version string, ride_id bigint, week_start date"
+        ids, key = "model_version string, ride_id bigint, score_date date", ["model_version", "ride_id"]
         self.totals = KeyedTable(spark, f"{self.output_dir}/days", days, ["model_version", "score_date"])
-        self.seen = InsertOnlyTable(spark, f"{self.output_dir}/seen", ids, ["model_version", "ride_id"], "week_start")
+        self.seen = KeyedTable(spark, f"{self.output_dir}/seen", ids, key, part="score_date", id_column="ride_id")
 
     def source(self, max_files: int | None) -> DataFrame:
         return read_stream(self.spark, self.data_dir, "ride_scores", max_files).select(
             "model_version",
             "ride_id",
             day_of("scored_at").alias("score_date"),
-            week_start("scored_at").alias("week_start"),
             is_high().alias("is_high"),
             predicts_high().alias("predicts_high"),
             rating_error().alias("error"),

@@ -10,10 +10,13 @@ from ridelens.operators.terms import most_frequent_first
 from ridelens.plans.reviews.words import content_terms, read_stop_words
 from ridelens.runtime import cached, default_settings
 from ridelens.settings import VOCABULARY_SIZE
-from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
+from ridelens.sources.sinks import KeyedTable
 from ridelens.sources.tables import read_stream
 from ridelens.streaming.base import StreamJob
 
+# Ranges of ids take turns in this many parts, which bounds the folders even if ids are scattered at random.
+_MAX_PARTS = 256
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,14 +30,19 @@ class ReviewRatings(StreamJob):
 
     Spark's own outer join of two streams needs a time limit, and here a ride may come however late. So a
     review waits in the table ``reviews`` with ``ride_found`` false, and is replaced when its ride arrives.
+    Rides and reviews are both laid out by ranges of ``ids_per_part`` ride ids, and a batch reads and writes only
+    the ranges that it touches.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, ids_per_part: int = 1 << 24
+    ) -> None:
         super().__init__(spark, data_dir, output_dir)
         ride = "driver_id bigint, star_rating int"
         review = f"ride_id bigint, review string, ride_found boolean, {ride}"
-        self.rides = InsertOnlyTable(spark, f"{self.output_dir}/rides", f"ride_id bigint, {ride}", ["ride_id"])
-        self.reviews = KeyedTable(spark, f"{self.output_dir}/reviews", review, ["ride_id", "review"], ["ride_found"])
+        layout = {"part": f"pmod(ride_id DIV {ids_per_part}, {_MAX_PARTS})", "id_column": "ride_id"}
+        self.rides = KeyedTable(spark, f"{self.output_dir}/rides", f"ride_id bigint, {ride}", ["ride_id"], **layout)
+        self.reviews = KeyedTable(spark, f"{self.output_dir}/reviews", review, ["ride_id", "review"], **layout)
 
     def source(self, max_files: int | None) -> DataFrame:
         # One query over both inputs gives them a common checkpoint, so no match can fall between two.
@@ -45,13 +53,12 @@ class ReviewRatings(StreamJob):
         return rides.unionByName(reviews.withColumn("is_ride", F.lit(False)), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new_rides = batch.where("is_ride").select("ride_id", "driver_id", "star_rating")
-        # Copies, and rides that a replay stores again, are harmless: ``_match`` takes each ride once.
-        self.rides.append(new_rides)
-        to_match = batch.where(~F.col("is_ride")).select("ride_id", "review")
-        if self.reviews.exists():
-            waiting = self.reviews.read().where(~F.col("ride_found")).select("ride_id", "review")
-            to_match = to_match.unionByName(lookup(waiting, new_rides.select("ride_id").distinct(), "ride_id"))
+        new_rides = batch.where("is_ride").select("ride_id", "driver_id", "star_rating").distinct()
+        self.rides.upsert(new_rides, batch_id)
+        # This may also find reviews that have been matched since. Matching them again changes nothing.
+        waiting = self.reviews.read_near(batch.where("is_ride")).where(~F.col("ride_found"))
+        woken = lookup(waiting.select("ride_id", "review"), new_rides.select("ride_id"), "ride_id")
+        to_match = batch.where(~F.col("is_ride")).select("ride_id", "review").unionByName(woken)
         with cached(to_match.distinct()) as reviews:
             self.reviews.upsert(self._match(reviews), batch_id)
 
@@ -59,10 +66,7 @@ class ReviewRatings(StreamJob):
         return self.reviews.read()
 
     def _match(self, reviews: DataFrame) -> DataFrame:
-        # Ids grow with time, so Parquet's statistics rule out most stored rides from this range.
-        lowest, highest = reviews.agg(F.min("ride_id"), F.max("ride_id")).first()
-        in_range = self.rides.read().where(F.col("ride_id").between(lowest, highest))
-        rides = narrowed_to(in_range, reviews, ["ride_id"]).dropDuplicates(["ride_id"])
+        rides = narrowed_to(self.rides.read_near(reviews), reviews, ["ride_id"]).distinct()
         matched = lookup(reviews, rides.withColumn("ride_found", F.lit(True)), "ride_id", "left")
         return matched.fillna({"ride_found": False})
 

@@ -1,6 +1,7 @@
 """Streams of rides. Each ride id counts once, however far apart its copies arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,18 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import day_of, day_part, week_start
 from ridelens.functions.rides import completed_rating
 from ridelens.plans.exploration.riders import students_of_known_sex, with_rider
-from ridelens.runtime import run_together
+from ridelens.runtime import cached, run_together
+from ridelens.sources import files
 from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
 from ridelens.sources.tables import read_stream, read_table, schema_of
 from ridelens.streaming.base import CountOnceJob, StreamJob
 
 
+def _seen_rides(job: StreamJob) -> KeyedTable:
+    schema = "id bigint, ride_date date"
+    return KeyedTable(job.spark, f"{job.output_dir}/seen", schema, ["id"], part="ride_date", id_column="id")
+
+
 class RideIngest(StreamJob):
     """Lands each ride once: in ``accepted``, or in ``quarantine`` if no cancellation explains a missing distance."""
 
@@ -22,17 +29,25 @@ class RideIngest(StreamJob):
         schema = f"{schema_of('rides')}, ride_date date"
         self.accepted = InsertOnlyTable(spark, f"{self.output_dir}/accepted", schema, ["id"], "ride_date")
         self.quarantine = InsertOnlyTable(spark, f"{self.output_dir}/quarantine", schema, ["id"], "ride_date")
+        self.seen = _seen_rides(self)
 
     def source(self, max_files: int | None) -> DataFrame:
         return read_stream(self.spark, self.data_dir, "rides", max_files).withColumn("ride_date", day_of("date_time"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        # Only a batch that was begun before can have landed rides that are not yet listed as seen.
+        begun = f"{self.output_dir}/begun/{batch_id}"
+        if files.exists(self.spark, begun):
+            land = InsertOnlyTable.insert_unseen
+        else:
+            files.write_json(self.spark, begun, {})
+            land = InsertOnlyTable.append
+
         unexplained = F.isnull("distance") & ~F.col("cancelled").eqNullSafe(True)
-        inserts = [
-            lambda: self.accepted.insert_unseen(batch.where(~unexplained)),
-            lambda: self.quarantine.insert_unseen(batch.where(unexplained)),
-        ]
-        run_together(self.spark, inserts)
+        with cached(self.seen.unseen(batch)) as fresh:
+            shares = (self.accepted, fresh.where(~unexplained)), (self.quarantine, fresh.where(unexplained))
+            run_together(self.spark, [partial(land, table, rides) for table, rides in shares])
+            self.seen.upsert(fresh.select("id", "ride_date"), batch_id)
 
     def result(self) -> DataFrame:
         accepted = self.accepted.read().withColumn("is_accepted", F.lit(True))
@@ -45,10 +60,6 @@ class RideIngest(StreamJob):
         )
 
 
-def _seen_rides(job: StreamJob) -> InsertOnlyTable:
-    return InsertOnlyTable(job.spark, f"{job.output_dir}/seen", "id bigint, week_start date", ["id"], "week_start")
-
-
 class StudentRides(CountOnceJob):
     """Counts students' rides by week, sex and part of the day."""
 
@@ -61,9 +72,8 @@ class StudentRides(CountOnceJob):
 
     def source(self, max_files: int | None) -> DataFrame:
         rides = read_stream(self.spark, self.data_dir, "rides", max_files).dropna(subset=["rider_id", "date_time"])
-        return rides.select(
-            "id", "rider_id", week_start("date_time").alias("week_start"), day_part("date_time").alias("day_part")
-        )
+        times = {"ride_date": day_of, "week_start": week_start, "day_part": day_part}
+        return rides.select("id", "rider_id", *(of("date_time").alias(name) for name, of in times.items()))
 
     def relevant(self, batch: DataFrame) -> DataFrame:
         return with_rider(batch, self._students)
@@ -93,8 +103,8 @@ class DriverActivity(CountOnceJob):
 
     def source(self, max_files: int | None) -> DataFrame:
         rides = read_stream(self.spark, self.data_dir, "rides", max_files).dropna(subset="driver_id")
-        week = week_start("date_time").alias("week_start")
-        return rides.select("id", "driver_id", "date_time", completed_rating().alias("rating"), week)
+        day = day_of("date_time").alias("ride_date")
+        return rides.select("id", "driver_id", "date_time", completed_rating().alias("rating"), day)
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("driver_id").agg(

@@ -18,6 +18,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        # The tests run thousands of tiny queries, whose time goes into compiling.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Some tests take shuffle outputs away far more often than a cluster would.
         .config("spark.stage.maxConsecutiveAttempts", "20")
         # A zone with daylight saving shows up any shift of the stored local times.

@@ -34,14 +34,18 @@ _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows in the declared schema of an input table."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def add_file(data_dir: Path | str, name: str, rows: Iterable[tuple]) -> None:
     """Add one Parquet file to an input table."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     draft = folder / "_draft"
-    pq.write_table(table, draft)
+    pq.write_table(arrow_table(name, rows), draft)
     draft.rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
@@ -141,3 +145,18 @@ def losing_executors(spark: SparkSession, times: int = 8, seconds_apart: float =
     finally:
         finished.set()
         thread.join()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def recent(count: int) -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList(max(store.executionsCount() - count, 0), count)
+        return [listed.apply(place) for place in range(listed.size())]
+
+    last = max((query.executionId() for query in recent(1)), default=-1)
+    yield plans
+    plans += [query.physicalPlanDescription() for query in recent(200) if query.executionId() > last]

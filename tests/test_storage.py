@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from ridelens.operators.small_tables import local_table
-from ridelens.runtime import default_settings, materialize, run_together, shared_folder
+from ridelens.runtime import Scratch, default_settings, materialize, run_together, shared_folder
 from ridelens.sources import files
 from ridelens.sources.results import latest_results, publishing
 from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -51,6 +51,21 @@ def test_upserts_keep_one_row_per_key_across_snapshots(spark, tmp_path):
         assert len({path.split("/rows/")[0] for path in table.read().inputFiles()}) < 4
 
 
+def test_late_rows_neither_rewrite_nor_read_the_bulk_of_a_closed_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day", "id", max_layers=3)
+    table.upsert(local_table(spark, [(i, MONDAY) for i in range(100)] + [(500, TUESDAY), (600, None)], table.schema))
+    bulk = set(table.read().inputFiles())
+    for late in range(100, 104):
+        table.upsert(local_table(spark, [(late, MONDAY)], table.schema))
+    assert bulk < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(bulk) + 1
+
+    arriving = local_table(spark, [(103, MONDAY), (104, MONDAY), (600, None)], table.schema)
+    near = table.read_near(arriving)
+    assert_rows(near, [(103, MONDAY), (600, None)])
+    assert "GreaterThanOrEqual(id," in plan_of(near) and not any("2024-01-02" in path for path in near.inputFiles())
+    assert_rows(table.unseen(arriving), [(104, MONDAY)])
+
+
 @pytest.fixture
 def daily(spark, tmp_path):
     table = InsertOnlyTable(spark, str(tmp_path / "daily"), "id int, day date", ["id"], "day")
@@ -92,6 +107,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(10), "numbers").inputFiles())
 
 
+def test_scratch_tables_go_when_their_block_ends_unless_retained(spark):
+    with pytest.raises(KeyboardInterrupt), Scratch(spark) as scratch:
+        released, retained, forgotten = (scratch.write(spark.range(3)) for _ in range(3))
+        paths = [table.inputFiles()[0] for table in (released, retained, forgotten)]
+        scratch.release(released)
+        scratch.retain(retained)
+        assert [files.exists(spark, path) for path in paths] == [False, True, True]
+        raise KeyboardInterrupt
+    assert [files.exists(spark, path) for path in paths] == [False, True, False]
+
+
 def test_default_settings_yield_to_the_session(spark):
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.pivotMaxValues": "5"}
     with default_settings(spark, defaults):
