@@ -19,6 +19,15 @@ _HOLDS = {
 }
 _TYPE_BITS = {name: 1 << place for place, name in enumerate([*_HOLDS, "string"])}
 
+# The columns in which a long table holds values: their own type, and the inferred types whose values they take.
+_VALUE_COLUMNS = {
+    "whole_value": ("bigint", ("int", "bigint")),
+    "double_value": ("double", ("double",)),
+    "timestamp_value": ("timestamp_ntz", ("timestamp",)),
+    "boolean_value": ("boolean", ("boolean",)),
+    "string_value": ("string", ("string",)),
+}
+
 
 def field_names(n_fields: int) -> list[str]:
     """The names under which untyped records hold their fields."""
@@ -83,3 +92,21 @@ def apply_inferred_types(records: DataFrame, inferred: DataFrame) -> DataFrame:
     names = unique_names(column.column_name for column in columns)
     texts = field_names(len(columns))
     return records.select(*[read_as(F.col(t), c.inferred_type) for t, c in zip(texts, columns)]).toDF(*names)
+
+
+def typed_values(records: DataFrame, inferred: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each record and column, whose shape is the same whatever ``infer_types`` found.
+
+    A field fills the value column of its inferred type alone. An empty or missing field fills none.
+    """
+    texts = F.array(*field_names(inferred.count())).cast("array<string>")
+    fields = records.select(*keep, F.posexplode_outer(texts).alias("column_index", "text"))
+    values = [
+        F.coalesce(*(F.when(F.col("inferred_type") == kind, read_as(F.col("text"), kind)) for kind in kinds))
+        .cast(own_type)
+        .alias(name)
+        for name, (own_type, kinds) in _VALUE_COLUMNS.items()
+    ]
+    # There are only as many inferred rows as one header has fields.
+    typed = fields.join(F.broadcast(inferred), "column_index")
+    return typed.select(*keep, "column_index", "column_name", "inferred_type", *values)

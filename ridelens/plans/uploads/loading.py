@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators.csv_records import apply_inferred_types, infer_types, split_records, type_records
-from ridelens.sources.csv_files import csv_from_folder, csv_from_lines, data_lines
+from ridelens.operators.csv_records import apply_inferred_types, infer_types, split_records, type_records, typed_values
+from ridelens.sources.csv_files import UntypedCsv, csv_from_folder, csv_from_lines, data_lines
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_table
 
@@ -34,12 +34,29 @@ def csv_type_inference(
     Reads the folder of files ``csv_dir`` if it is given, and otherwise the uploaded lines. Publishes the
     returned ``columns`` and the ``records`` in those types.
     """
+    return _publish_typed(_read_csv(spark, data_dir, csv_dir), output_dir)
+
+
+def csv_typed_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
+    """Give every value of CSV files without a declared schema, in the type inferred for its column.
+
+    Returns a row for each record and column. Reads and publishes the same as ``csv_type_inference``.
+    """
+    csv = _read_csv(spark, data_dir, csv_dir)
+    return typed_values(csv.records, _publish_typed(csv, output_dir), keep=["line_id"])
+
+
+def _read_csv(spark: SparkSession, data_dir: str, csv_dir: str | None) -> UntypedCsv:
     if csv_dir is None:
-        header, records = csv_from_lines(read_table(spark, data_dir, "upload_lines"))
-    else:
-        header, records = csv_from_folder(spark, csv_dir)
-    with publishing(spark, output_dir) as results:
-        columns = results.write("columns", infer_types(records, header))
-        if header:
-            results.write("records", apply_inferred_types(records, columns))
+        return csv_from_lines(read_table(spark, data_dir, "upload_lines"))
+    return csv_from_folder(spark, csv_dir)
+
+
+def _publish_typed(csv: UntypedCsv, output_dir: str | None) -> DataFrame:
+    with publishing(csv.records.sparkSession, output_dir) as results:
+        columns = results.write("columns", infer_types(csv.records, csv.header))
+        if csv.header:
+            results.write("records", apply_inferred_types(csv.records, columns))
     return columns

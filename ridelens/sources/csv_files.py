@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.csv import split_fields
-from ridelens.operators.csv_records import apply_inferred_types, field_names, infer_types, split_records
+from ridelens.operators.csv_records import apply_inferred_types, infer_types, split_records
+from ridelens.runtime import materialize
 
 
 class UntypedCsv(NamedTuple):
-    """The header's names, and the records with their fields as text, by position."""
+    """The header's names, and the records with their ``line_id`` and their fields as text, by position."""
 
     header: list[str]
     records: DataFrame
@@ -23,15 +24,28 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def csv_from_lines(lines: DataFrame) -> UntypedCsv:
     """Read a table of uploaded lines. The header with the smallest ``line_id`` names the columns."""
-    first_header = lines.where(F.col("line_no") == 1).orderBy("line_id").limit(1)
-    (header,) = first_header.select(split_fields("line_text")).first() or ([],)
-    return UntypedCsv(header, split_records(data_lines(lines), "line_text", len(header)))
+    return _parse(lines.where(F.col("line_no") == 1).orderBy("line_id"), data_lines(lines))
 
 
 def csv_from_folder(spark: SparkSession, folder: str) -> UntypedCsv:
-    """Read a folder of CSV files that each start with a header."""
-    texts = spark.read.csv(folder, header=True)
-    return UntypedCsv(texts.columns, texts.toDF(*field_names(len(texts.columns))))
+    """Read a folder of CSV files by the same rules. The header of the first file, by path, names the columns.
+
+    Large files are read in splits. Ids ascend within a split, so a header has the smallest in its file's first one.
+    """
+    scanned = spark.read.text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("opened_file"),
+        F.col("value").alias("line_text"),
+    )
+    lines = materialize(scanned, "csv-lines")
+    headers = lines.dropna(subset="opened_file").groupBy("opened_file").agg(F.min("line_id").alias("line_id"))
+    naming = lines.where(F.col("line_id") == headers.agg(F.min_by("line_id", "opened_file")).scalar())
+    return _parse(naming, lines.join(headers, "line_id", "left_anti"))
+
+
+def _parse(headers: DataFrame, lines: DataFrame) -> UntypedCsv:
+    (header,) = headers.limit(1).select(split_fields("line_text")).first() or ([],)
+    return UntypedCsv(header, split_records(lines, "line_text", len(header), keep=["line_id"]))
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:

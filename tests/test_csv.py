@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 
 from ridelens.functions.csv import split_fields
 from ridelens.operators.small_tables import local_table
-from ridelens.plans.uploads.loading import csv_type_inference, csv_upload_load
+from ridelens.plans.uploads.loading import csv_type_inference, csv_typed_records, csv_upload_load
 from ridelens.sources.csv_files import read_csv
 from ridelens.sources.results import latest_results
+from tests import support
 from tests.odd_tables import HEADER
 from tests.support import assert_rows, connect, rows_of, write_tables
 
@@ -92,3 +93,32 @@ def test_a_folder_of_files_reads_like_their_lines(spark, sample_dir, csv_dir, tm
     from_lines = rows_of(csv_type_inference(spark, sample_dir, output_dir))
     assert_rows(csv_type_inference(spark, sample_dir, csv_dir=csv_dir), from_lines)
     assert_rows(read_csv(spark, csv_dir), rows_of(latest_results(spark, output_dir).read("records")))
+
+
+def test_awkward_files_read_like_their_lines(spark, tmp_path):
+    lines = ["n,N,,z", "1,2,3,4", "\t", "  ", ",5,6,7" + "," * 21_000, ',"8",,']
+    data_dir = upload(tmp_path / "in", *lines)
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text("\r\n".join(lines[:3]))
+    (tmp_path / "files" / "b.csv").write_text("\n".join(["another,header", *lines[3:]]))
+    wanted = [(0, "n", "string", 2), (1, "N", "int", 3), (2, "", "int", 2), (3, "z", "int", 2)]
+    assert_rows(csv_type_inference(spark, data_dir), wanted)
+    assert_rows(csv_type_inference(spark, data_dir, csv_dir=str(tmp_path / "files")), wanted)
+
+
+def test_a_file_read_in_splits_loses_only_its_first_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("7\n" * 2001)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_rows(read_csv(spark, str(tmp_path)), [(7,)] * 2000)
+
+
+def test_every_value_fills_the_column_of_its_type(spark, tmp_path):
+    lines = ["i,big,d,t,b,s", r'+4,3000000000,.5,2024-03-10 02:30:00,TRUE," a \"b\""', " ", '"",-1,1e3']
+    names = zip(lines[0].split(","), ("int", "bigint", "double", "timestamp", "boolean", "string"), (0, 0, 1, 2, 3, 4))
+    values = {2: (4, 3_000_000_000, 0.5, datetime(2024, 3, 10, 2, 30), True, ' a "b"'), 4: (None, -1, 1e3, *[None] * 3)}
+    wanted = [
+        (line_id, index, name, kind, *(record[index] if place == filled else None for place in range(5)))
+        for index, (name, kind, filled) in enumerate(names)
+        for line_id, record in values.items()
+    ]
+    assert_rows(csv_typed_records(spark, upload(tmp_path, *lines)), wanted)
