@@ -9,9 +9,8 @@ from ridelens.operators.crosstabs import wide_table
 from ridelens.operators.profiles import aggregate_by_each
 from ridelens.plans.drivers.activity import drivers_without_rides
 from ridelens.plans.exploration.riders import student_ride_counts
-from ridelens.plans.exploration.vehicles import rating_make_cells
-from ridelens.plans.quality.audits import null_distance_counts
-from ridelens.runtime import run_together
+from ridelens.plans.exploration.vehicles import driver_rating_counts, rating_make_cells
+from ridelens.runtime import Scratch, run_together
 from ridelens.sources.results import Results, publishing
 from ridelens.sources.tables import read_tables
 
@@ -37,14 +36,21 @@ def _section(name: str, cells: DataFrame, count: str, row: str | None = None, co
     return cells.select(F.lit(name), text(row), text(column), count)
 
 
-def report_cells(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> DataFrame:
-    """Every filled cell of every section, with its row and column values as text."""
+def report_cells(rides: DataFrame, drivers: DataFrame, riders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every filled cell of every section, with its row and column values as text.
+
+    The rides are read twice: once by driver, which serves three sections, and once by rider for the others.
+    """
+    unmeasured = F.isnull("distance")
+    marks = unmeasured.alias("unmeasured"), F.when(unmeasured, F.col("cancelled")).alias("cancelled")
+    counts = scratch.write(driver_rating_counts(rides, *marks))
+    null_distances = counts.where("unmeasured").groupBy("cancelled").agg(F.sum("n_rides").alias("n_rides"))
     students = student_ride_counts(rides, riders, *_STUDENT_SECTIONS).withColumnsRenamed(_STUDENT_SECTIONS)
     by_time = aggregate_by_each(students, list(_STUDENT_SECTIONS.values()), [F.sum("n_rides").alias("n")], ["sex"])
     sections = [
-        _section("inactive_drivers", drivers_without_rides(drivers, rides).groupBy().count(), "count"),
-        _section("rating_by_make", rating_make_cells(rides, drivers), "n_rides", "star_rating", "vehicle_make"),
-        _section("null_distance", null_distance_counts(rides), "n_rides", "cancelled"),
+        _section("inactive_drivers", drivers_without_rides(drivers, counts).groupBy().count(), "count"),
+        _section("rating_by_make", rating_make_cells(counts, drivers), "n_rides", "star_rating", "vehicle_make"),
+        _section("null_distance", null_distances, "n_rides", "cancelled"),
         by_time.select("feature", "sex", "feature_value", "n"),
     ]
     return reduce(DataFrame.union, sections).toDF("section", "row_value", "column_value", "n")
@@ -64,8 +70,8 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns one row per filled cell. Publishes that ``report``, and the make table and the three student
     tables in wide form, each under its section's name.
     """
-    cells = report_cells(*read_tables(spark, data_dir, "rides", "drivers", "riders"))
-    with publishing(spark, output_dir) as results:
-        report = results.write("report", cells)
+    tables = read_tables(spark, data_dir, "rides", "drivers", "riders")
+    with publishing(spark, output_dir) as results, Scratch(spark) as scratch:
+        report = results.write("report", report_cells(*tables, scratch))
         run_together(spark, [partial(_publish_wide, results, report, section) for section in WIDE_SECTIONS])
     return report

@@ -1,6 +1,6 @@
 """Whether ratings depend on the vehicle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators.crosstabs import find_headings, full_grid, wide_table
@@ -11,16 +11,18 @@ from ridelens.sources.tables import read_tables
 VEHICLE_FEATURES = ("vehicle_make", "vehicle_color", "vehicle_year")
 
 
-def _ratings_with_vehicles(rides: DataFrame, drivers: DataFrame) -> DataFrame:
-    """``n_rides`` per known driver and rating. Counting before the join shrinks a fleet account to a few rows."""
-    counts = rides.groupBy("driver_id", "star_rating").agg(F.count("*").alias("n_rides"))
+def driver_rating_counts(rides: DataFrame, *also_by: Column) -> DataFrame:
+    """``n_rides`` per driver and rating. Counting before a join shrinks a fleet account to a few rows."""
+    return rides.groupBy("driver_id", "star_rating", *also_by).agg(F.count("*").alias("n_rides"))
+
+
+def _with_vehicles(counts: DataFrame, drivers: DataFrame) -> DataFrame:
     return counts.join(drivers.withColumnRenamed("id", "driver_id"), "driver_id")
 
 
-def rating_make_cells(rides: DataFrame, drivers: DataFrame) -> DataFrame:
-    """``n_rides`` for each rating and make that occur together."""
-    counts = _ratings_with_vehicles(rides, drivers)
-    return counts.groupBy("star_rating", "vehicle_make").agg(F.sum("n_rides").alias("n_rides"))
+def rating_make_cells(counts: DataFrame, drivers: DataFrame) -> DataFrame:
+    """``n_rides`` for each rating and make that occur together, from ``driver_rating_counts``."""
+    return _with_vehicles(counts, drivers).groupBy("star_rating", "vehicle_make").agg(F.sum("n_rides").alias("n_rides"))
 
 
 def rating_by_make(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,8 +32,9 @@ def rating_by_make(spark: SparkSession, data_dir: str, output_dir: str | None =
     table, which has a column for each make.
     """
     axes = ("star_rating", "vehicle_make")
+    rides, drivers = read_tables(spark, data_dir, "rides", "drivers")
     with publishing(spark, output_dir) as results:
-        cells = results.write("cells", rating_make_cells(*read_tables(spark, data_dir, "rides", "drivers")))
+        cells = results.write("cells", rating_make_cells(driver_rating_counts(rides), drivers))
         makes = find_headings(cells, *axes)
         wide = results.write("wide", wide_table(cells, *axes, "n_rides", makes))
     return full_grid(wide, *axes, "n_rides", makes)
@@ -44,5 +47,6 @@ def vehicle_rating_independence(spark: SparkSession, data_dir: str) -> DataFrame
     """
     rides, drivers = read_tables(spark, data_dir, "rides", "drivers")
     rated = rides.select("id", "driver_id", "star_rating").dropna().distinct()
-    tests = independence_tests(_ratings_with_vehicles(rated, drivers), VEHICLE_FEATURES, "star_rating", "n_rides")
+    counts = _with_vehicles(driver_rating_counts(rated), drivers)
+    tests = independence_tests(counts, VEHICLE_FEATURES, "star_rating", "n_rides")
     return tests.withColumnRenamed("n", "n_rides")
