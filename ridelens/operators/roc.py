@@ -96,7 +96,20 @@ class ScoreRanking:
         The origin has a null threshold. ``tpr`` or ``fpr`` is null throughout a group that lacks its class.
         """
         rates = {"tpr": F.try_divide("tp", "n_positive"), "fpr": F.try_divide("fp", "n_negative")}
-        return self._points().withColumns(rates).drop("n_positive", "n_negative")
+        return self._points().withColumns(rates).select(*self._by, "threshold", "tp", "fp", *rates)
+
+    def placements(self) -> DataFrame:
+        """For every distinct ``score``, the share of the other class that a row with it ranks rightly against.
+
+        That is ``of_positive``, the share of negatives below, and ``of_negative``, the share of positives above.
+        Ties count half, so the mean over either class is the area.
+        """
+        return self._points().dropna(subset="threshold").select(
+            *self._by,
+            F.col("threshold").alias("score"),
+            (1 - F.try_divide(F.col("fp") - F.col("negatives") / 2, "n_negative")).alias("of_positive"),
+            F.try_divide(F.col("tp") - F.col("positives") / 2, "n_positive").alias("of_negative"),
+        )
 
     def best_f1(self) -> DataFrame:
         """The threshold with the greatest F1 in each group, the highest such if several tie."""
@@ -119,6 +132,8 @@ class ScoreRanking:
         points = self._steps.unionByName(openings, allowMissingColumns=True).select(
             *self._by,
             F.col("score").alias("threshold"),
+            "positives",
+            "negatives",
             *[_sum_from_top(count, self._by_range, "score").alias(name) for name, count in sums.items()],
         )
         return points.where(F.col("threshold").isNotNull() | (F.col("tp") + F.col("fp") == 0))
