@@ -18,6 +18,9 @@ HIGH_RATING_ABOVE = 4
 # How many of the most frequent terms make up a vocabulary.
 VOCABULARY_SIZE = 10
 
+# Into how many topics the reviews are grouped.
+N_TOPICS = 3
+
 # The share of rides that models learn from, and the seed that picks them.
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 12345
