@@ -30,7 +30,8 @@ def with_features(records: DataFrame, as_of: date | None = None) -> DataFrame:
     return records.withColumns(derived)
 
 
-def _has_driver_columns() -> Column:
+def has_features() -> Column:
+    """Whether a wide row holds all that the features need."""
     known = F.lit(True)
     for column in DRIVER_COLUMNS:
         known &= F.col(column).isNotNull()
@@ -39,7 +40,7 @@ def _has_driver_columns() -> Column:
 
 def labelled_examples(records: DataFrame, as_of: date | None = None) -> DataFrame:
     """The completed rides with a rating and every feature, with the label ``high_rating`` added."""
-    usable = records.where(is_completed() & F.col("star_rating").isNotNull() & _has_driver_columns())
+    usable = records.where(is_completed() & F.col("star_rating").isNotNull() & has_features())
     return with_features(usable, as_of).withColumn("high_rating", rating_class())
 
 
@@ -48,7 +49,7 @@ def _ride_status() -> Column:
         F.when(is_completed().isNull(), "unknown_status")
         .when(~is_completed(), "cancelled")
         .when(F.col("star_rating").isNull(), "unrated")
-        .when(~_has_driver_columns(), "missing_feature")
+        .when(~has_features(), "missing_feature")
         .otherwise("example")
     )
 
@@ -59,7 +60,15 @@ def set_aside_rides(records: DataFrame) -> DataFrame:
     return reasons.where(F.col("status") != "example")
 
 
-def ride_funnel(records: DataFrame) -> DataFrame:
-    """Count the wide rows by ``status``: ``example``, or the first reason for which they are left out."""
+def ride_funnel(records: DataFrame, *also_by: str) -> DataFrame:
+    """Count the wide rows by ``status``: ``example``, or the first reason for which they are left out.
+
+    A job that needs other counts too names their columns, and so gets all from one pass. See ``funnel_totals``.
+    """
     completed = F.coalesce(is_completed(), F.lit(False)).alias("completed")
-    return records.groupBy(_ride_status().alias("status"), completed).agg(F.count("*").alias("n_rides"))
+    return records.groupBy(_ride_status().alias("status"), completed, *also_by).agg(F.count("*").alias("n_rides"))
+
+
+def funnel_totals(detailed: DataFrame) -> DataFrame:
+    """The plain funnel, from one that was counted by further columns."""
+    return detailed.groupBy("status", "completed").agg(F.sum("n_rides").alias("n_rides"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import is_before
 from ridelens.functions.rides import is_completed
-from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, set_aside_rides
+from ridelens.models.examples import RIDE_FEATURES, funnel_totals, labelled_examples, ride_funnel, set_aside_rides
 from ridelens.models.layout import FeatureLayout, category_codes, with_codes
 from ridelens.operators.small_tables import local_table
 from ridelens.plans.features.preparation import read_examples
+from ridelens.runtime import cached
 from ridelens.settings import GO_LIVE_DAY, STUDY_DAY
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_table
@@ -47,9 +48,13 @@ def encode_later_rides(
     return encode_vehicles(completed.where(~is_earlier), saved)
 
 
-def nonzero_slots(vectors: DataFrame) -> DataFrame:
-    """Feature vectors in long form: one row per ride and slot that is not 0."""
-    rides = vectors.dropDuplicates(["ride_id"]).withColumn("vector", F.unwrap_udt("features"))
+def nonzero_slots(examples: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Feature vectors in long form: one row per ride and slot that is not 0.
+
+    Copies are dropped while the rows are still narrow, so that no vector is shuffled.
+    """
+    once = examples.select("ride_id", *RIDE_FEATURES.names, "star_rating", "high_rating").distinct()
+    rides = layout.encode(once).withColumn("vector", F.unwrap_udt("features"))
     stored = rides.select("*", F.posexplode_outer("vector.values").alias("place", "slot_value"))
     # A sparse vector stores its slots and its size; a dense one stores every value in order.
     return stored.where(F.col("slot_value") != 0).select(
@@ -72,12 +77,12 @@ def ride_feature_table(
     """
     records = read_table(spark, data_dir, "joined_all")
     examples = labelled_examples(records, as_of)
-    layout = FeatureLayout.learn(examples, RIDE_FEATURES)
-    with publishing(spark, output_dir) as results:
-        kept = results.write_all(
+    with publishing(spark, output_dir) as results, cached(ride_funnel(records, *RIDE_FEATURES.categorical)) as counts:
+        layout = FeatureLayout.learn(counts.where(F.col("status") == "example"), RIDE_FEATURES, "n_rides")
+        results.write_all(
             vectors=layout.encode(examples).select("ride_id", "features", "star_rating", "high_rating"),
             slots=local_table(spark, enumerate(slot.name for slot in layout.slots), "slot int, name string"),
             set_aside=set_aside_rides(records),
-            funnel=ride_funnel(records),
+            funnel=funnel_totals(counts),
         )
-    return nonzero_slots(kept["vectors"])
+    return nonzero_slots(examples, layout)
