@@ -1,6 +1,7 @@
 """A fitted MLlib random forest, together with the bins and category codes that it needs."""
 
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -10,8 +11,6 @@ from pyspark.sql import functions as F
 from ridelens.functions.rides import HIGH, LOW
 from ridelens.models.binning import Bins, bin_columns, with_bins
 from ridelens.models.layout import FeatureLayout
-from ridelens.operators.joins import lookup
-from ridelens.runtime import materialize, shuffle_partitions
 from ridelens.sources import files
 
 
@@ -29,37 +28,33 @@ class Forest:
     layout: FeatureLayout
     bins: Bins
     trees: RandomForestClassificationModel | None
+    # The day on which features such as ages were taken, and have to be taken for the rows that it scores.
+    as_of: date | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         """Read a saved forest."""
         saved = files.read_json(spark, f"{folder}/model.json")
         trees = RandomForestClassificationModel.load(f"{folder}/trees") if saved["has_trees"] else None
-        return cls(FeatureLayout(**saved["layout"]), saved["bins"], trees)
+        as_of = date.fromisoformat(saved["as_of"]) if saved.get("as_of") else None
+        return cls(FeatureLayout(**saved["layout"]), saved["bins"], trees, as_of)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the forest with its bins and category codes into a new folder."""
+        """Write the forest with its bins, category codes and day into a new folder."""
         if self.trees:
             self.trees.save(f"{folder}/trees")
         description = {"layout": asdict(self.layout), "bins": self.bins, "has_trees": bool(self.trees)}
-        files.write_json(spark, f"{folder}/model.json", description)
+        files.write_json(spark, f"{folder}/model.json", {**description, "as_of": self.as_of and self.as_of.isoformat()})
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability``, the chances of the low and the high class, and the likelier as ``prediction``.
 
-        Asking a hundred trees costs far more than a join. So each combination of bins and categories is put
-        to them once, and the rows, which must have all features, look their answer up.
+        The rows must have all features. They are scored where they lie, so this also works on a stream.
         """
-        inputs = [*bin_columns(self.bins), *self.layout.categories]
-        combination = F.concat_ws("/", *bin_columns(self.bins), *map(F.hex, self.layout.categories))
-        rows = materialize(with_bins(table, self.bins).withColumn("_combination", combination), "scoring")
-        combinations = rows.select("_combination", *inputs).distinct()
-        spread = combinations.repartition(shuffle_partitions(table.sparkSession), "_combination")
-        answers = materialize(self.score_binned(spread).drop(*inputs), "answers")
-        return lookup(rows, answers, "_combination", "left").select(*table.columns, "probability", "prediction")
+        return self.score_binned(with_bins(table, self.bins)).drop(*bin_columns(self.bins))
 
     def score_binned(self, binned: DataFrame) -> DataFrame:
-        """Put each row, which already has its bin numbers, to the trees. This also works on a stream."""
+        """Put each row, which already has its bin numbers, to the trees."""
         if self.trees:
             voted = self.trees.transform(encode_binned(binned, self.layout))
             scored = voted.select(*binned.columns, vector_to_array(F.col("probability")).alias("probability"))

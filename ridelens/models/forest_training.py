@@ -2,30 +2,29 @@
 
 A tree looks at a numeric feature only through its bin. So the examples are binned first and counted per
 *cell*: a combination of bins, categories, fold and label. The number of cells is limited by the features,
-not by the size of the data, and every example still counts in full through its cell's weight. The data is
-read twice however many forests are grown, and a fold is validated by scoring each of its cells once.
-
-The bootstrap draws *blocks* of equal examples. A block is one example in a small training set, and at most
-one part in ``bootstrap_blocks`` of a large one, so that no single draw can sway a tree.
+not by the size of the data. The data is read twice however many forests are grown, and a fold is validated
+by scoring each of its cells once. For growing, the cells are unfolded again, so that the bootstrap draws
+single examples however many there are.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import partial, reduce
 from itertools import product
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH
 from ridelens.models.binning import Bins, bin_columns, learn_bins, with_bins
 from ridelens.models.forest import Forest, encode_binned
 from ridelens.models.layout import FeatureLayout, Features
-from ridelens.operators.joins import split_counts
+from ridelens.operators.joins import repeat_rows, split_counts
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
 from ridelens.operators.small_tables import local_table
@@ -35,7 +34,9 @@ from ridelens.settings import STANDARD_FOREST
 # Parameters of MLlib's ``RandomForestClassifier``, by name.
 Params = Mapping[str, Any]
 
-BOOTSTRAP_BLOCKS = 20_000
+# Cells are dealt to partitions in lots of at most this many examples, and a partition gets at most about this many.
+_EXAMPLES_PER_LOT = 1000
+_EXAMPLES_PER_PARTITION = 500_000
 
 _METRICS = ("hard_auc", "score_auc")
 
@@ -69,6 +70,11 @@ def parameter_grid(grid: Mapping[str, Sequence[Any]]) -> list[Params]:
     return [dict(zip(grid, values)) for values in product(*grid.values())]
 
 
+def fold_means(n_folds: int) -> list[Column]:
+    """Aggregates for the mean of each ROC area over the folds; null if a fold has none."""
+    return [F.when(F.count(name) == n_folds, F.avg(name)).alias(name) for name in _METRICS]
+
+
 class CurvePoint(NamedTuple):
     """A candidate's ROC areas, averaged over the folds; None if a fold lacks either class."""
 
@@ -88,16 +94,11 @@ class ForestTuning(NamedTuple):
 class ForestTrainer:
     """Grows and validates forests on the cells of one training set. Get one from ``forest_trainer``."""
 
-    def __init__(self, cells: DataFrame, features: Features, bins: Bins, bootstrap_blocks: int | None) -> None:
-        self._cells, self._bins = cells, bins
+    def __init__(self, cells: DataFrame, features: Features, bins: Bins, as_of: date | None) -> None:
+        self._cells, self._bins, self._as_of = cells, bins, as_of
         self._layout = FeatureLayout.learn(cells, features, "n")
-        folds = cells.groupBy("fold").agg(F.sum("n").alias("n"), F.count("*").alias("n_cells")).collect()
-        self._fold_sizes = {fold.fold: fold.n for fold in folds}
+        self._fold_sizes = dict(cells.groupBy("fold").sum("n").collect())
         self.n_examples = sum(self._fold_sizes.values())
-        self._block_size = max(self.n_examples // bootstrap_blocks, 1) if bootstrap_blocks else 1
-        most_blocks = sum(fold.n_cells for fold in folds) + self.n_examples / self._block_size
-        # Each partition adds its own histograms to every pass, so their best number grows like a square root.
-        self._n_partitions = math.ceil(math.sqrt(most_blocks / 1000))
 
     def fit(self, params: Params | None = None) -> Forest:
         """Grow a forest on all training examples. ``params`` override those of the standard forest."""
@@ -130,8 +131,7 @@ class ForestTrainer:
         """Choose the candidate with the greatest mean ``metric`` over the folds; of equals, the first."""
         if metric not in _METRICS:
             raise ValueError(f"The metric must be one of {', '.join(_METRICS)}.")
-        means = [F.when(F.count(name) == n_folds, F.avg(name)).alias(name) for name in _METRICS]
-        rows = sorted(self.cross_validate(candidates, n_folds).groupBy("candidate").agg(*means).collect())
+        rows = sorted(self.cross_validate(candidates, n_folds).groupBy("candidate").agg(*fold_means(n_folds)).collect())
         curve = [CurvePoint(params, row.hard_auc, row.score_auc) for params, row in zip(candidates, rows)]
         best = max(curve, key=lambda point: getattr(point, metric) or 0.0)
         return ForestTuning(curve, best, self.fit(best.params))
@@ -146,23 +146,27 @@ class ForestTrainer:
         return materialize(reduce(DataFrame.unionByName, scored).select(*columns), "validation")
 
     def _grow(self, candidates: Sequence[Params], without_fold: int | None = None) -> list[Forest]:
-        if self.n_examples == self._fold_sizes.get(without_fold, 0):
-            return [Forest(self._layout, self._bins, None) for _ in candidates]
-        standard = {**STANDARD_FOREST, "weightCol": "n", "cacheNodeIds": True}
-        estimators = [_ForestEstimator(**{**standard, **params}) for params in candidates]
-        blocks = checkpointed(self._blocks(self._cells.where(~F.col("fold").eqNullSafe(without_fold))))
-        grown = run_together(blocks.sparkSession, [partial(estimator.fit, blocks) for estimator in estimators])
+        n_examples = self.n_examples - self._fold_sizes.get(without_fold, 0)
+        if not n_examples:
+            return [Forest(self._layout, self._bins, None, self._as_of) for _ in candidates]
+        estimators = [_ForestEstimator(**{**STANDARD_FOREST, "cacheNodeIds": True, **params}) for params in candidates]
+        examples = self._unfolded(self._cells.where(~F.col("fold").eqNullSafe(without_fold)), n_examples)
+        grown = run_together(examples.sparkSession, [partial(estimator.fit, examples) for estimator in estimators])
         # A copy leaves out the training summary, which would drag the session into every scoring task.
-        return [Forest(self._layout, self._bins, trees.copy()) for trees in grown]
+        return [Forest(self._layout, self._bins, trees.copy(), self._as_of) for trees in grown]
 
-    def _blocks(self, cells: DataFrame) -> DataFrame:
-        """The weighted vectors that MLlib learns from."""
+    def _unfolded(self, cells: DataFrame, n_examples: int) -> DataFrame:
+        """The vectors that MLlib learns from, one for each example."""
+        # Each partition adds its own histograms to every pass, so a small set is not spread over all cores.
+        worthwhile = min(math.sqrt(n_examples / 1000), cells.sparkSession.sparkContext.defaultParallelism)
+        n_partitions = math.ceil(max(worthwhile, n_examples / _EXAMPLES_PER_PARTITION))
         identity = [column for column in cells.columns if column not in ("fold", "n")]
-        blocks = split_counts(cells.groupBy(*identity).agg(F.sum("n").alias("n")), "n", self._block_size, "block")
+        lots = split_counts(cells.groupBy(*identity).agg(F.sum("n").alias("n")), "n", _EXAMPLES_PER_LOT, "lot")
         # The bootstrap draws by position. A fixed arrangement makes it survive retries and changes of layout.
-        arranged = blocks.repartition(self._n_partitions, *identity, "block").sortWithinPartitions(*identity, "block")
+        arranged = lots.repartition(n_partitions, *identity, "lot").sortWithinPartitions(*identity, "lot")
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-        return encode_binned(arranged, self._layout).select("features", label, "n")
+        vectors = checkpointed(encode_binned(arranged, self._layout).select("features", label, "n"))
+        return repeat_rows(vectors, "n", may_be_huge=False)
 
 
 @contextmanager
@@ -172,15 +176,15 @@ def forest_trainer(
     label: str,
     fold: str | None = None,
     n_bins: int = STANDARD_FOREST["maxBins"],
-    bootstrap_blocks: int | None = BOOTSTRAP_BLOCKS,
+    as_of: date | None = None,
 ) -> Iterator[ForestTrainer]:
     """Condense training examples, which have no nulls and a label of 0 or 1, for the length of a ``with`` block.
 
-    ``fold`` names the column for cross-validation. With ``bootstrap_blocks=None`` every example is drawn
-    on its own, at a cost that grows with their number.
+    ``fold`` names the column for cross-validation. Bins and category codes, which use no label, are
+    learned once from all folds. The forests remember ``as_of``, the day on which the features were taken.
     """
     bins = learn_bins(training, features.numeric, n_bins)
     folds = F.lit(0) if fold is None else F.col(fold)
     cell = [*bin_columns(bins), *features.categorical, folds.alias("fold"), F.col(label).alias("label")]
     with cached(with_bins(training, bins).groupBy(*cell).agg(F.count("*").alias("n"))) as cells:
-        yield ForestTrainer(cells, features, bins, bootstrap_blocks)
+        yield ForestTrainer(cells, features, bins, as_of)

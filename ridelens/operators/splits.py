@@ -1,12 +1,16 @@
 """Repeatable assignment of rows to training, test, holdout and folds."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.joins import repeat_rows
+from ridelens.runtime import Scratch
 from ridelens.settings import FIT_SHARE, N_FOLDS, SPLIT_SEED, TRAIN_SHARE, TUNING_SEED
 
 
@@ -71,3 +75,20 @@ class Split:
 
 
 STANDARD_SPLIT = Split()
+
+
+def split_without_key(table: DataFrame, shares: Sequence[float], seed: int, scratch: Scratch) -> list[DataFrame]:
+    """Deal every row, independently of all others, to one of several tables with chances in proportion to ``shares``.
+
+    Equal rows are counted and numbered, and a row is drawn by a hash of its values and its number. So unlike with
+    ``randomSplit``, neither the layout of the input nor a retry can change the result.
+    """
+    if min(shares) < 0 or sum(shares) <= 0:
+        raise ValueError("Shares cannot be negative, and one must be positive.")
+    counted = scratch.write(table.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("n")))
+    fields = [F.col("row")[name] for name in table.columns]
+    # The hash passes over nulls, so it is also told where they are.
+    draw = F.pmod(F.xxhash64(F.lit(seed), *fields, *map(F.isnull, fields), "copy"), 2**32)
+    drawn = repeat_rows(counted, "n", "copy").withColumn("draw", draw)
+    bounds = [round(2**32 * share / sum(shares)) for share in accumulate(shares, initial=0)]
+    return [drawn.where(F.col("draw").between(low, high - 1)).select("row.*") for low, high in pairwise(bounds)]

@@ -1,41 +1,70 @@
-"""What the forest of the training rides says about features, rides and drivers."""
+"""What a fitted or saved forest says about features, rides and drivers."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.rides import HIGH, LOW
-from ridelens.models.examples import RIDE_FEATURES
+from ridelens.functions.dates import is_before
+from ridelens.functions.rides import HIGH, LOW, is_completed
+from ridelens.models.examples import RIDE_FEATURES, has_features, with_features
 from ridelens.models.forest import Forest
 from ridelens.models.forest_training import forest_trainer
+from ridelens.operators.roc import ScoreRanking, score_label_pairs
 from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.plans.features.preparation import read_examples
-from ridelens.settings import STUDY_DAY
+from ridelens.settings import GO_LIVE_DAY, STUDY_DAY
+from ridelens.sources.results import publishing
+from ridelens.sources.tables import read_table
 
 
-def fit_high_rating_forest(training: DataFrame) -> Forest:
-    """The standard forest of the given examples."""
-    with forest_trainer(training, RIDE_FEATURES, "high_rating") as trainer:
+def fit_high_rating_forest(training: DataFrame, as_of: date | None) -> Forest:
+    """The standard forest of examples whose ages were taken on the day ``as_of``, or else today."""
+    with forest_trainer(training, RIDE_FEATURES, "high_rating", as_of=as_of or date.today()) as trainer:
         return trainer.fit()
 
 
+def _forest_and_test_rows(
+    spark: SparkSession, data_dir: str, as_of: date | None, split: Split, model_dir: str | None
+) -> tuple[Forest, DataFrame]:
+    """The forest saved in ``model_dir`` or else one of the training rides, and the test rides as of its day."""
+    if model_dir is None:
+        forest = fit_high_rating_forest(split.training_rows(read_examples(spark, data_dir, as_of)), as_of)
+    else:
+        forest = Forest.load(spark, model_dir)
+    return forest, split.test_rows(read_examples(spark, data_dir, forest.as_of or as_of))
+
+
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = STUDY_DAY, split: Split = STANDARD_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | None = STUDY_DAY,
+    split: Split = STANDARD_SPLIT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Report how much each of the six features contributes to the forest."""
-    forest = fit_high_rating_forest(split.training_rows(read_examples(spark, data_dir, as_of)))
+    """Report how much each of the six features contributes to the forest, or to that saved in ``model_dir``."""
+    forest, _ = _forest_and_test_rows(spark, data_dir, as_of, split, model_dir)
     return local_table(spark, forest.importances().items(), "feature string, importance double")
 
 
 def predict_high_rating(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = STUDY_DAY, split: Split = STANDARD_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | None = STUDY_DAY,
+    split: Split = STANDARD_SPLIT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Give each test ride the forest's probabilities of a low and a high rating, and the likelier class."""
-    examples = read_examples(spark, data_dir, as_of)
-    forest = fit_high_rating_forest(split.training_rows(examples))
-    rides = split.test_rows(examples).select("ride_id", "high_rating", *RIDE_FEATURES.names).distinct()
+    """Give each test ride the forest's probabilities of a low and a high rating, and the likelier class.
+
+    With ``model_dir``, the forest saved there is used and none is fitted.
+    """
+    forest, test_rows = _forest_and_test_rows(spark, data_dir, as_of, split, model_dir)
+    rides = test_rows.select("ride_id", "high_rating", *RIDE_FEATURES.names).distinct()
     chances = F.col("probability")
     return forest.score(rides).select(
         "ride_id", "high_rating", chances[LOW].alias("p_low"), chances[HIGH].alias("p_high"), "prediction"
@@ -43,14 +72,88 @@ def predict_high_rating(
 
 
 def driver_risk_scores(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = STUDY_DAY, split: Split = STANDARD_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | None = STUDY_DAY,
+    split: Split = STANDARD_SPLIT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Give each driver their predicted ``risk`` of an unsatisfactory test ride, beside what really happened."""
-    examples = read_examples(spark, data_dir, as_of)
-    forest = fit_high_rating_forest(split.training_rows(examples))
-    rides = split.test_rows(examples).select("driver_id", "high_rating", *RIDE_FEATURES.names).dropna()
+    """Give each driver their predicted ``risk`` of an unsatisfactory test ride, beside what really happened.
+
+    With ``model_dir``, the forest saved there is used and none is fitted.
+    """
+    forest, test_rows = _forest_and_test_rows(spark, data_dir, as_of, split, model_dir)
+    rides = test_rows.select("driver_id", "high_rating", *RIDE_FEATURES.names).dropna()
     return forest.score(rides).groupBy("driver_id").agg(
         F.count("*").alias("n_test"),
         F.count_if(F.col("high_rating") == LOW).alias("n_low"),
         F.avg(F.col("probability")[LOW]).alias("risk"),
     )
+
+
+def forest_roc_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date | None = STUDY_DAY,
+    split: Split = STANDARD_SPLIT,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Compute the forest's exact ROC curve for spotting low ratings among the test rides.
+
+    With ``model_dir``, the forest saved there is used and none is fitted. Publishes the test ``scores``, the
+    returned ``curve`` and its ``area``. Without any scores the curve is its origin alone.
+    """
+    forest, test_rows = _forest_and_test_rows(spark, data_dir, as_of, split, model_dir)
+    scored = forest.score(test_rows.select("ride_id", "high_rating", *RIDE_FEATURES.names))
+    with publishing(spark, output_dir) as results:
+        scores = results.write("scores", scored.select("ride_id", "high_rating", "probability"))
+        pairs = score_label_pairs(scores, F.col("high_rating"), LOW)
+        ranking = ScoreRanking(pairs)
+        curve = ranking.curve()
+        if pairs.isEmpty():
+            curve = local_table(spark, [(None, 0, 0, None, None)], curve.schema.toNullable().toDDL())
+        return results.write_all(curve=curve, area=ranking.area())["curve"]
+
+
+def score_rides(forest: Forest, records: DataFrame) -> DataFrame:
+    """Each ride of the wide rows once, with ``p_high``, its ``prediction`` and a ``status``.
+
+    The status is ``missing`` for a ride that lacks a feature, and so has no score, and ``unseen`` for one whose
+    colour or make the forest has not met.
+    """
+    rides = with_features(records, forest.as_of).select("ride_id", *RIDE_FEATURES.names, has_features().alias("usable"))
+    is_known = reduce(and_, [F.col(feature).isin(list(values)) for feature, values in forest.layout.categories.items()])
+    scored = forest.score(rides.where("usable").distinct()).select(
+        "ride_id",
+        F.when(is_known, "ok").otherwise("unseen").alias("status"),
+        F.col("probability")[HIGH].alias("p_high"),
+        "prediction",
+    )
+    missing = rides.where(~F.col("usable")).select("ride_id", F.lit("missing").alias("status")).distinct()
+    return scored.unionByName(missing, allowMissingColumns=True)
+
+
+def saved_forest_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date | None = STUDY_DAY,
+    go_live: date = GO_LIVE_DAY,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score every completed ride from ``go_live`` on with a saved forest of the earlier rides.
+
+    Uses the forest saved in ``model_dir``, with its own day for ages, or else fits one and publishes it as
+    ``model``. Publishes the returned ``predictions``.
+    """
+    is_earlier = is_before("date_time", go_live)
+    later = read_table(spark, data_dir, "joined_all").where(is_completed() & ~is_earlier)
+    with publishing(spark, output_dir) as results:
+        if model_dir is None:
+            model_dir, examples = results.path("model"), read_examples(spark, data_dir, as_of).where(is_earlier)
+            fit_high_rating_forest(examples, as_of).save(spark, model_dir)
+        return results.write("predictions", score_rides(Forest.load(spark, model_dir), later))

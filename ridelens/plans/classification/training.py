@@ -3,42 +3,41 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH, LOW
-from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, set_aside_rides
+from ridelens.models.examples import RIDE_FEATURES, funnel_totals, labelled_examples, ride_funnel, set_aside_rides
 from ridelens.models.forest import Forest
-from ridelens.models.forest_training import ForestTrainer, forest_trainer, parameter_grid
+from ridelens.models.forest_training import ForestTrainer, fold_means, forest_trainer, parameter_grid
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
-from ridelens.operators.roc import ScoreRanking, score_label_pairs
+from ridelens.operators.roc import ScoreRanking, score_cuts, score_label_pairs
 from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT, Split
 from ridelens.plans.features.preparation import label_crosstab, read_examples
-from ridelens.runtime import run_together
+from ridelens.runtime import cached, run_together
 from ridelens.settings import DEPTH_GRID, STUDY_DAY
 from ridelens.sources.results import Results, publishing
 from ridelens.sources.tables import read_table
 
 
-def _trainer_with_folds(examples: DataFrame, split: Split) -> AbstractContextManager[ForestTrainer]:
-    return forest_trainer(split.training_folds(examples), RIDE_FEATURES, "high_rating", "fold")
+def _trainer_with_folds(examples: DataFrame, split: Split, as_of: date | None) -> AbstractContextManager[ForestTrainer]:
+    folds = split.training_folds(examples)
+    return forest_trainer(folds, RIDE_FEATURES, "high_rating", "fold", as_of=as_of or date.today())
 
 
-def _validate_and_refit(trainer: ForestTrainer, n_folds: int, results: Results) -> tuple[DataFrame, Forest]:
-    """Publish the standard forest's ``validation`` and its ``model``. Neither has to wait for the other."""
+def _validate(trainer: ForestTrainer, split: Split, results: Results) -> DataFrame:
+    folds = results.write("validation", trainer.cross_validate([{}], split.n_folds).drop("candidate"))
+    results.write("validation_mean", folds.agg(*fold_means(split.n_folds)))
+    return folds
 
-    def validate() -> DataFrame:
-        return results.write("validation", trainer.cross_validate([{}], n_folds).drop("candidate"))
 
-    def refit() -> Forest:
-        forest = trainer.fit()
-        forest.save(results.spark, results.path("model"))
-        return forest
-
-    validation, forest = run_together(results.spark, [validate, refit])
-    return validation, forest
+def _refit(trainer: ForestTrainer, results: Results) -> Forest:
+    forest = trainer.fit()
+    forest.save(results.spark, results.path("model"))
+    return forest
 
 
 def forest_kfold_validation(
@@ -51,12 +50,11 @@ def forest_kfold_validation(
 ) -> DataFrame:
     """Validate the forest on each fold of the training rides, by the ROC area of classes and of probabilities.
 
-    Publishes the returned ``validation`` and the ``model``, refitted on all training rides.
+    Publishes the returned ``validation``, its ``validation_mean``, and the ``model``, refitted on all training rides.
     """
     examples = read_examples(spark, data_dir, as_of)
-    with publishing(spark, output_dir) as results, _trainer_with_folds(examples, split) as trainer:
-        validation, _ = _validate_and_refit(trainer, split.n_folds, results)
-    return validation
+    with publishing(spark, output_dir) as results, _trainer_with_folds(examples, split, as_of) as trainer:
+        return run_together(spark, [partial(_validate, trainer, split, results), partial(_refit, trainer, results)])[0]
 
 
 def forest_depth_tuning(
@@ -76,7 +74,7 @@ def forest_depth_tuning(
     """
     candidates = parameter_grid({"maxDepth": sorted(depths)})
     examples = read_examples(spark, data_dir, as_of)
-    with publishing(spark, output_dir) as results, _trainer_with_folds(examples, split) as trainer:
+    with publishing(spark, output_dir) as results, _trainer_with_folds(examples, split, as_of) as trainer:
         tuning = trainer.tune(candidates, split.n_folds, metric)
         tuning.winner.save(spark, results.path("model"))
     rows = [
@@ -86,7 +84,7 @@ def forest_depth_tuning(
     return local_table(spark, rows, "max_depth int, n_train bigint, hard_auc double, score_auc double, is_best boolean")
 
 
-def _test_summary(predictions: DataFrame, ranking: ScoreRanking, n_train: int) -> DataFrame:
+def _test_summary(predictions: DataFrame, ranking: ScoreRanking, distinct: ScoreRanking, n_train: int) -> DataFrame:
     is_high = F.col("high_rating") == HIGH
     counts = predictions.agg(
         F.count("*").alias("n_test"),
@@ -99,6 +97,7 @@ def _test_summary(predictions: DataFrame, ranking: ScoreRanking, n_train: int) -
         "n_test_high",
         ranking.area().select("auc").scalar().alias("auc"),
         *("tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1"),
+        distinct.area().select("auc").scalar().alias("distinct_auc"),
     )
 
 
@@ -113,24 +112,28 @@ def high_rating_classification(
     """Validate and fit the high-rating forest, and report its ROC area and confusion figures on the test rides.
 
     The confusion figures take high ratings as positive. The ROC curve takes low ones, because it serves to
-    choose when to raise an alert; the area is the same either way.
+    choose when to raise an alert; the area is the same either way. ``distinct_auc`` counts each ride once.
 
-    Publishes the ``model``, its ``validation``, the test ``predictions`` and their ``roc_curve``; the table
-    of ratings against ``labels``; and the rides that were ``set_aside``, counted in the ``funnel``.
+    Publishes the ``model``, its ``validation`` by fold and the ``validation_mean``; the test ``predictions``
+    and their ``roc_curve``; the table of ratings against ``labels``; and the rides that were ``set_aside``,
+    counted in the ``funnel``.
     """
     records = read_table(spark, data_dir, "joined_all")
     examples = labelled_examples(records, as_of)
-    with publishing(spark, output_dir) as results:
-        with _trainer_with_folds(examples, split) as trainer:
-            _, forest = _validate_and_refit(trainer, split.n_folds, results)
-        scored = forest.score(split.test_rows(examples).select("ride_id", "high_rating", *RIDE_FEATURES.names))
-        predictions = results.write("predictions", scored.drop(*RIDE_FEATURES.names))
-        ranking = ScoreRanking(score_label_pairs(predictions, F.col("high_rating"), LOW))
-        kept = results.write_all(
-            summary=_test_summary(predictions, ranking, trainer.n_examples),
-            roc_curve=ranking.curve(),
-            labels=label_crosstab(records),
-            set_aside=set_aside_rides(records),
-            funnel=ride_funnel(records),
-        )
-    return kept["summary"]
+
+    def describe() -> None:
+        with cached(ride_funnel(records, "star_rating")) as counts:
+            results.write("labels", label_crosstab(counts))
+            results.write_all(funnel=funnel_totals(counts), set_aside=set_aside_rides(records))
+
+    def refit_and_test() -> DataFrame:
+        rides = split.test_rows(examples).select("ride_id", "high_rating", *RIDE_FEATURES.names)
+        predictions = results.write("predictions", _refit(trainer, results).score(rides).drop(*RIDE_FEATURES.names))
+        pairs = score_label_pairs(predictions, F.col("high_rating"), LOW).select("ride_id", "score", "is_positive")
+        cuts = score_cuts(pairs)
+        ranking, distinct = ScoreRanking(pairs, cuts=cuts), ScoreRanking(pairs.distinct(), cuts=cuts)
+        summary = _test_summary(predictions, ranking, distinct, trainer.n_examples)
+        return results.write_all(summary=summary, roc_curve=ranking.curve())["summary"]
+
+    with publishing(spark, output_dir) as results, _trainer_with_folds(examples, split, as_of) as trainer:
+        return run_together(spark, [refit_and_test, partial(_validate, trainer, split, results), describe])[0]

@@ -6,10 +6,12 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.numeric import count_where
 from ridelens.functions.rides import HIGH, LOW, is_completed, rating_class
-from ridelens.models.examples import labelled_examples, ride_funnel, with_features
-from ridelens.operators.splits import STANDARD_SPLIT, Split
-from ridelens.settings import STUDY_DAY
+from ridelens.models.examples import RIDE_FEATURES, labelled_examples, ride_funnel, with_features
+from ridelens.operators.splits import STANDARD_SPLIT, Split, split_without_key
+from ridelens.runtime import Scratch
+from ridelens.settings import SPLIT_SEED, STUDY_DAY, TRAIN_SHARE
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_table
 
@@ -56,16 +58,16 @@ def driver_age(spark: SparkSession, data_dir: str, *, as_of: date | None = STUDY
     return driver_ages(read_table(spark, data_dir, "joined_all"), as_of)
 
 
-def label_crosstab(records: DataFrame) -> DataFrame:
-    """Count the completed rides of each star rating by their label."""
-    label = rating_class()
-    by_rating = records.where(is_completed()).groupBy("star_rating")
-    return by_rating.agg(F.count_if(label == LOW).alias("n_low"), F.count_if(label == HIGH).alias("n_high"))
+def label_crosstab(by_rating: DataFrame) -> DataFrame:
+    """Count the completed rides of each star rating by their label, from ``n_rides`` by rating and ``completed``."""
+    counts = [count_where(rating_class() == label, "n_rides") for label in (LOW, HIGH)]
+    return by_rating.where("completed").groupBy("star_rating").agg(*counts).toDF("star_rating", "n_low", "n_high")
 
 
 def rating_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the high-rating label against the star rating. Four stars and no rating at all are both low."""
-    return label_crosstab(read_table(spark, data_dir, "joined_all"))
+    by_rating = read_table(spark, data_dir, "joined_all").groupBy(is_completed().alias("completed"), "star_rating")
+    return label_crosstab(by_rating.agg(F.count("*").alias("n_rides")))
 
 
 def train_test_split(
@@ -79,3 +81,27 @@ def train_test_split(
     with publishing(spark, output_dir) as results:
         results.write_all(train=split.training_rows(completed), test=split.test_rows(completed))
     return split.assign(completed.select(split.key).distinct())
+
+
+def keyless_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date | None = STUDY_DAY,
+    shares: tuple[float, float] = (TRAIN_SHARE, 1 - TRAIN_SHARE),
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
+    """Split the examples' features and ratings, repeatably and without any key, into training and test rows.
+
+    Publishes the ``train`` and ``test`` tables, and returns how many rows of each combination of values they hold.
+    """
+    examples = read_examples(spark, data_dir, as_of).select(*RIDE_FEATURES.names, "star_rating")
+    with publishing(spark, output_dir) as results, Scratch(spark) as scratch:
+        train, test = split_without_key(examples, shares, seed, scratch)
+        kept = results.write_all(train=train, test=test)
+    both = kept["train"].withColumn("is_train", F.lit(True)).union(kept["test"].withColumn("is_train", F.lit(False)))
+    is_train = F.col("is_train")
+    return both.groupBy(*examples.columns).agg(
+        F.count("*").alias("n_rows"), F.count_if(is_train).alias("n_train"), F.count_if(~is_train).alias("n_test")
+    )

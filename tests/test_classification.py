@@ -1,24 +1,26 @@
 """The forest jobs: exact where they count, and about as good as least squares on held-out rides."""
 
+import os
 import random
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ridelens.models.binning import learn_bins
 from ridelens.models.examples import RIDE_FEATURES
 from ridelens.models.forest import Forest
-from ridelens.models.forest_training import forest_trainer, parameter_grid
+from ridelens.models.forest_training import ForestTrainer, forest_trainer, parameter_grid
 from ridelens.models.layout import FeatureLayout, Features
 from ridelens.operators.small_tables import local_table
 from ridelens.operators.splits import STANDARD_SPLIT
 from ridelens.plans.classification import predictions, training
 from ridelens.plans.features.preparation import read_examples
-from ridelens.settings import STUDY_DAY
+from ridelens.settings import GO_LIVE_DAY, STUDY_DAY
 from ridelens.sources.results import latest_results
 from tests import brute_force
 from tests.brute_force import Lasso, auc, indicators
@@ -71,7 +73,11 @@ def test_whole_classification(spark, sample_dir, train, held_out, tmp_path):
     curve = results.read("roc_curve").toPandas().sort_values(["fp", "tp"])
     assert curve.tp.max() == (~is_high).sum()
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(summary.auc)
-    assert results.read("validation").count() == 3
+    once = ~scored.ride_id.duplicated()
+    assert summary.distinct_auc == pytest.approx(auc(p_high[once], is_high[once]))
+    folds = results.read("validation").toPandas()
+    assert len(folds) == 3
+    assert_rows(results.read("validation_mean"), [(folds.hard_auc.mean(), folds.score_auc.mean())])
 
     test_rides = STANDARD_SPLIT.test_rows(read_examples(spark, sample_dir, STUDY_DAY))
     rescored = Forest.load(spark, results.path("model")).score(test_rides)
@@ -129,6 +135,68 @@ def test_importances_agree_with_a_forest_of_the_raw_rows(spark, sample_dir):
     assert importances == pytest.approx(Forest(layout, {}, plain).importances(), abs=0.1)
 
 
+def test_a_large_training_set_gives_the_same_kind_of_forest(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows, examples = brute_force.examples(data_dir), read_examples(spark, data_dir, STUDY_DAY)
+    fit_on, held_out, training_rows = rows[rows.training], rows[~rows.training], STANDARD_SPLIT.training_rows(examples)
+    assert len(fit_on) > 90_000
+
+    forest = predictions.fit_high_rating_forest(training_rows, STUDY_DAY)
+    scored = forest.score(STANDARD_SPLIT.test_rows(examples)).select(F.col("probability")[1], "high_rating").toPandas()
+    assert auc(scored.iloc[:, 0], scored.high_rating) > auc(least_squares(fit_on, held_out), held_out.high_rating) - 0.03
+    raw = forest.layout.encode(training_rows.repartition(8, "ride_id"))
+    plain = RandomForestClassifier(labelCol="high_rating", numTrees=100, seed=1).fit(raw)
+    assert forest.importances() == pytest.approx(Forest(forest.layout, {}, plain).importances(), abs=0.1)
+
+
+def test_the_bootstrap_draws_single_examples_however_many_are_equal(spark):
+    examples = spark.range(400_000).select(F.lit(0.0).alias("x"), F.lit("a").alias("kind"), (F.col("id") % 2).alias("y"))
+    with forest_trainer(examples, TOY_FEATURES, "y") as trainer:
+        trees = trainer.fit({"numTrees": 30, "maxDepth": 0}).trees.trees
+    shares = [tree.predictProbability(Vectors.dense([0.0]))[1] for tree in trees]
+    assert np.std(shares) == pytest.approx(0.5 / 400_000**0.5, rel=0.5)
+
+
+def test_the_curve_and_the_other_jobs_of_a_saved_forest(spark, sample_dir, train, held_out, tmp_path, monkeypatch):
+    curve = predictions.forest_roc_curve(spark, sample_dir, str(tmp_path / "out"))
+    points, results = curve.toPandas().sort_values(["fp", "tp"]), latest_results(spark, str(tmp_path / "out"))
+    scores = results.read("scores").toPandas()
+    p_low, is_low = np.array([chances[0] for chances in scores.probability]), scores.high_rating == 0
+    counted = [[((p_low >= cut) & kind).sum() for kind in (is_low, ~is_low)] for cut in np.unique(p_low)[::-1]]
+    assert len(scores) == len(held_out) and points[["tp", "fp"]].values.tolist() == [[0, 0], *counted]
+    area = np.trapezoid(points.tpr, points.fpr)
+    assert area == pytest.approx(auc(p_low, is_low)) and area == pytest.approx(results.read("area").first().auc)
+    assert area > auc(least_squares(train, held_out), held_out.high_rating) - 0.03
+
+    model_dir, examples = str(tmp_path / "model"), read_examples(spark, sample_dir, STUDY_DAY)
+    predictions.fit_high_rating_forest(STANDARD_SPLIT.training_rows(examples), STUDY_DAY).save(spark, model_dir)
+    monkeypatch.delattr(ForestTrainer, "fit")
+    assert_rows(predictions.forest_roc_curve(spark, sample_dir, as_of=None, model_dir=model_dir), rows_of(curve))
+    for job in (predictions.predict_high_rating, predictions.driver_risk_scores, predictions.forest_feature_importance):
+        assert not job(spark, sample_dir, model_dir=model_dir).isEmpty()
+
+
+def test_later_rides_are_scored_from_the_saved_forest(spark, sample_dir, tmp_path, monkeypatch):
+    earlier = brute_force.examples(sample_dir).query(f"date_time < '{GO_LIVE_DAY}'")
+    later_rides = f"SELECT DISTINCT * FROM joined_all WHERE NOT cancelled AND date_time >= '{GO_LIVE_DAY}'"
+    result = predictions.saved_forest_scoring(spark, sample_dir, str(tmp_path))
+    later = brute_force.featured(sample_dir, later_rides).merge(result.toPandas(), "outer", "ride_id", validate="1:1")
+
+    is_missing = later[list(RIDE_FEATURES.names)].isna().any(axis=1)
+    is_known = later.vehicle_color.isin(earlier.vehicle_color) & later.vehicle_make.isin(earlier.vehicle_make)
+    assert list(later.status) == list(np.select([is_missing, is_known], ["missing", "ok"], "unseen"))
+    assert set(later.status) == {"missing", "ok", "unseen"}
+    assert (later.p_high.isna() == is_missing).all() and (later.prediction.isna() == is_missing).all()
+    rated = later[~is_missing].dropna(subset="star_rating")
+    assert (rated.prediction == (rated.p_high > 0.5)).all()
+    is_high = (rated.star_rating > 4).astype(int)
+    assert auc(rated.p_high, is_high) > auc(least_squares(earlier, rated), is_high) - 0.03
+
+    monkeypatch.delattr(ForestTrainer, "fit")
+    model_dir = latest_results(spark, str(tmp_path)).path("model")
+    assert_rows(predictions.saved_forest_scoring(spark, sample_dir, as_of=None, model_dir=model_dir), rows_of(result))
+
+
 def test_a_forest_does_not_depend_on_how_the_rows_lie(toy):
     def grown(rows):
         with forest_trainer(rows.withColumn("x", F.round("x", 1)), TOY_FEATURES, "y") as trainer:
@@ -151,7 +219,7 @@ def test_folds_of_a_single_example(spark):
 
 
 def test_condensed_examples_keep_their_full_weight(toy):
-    with forest_trainer(toy, TOY_FEATURES, "y", bootstrap_blocks=300) as trainer:
+    with forest_trainer(toy, TOY_FEATURES, "y") as trainer:
         stumpless = trainer.fit({"maxDepth": 0})
     predicted, actual = stumpless.score(toy).agg(F.avg(F.col("probability")[1]), F.avg("y")).first()
     assert predicted == pytest.approx(actual, abs=0.01)
@@ -203,6 +271,8 @@ def test_odd_tables_are_counted_exactly(spark, odd_dir, no_broadcasts):
 
 
 def test_no_examples_give_null_figures(spark, empty_dir):
-    assert_rows(training.high_rating_classification(spark, empty_dir), [(0, 0, 0, None, 0, 0, 0, 0, *[None] * 4)])
+    assert_rows(training.high_rating_classification(spark, empty_dir), [(0, 0, 0, None, 0, 0, 0, 0, *[None] * 5)])
     assert_rows(training.forest_kfold_validation(spark, empty_dir), [(fold, 0, 0, None, None) for fold in range(3)])
     assert predictions.predict_high_rating(spark, empty_dir).count() == 0
+    assert predictions.saved_forest_scoring(spark, empty_dir).count() == 0
+    assert_rows(predictions.forest_roc_curve(spark, empty_dir), [(None, 0, 0, None, None)])
