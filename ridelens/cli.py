@@ -24,7 +24,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'ridelens list'")
     run.add_argument("--input", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", required=True, help="this job's own folder for results")
-    run.add_argument("--as-of", type=_day, help="the day on which ages are taken: YYYY-MM-DD or 'today'")
+    run.add_argument("--as-of", type=_day, help="the day on which ages are taken, as YYYY-MM-DD; by default today")
+    run.add_argument("--model", help="the folder of a saved model, for a job that can use one instead of fitting")
     run.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
     return parser
 
@@ -39,11 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    options = {"output_dir": arguments.output} if "output_dir" in accepted else {}
-    if arguments.as_of:
-        if "as_of" not in accepted:
-            parser.error(f"{arguments.job} does not take --as-of")
-        options["as_of"] = arguments.as_of
+    for flag, name, value in (("--as-of", "as_of", arguments.as_of), ("--model", "model_dir", arguments.model)):
+        if value and name not in accepted:
+            parser.error(f"{arguments.job} does not take {flag}")
+    offered = {"output_dir": arguments.output, "as_of": arguments.as_of, "model_dir": arguments.model}
+    options = {name: value for name, value in offered.items() if name in accepted}
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ridelens").setLevel(logging.INFO)

@@ -77,3 +77,9 @@ def test_the_command_line_passes_the_day_on(spark, odd_dir, tmp_path):
     assert latest_results(spark, str(tmp_path / "result")).read("driver_age").where("age < 70").isEmpty()
     with pytest.raises(SystemExit):
         main(["run", "review_coverage", *options])
+
+
+def test_the_command_line_takes_ages_today_by_default(spark, odd_dir, tmp_path):
+    main(["run", "driver_age", "--input", odd_dir, "--output", str(tmp_path)])
+    ages = latest_results(spark, str(tmp_path / "result")).read("driver_age")
+    assert_rows(ages, rows_of(JOBS["driver_age"](spark, odd_dir, as_of=spark.sql("SELECT current_date()").first()[0])))
