@@ -5,7 +5,13 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from ridelens.plans.classification.predictions import driver_risk_scores, forest_feature_importance, predict_high_rating
+from ridelens.plans.classification.predictions import (
+    driver_risk_scores,
+    forest_feature_importance,
+    forest_roc_curve,
+    predict_high_rating,
+    saved_forest_scoring,
+)
 from ridelens.plans.classification.training import (
     forest_depth_tuning,
     forest_kfold_validation,
@@ -13,6 +19,7 @@ from ridelens.plans.classification.training import (
 )
 from ridelens.plans.drivers.activity import inactive_drivers, monthly_inactive_drivers
 from ridelens.plans.drivers.ratings import adjusted_driver_ratings, driver_scorecard, lowest_rated_drivers
+from ridelens.plans.evaluation.comparison import model_head_to_head
 from ridelens.plans.evaluation.errors import classification_metrics, prediction_error_by_make, regression_metrics
 from ridelens.plans.evaluation.ranking import (
     approx_roc_auc,
@@ -33,10 +40,12 @@ from ridelens.plans.exploration.riders import (
 )
 from ridelens.plans.exploration.vehicles import rating_by_make, vehicle_rating_independence
 from ridelens.plans.features.encoding import encode_later_rides, ride_feature_table, vehicle_category_index
+from ridelens.plans.features.history import ride_history_features
 from ridelens.plans.features.preparation import (
     completed_rides,
     driver_age,
     example_funnel,
+    keyless_split,
     rating_label_crosstab,
     train_test_split,
 )
@@ -62,6 +71,7 @@ from ridelens.plans.regression.training import (
     tuned_model_summary,
 )
 from ridelens.plans.reviews.matching import reviews_with_ratings
+from ridelens.plans.reviews.topics import review_topics
 from ridelens.plans.reviews.word_ratings import (
     content_word_effects,
     content_word_study,
@@ -77,7 +87,7 @@ from ridelens.plans.reviews.words import (
     review_vocabulary,
 )
 from ridelens.plans.study import full_study_run
-from ridelens.plans.uploads.loading import csv_type_inference, csv_upload_load
+from ridelens.plans.uploads.loading import csv_type_inference, csv_typed_records, csv_upload_load
 from ridelens.streaming.modelling import stream_model_monitor, stream_rating_profile, stream_score_rides
 from ridelens.streaming.reviews import stream_review_ratings, stream_review_vocabulary
 from ridelens.streaming.rides import stream_driver_activity, stream_ride_ingest, stream_student_rides
@@ -109,6 +119,7 @@ JOBS: dict[str, Job] = {
         content_word_effects,
         top_terms_by_rating,
         review_text_classifier,
+        review_topics,
         review_tokens,
         review_preview,
         review_vocabulary,
@@ -122,6 +133,8 @@ JOBS: dict[str, Job] = {
         driver_age,
         rating_label_crosstab,
         train_test_split,
+        keyless_split,
+        ride_history_features,
         review_coverage,
         rating_by_reviewed,
         rating_by_vehicle_year,
@@ -140,6 +153,8 @@ JOBS: dict[str, Job] = {
         forest_feature_importance,
         predict_high_rating,
         driver_risk_scores,
+        forest_roc_curve,
+        saved_forest_scoring,
         forest_kfold_validation,
         forest_depth_tuning,
         high_rating_classification,
@@ -152,6 +167,7 @@ JOBS: dict[str, Job] = {
         auc_by_rider_group,
         approx_roc_auc,
         score_calibration,
+        model_head_to_head,
         null_distance_audit,
         column_null_audit,
         key_integrity_audit,
@@ -159,6 +175,7 @@ JOBS: dict[str, Job] = {
         validate_rides,
         csv_upload_load,
         csv_type_inference,
+        csv_typed_records,
         stream_rating_profile,
         stream_score_rides,
         stream_model_monitor,

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from ridelens.catalog import JOBS
-from tests.support import plan_of
+from ridelens.plans.quality.validation import judge_rides
+from ridelens.sources.tables import read_tables
+from tests.support import executed_plans, plan_of, settings
 
 
 def scanned_columns(plan):
@@ -52,3 +54,44 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, name):
 @pytest.mark.parametrize("name", ["review_tokens", "review_vocabulary", "review_term_counts", "top_terms_by_rating"])
 def test_a_review_is_tokenised_once(spark, sample_dir, name):
     assert plan_of(JOBS[name](spark, sample_dir)).count("regexp_extract_all") == 1
+
+
+@pytest.fixture
+def plans_of(spark, odd_dir, no_broadcasts):
+    """Runs a job as if its tables were huge, and gives the plans of all its queries but the probes for hot keys."""
+
+    def run(name):
+        fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}
+        with settings(spark, fixed), executed_plans(spark) as plans:
+            JOBS[name](spark, odd_dir).collect()
+        return [plan for plan in plans if "Sample" not in plan]
+
+    return run
+
+
+def n_scans(plan, table):
+    return len(re.findall(rf"Location: .*/{table}\.parquet", plan))
+
+
+def test_the_exploration_reads_the_rides_twice(plans_of):
+    assert sum(n_scans(plan, "rides") for plan in plans_of("exploration_report")) == 2
+
+
+def test_validation_reads_the_rides_once(spark, sample_dir, no_broadcasts):
+    plan = plan_of(judge_rides(*read_tables(spark, sample_dir, "rides", "drivers", "riders")))
+    assert "_salt" in plan and [len(columns) for columns in scanned_columns(plan)] == [1, 1, 7]
+
+
+def test_reviews_are_shuffled_only_for_their_join(spark, sample_dir, no_broadcasts):
+    plan = plan_of(JOBS["reviews_with_ratings"](spark, sample_dir))
+    assert "RoundRobin" not in plan and plan.count("FileScan") == 2
+
+
+def test_feature_vectors_are_neither_sorted_nor_shuffled(plans_of):
+    plans = "\n".join(plans_of("ride_feature_table"))
+    assert "SortAggregate" not in plans and not re.search(r"Exchange\nInput.*features#", plans)
+
+
+def test_the_classification_writes_its_test_rows_once(plans_of):
+    writes = [plan for plan in plans_of("high_rating_classification") if "InsertIntoHadoopFsRelationCommand" in plan]
+    assert len([plan for plan in writes if re.search(r"WriteFiles\nInput.*ride_id#.*high_rating#", plan)]) == 1
