@@ -24,8 +24,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# The distinct words of a chunk are encoded once, so larger chunks are cheaper.
-_CHUNK_BYTES = 12 << 20
+# The encoder goes through all the words that it knows once for each chunk, so larger chunks are cheaper.
+_CHUNK_BYTES = 8 << 20
 
 
 def pack_documents(

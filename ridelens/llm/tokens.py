@@ -1,5 +1,7 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
+import string
+from collections.abc import Container
 from functools import cache
 
 import numpy as np
@@ -10,43 +12,70 @@ from tokenizers.pre_tokenizers import ByteLevel
 from ridelens.llm.arrays import Ragged
 from ridelens.llm.workers import as_strings, text_chunks
 
+_LETTERS = string.ascii_letters.encode()
+_SPACES = string.whitespace.encode()
+
 # The first UTF-8 bytes of all white space beyond ASCII.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 
 # The tokenizer needs about a hundred times the memory of the text that it is given at once.
-_CALL_BYTES = 1 << 19
+_CALL_BYTES = 1 << 18
+
+# An encoder forgets the words that it knows once they and their ids take this much memory.
+_MEMORY_BYTES = 64 << 20
 
 
 class WordwiseEncoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    A byte-level tokenizer never lets a token cross the place before a space that leads a word. Texts are cut there,
-    and only the distinct parts are encoded. With any other kind of tokenizer, texts are encoded whole.
+    A byte-level tokenizer never lets a token run past the end of a word's letters, or into the white space that leads
+    a word. Texts are cut at such places, and only the parts that the encoder has not met before are encoded. With any
+    other kind of tokenizer, texts are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = np.zeros(256, bool)
-        if self._is_plain_byte_level():
-            added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-            self._starts_word[0x21:] = True
-            self._starts_word[[*_SPACE_LEADS, *added]] = False
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._cuts_words = self._is_plain_byte_level()
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text; none for null."""
         content = Ragged.of_binary(texts)
         is_cut = np.zeros(len(content.values) + 1, bool)
-        spaces = np.flatnonzero(content.values[:-1] == 0x20)
-        is_cut[spaces] = self._starts_word[content.values[1:][spaces]]
+        if self._cuts_words:
+            is_cut[1:-2] = self._safe_cuts(content.values.tobytes())
+            # White space at the end of a text does not lead the first word of the next.
+            is_cut[content.offsets - 1] = False
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        parts = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        ids = self._encode_each(parts.dictionary).take(parts.indices)
+        if self._parts.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        # A dictionary lists values in the order in which they first occur, so the known parts keep their numbers.
+        n_known = len(self._parts)
+        numbered = pa.concat_arrays([self._parts, Ragged(content.values, cuts).to_binary()]).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(numbered.dictionary[n_known:])])
+        self._parts = numbered.dictionary
+        ids = self._ids.take(numbered.indices[n_known:])
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, content.offsets)])
 
+    def _forget(self) -> None:
+        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _safe_cuts(self, content: bytes) -> np.ndarray:
+        """For every byte but the first and the last, whether a cut before it leaves the ids as they are."""
+
+        def is_among(members: Container[int]) -> np.ndarray:
+            return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)
+
+        word_starts = set(range(0x21, 0x100)) - _SPACE_LEADS - {token[0] for token in self._added}
+        word_stops = set(range(0x80)).difference(_LETTERS, *self._added)
+        leads_word = is_among(_SPACES)[1:-1] & is_among(word_starts)[2:]
+        return leads_word | (is_among(_LETTERS)[:-2] & is_among(word_stops)[1:-1])
+
     def _encode_each(self, parts: pa.Array) -> pa.LargeListArray:
         ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(parts), np.int64)
         for rows in text_chunks(parts, _CALL_BYTES):
@@ -64,7 +93,8 @@ class WordwiseEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(character.isspace() for token in added for character in token.content)
         )
 
 
