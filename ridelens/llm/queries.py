@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.expressions import text_or_empty, word_count
+from ridelens.llm.fingerprints import fingerprint_documents
 from ridelens.llm.language import learn_languages
 from ridelens.llm.mixing import MAX_SOURCES, Source, mix_sources
 from ridelens.llm.near_duplicates import near_duplicate_groups
@@ -18,7 +19,7 @@ from ridelens.llm.passages import remove_repeated_passages
 from ridelens.llm.quality import COUNTS, check_quality
 from ridelens.llm.sharding import shard_documents
 from ridelens.llm.toxicity import TOXIC_FROM, learn_toxicity
-from ridelens.llm.urls import UrlRule, filter_urls
+from ridelens.llm.urls import UrlRule, filter_urls, url_parts
 from ridelens.operators.small_tables import collect_at_most
 from ridelens.runtime import materialize
 
@@ -31,6 +32,9 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+# Words of gambling, adult, pharmacy, advertising and spam sites. A host name that holds one labels its pages as bad.
+BAD_HOST_WORDS = "ads adult bet bets betting casino pharmacy pills poker porn slots spam viagra xxx".split()
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a data folder."""
@@ -114,10 +118,20 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by ``URL_RULES``, or else by the path templates learned from the rules' verdicts."""
-    judged = filter_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Allow or block each page: by ``URL_RULES``, or else by its path template.
+
+    The pages come without labels, so the templates learn from the rules' verdicts and from ``BAD_HOST_WORDS``.
+    """
+    host, _ = url_parts("url")
+    is_bad = F.when(F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(BAD_HOST_WORDS)), True)
+    judged = filter_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, is_bad)
     return judged.drop("url")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Order MinHash fingerprint of each document."""
+    return fingerprint_documents(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -85,3 +85,11 @@ def test_the_sample_is_judged_without_python_or_its_html(spark, sample_dir):
     corpus.assert_runs_no_python(plan_of(verdicts))
     assert "html" not in plan_of(verdicts)
     assert verdicts.where("template IS NOT NULL").count() == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
+
+
+def test_a_host_with_a_bad_word_is_blocked_once_enough_pages_show_it(spark, tmp_path):
+    hosts = ["big-casino.test"] * 5 + ["poker.test", *["alphabet.test"] * 5]
+    pages = [(i, f"http://{host}/en/{i}") for i, host in enumerate(hosts)]
+    local_table(spark, pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    wanted = [("big-casino.test", "block"), ("poker.test", "allow"), ("alphabet.test", "allow")]
+    assert_rows(url_verdicts(spark, str(tmp_path)).select("host", "verdict").distinct(), wanted)
