@@ -59,37 +59,43 @@ def grouped_overlaps(
 
 
 def matching_ranges(own: np.ndarray, other: np.ndarray, width: int, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where stretches of ``own`` share at least ``min_shared`` shingles with some stretch of ``other``.
+    """Where stretches of ``own`` share at least ``min_shared`` 32-bit shingles with some stretch of ``other``.
 
     Each range, ends included, runs from a shared shingle to a shared shingle. Equal stretches are always found.
     Otherwise a shingle is matched with its first place in ``other`` and counts once, so that no match is overstated.
     """
     if min(len(own), len(other)) < width:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    by_hash = np.argsort(other, kind="stable")
-    places = by_hash.take(np.searchsorted(other[by_hash], own), mode="clip")
+    entries = np.sort(other.astype(np.uint64) << _HALF | np.arange(len(other), dtype=np.uint64))
+    places = _at_or_after(entries, own.astype(np.uint64) << _HALF).astype(np.int32)
     places[other[places] != own] = -1
     n_before = np.concatenate([[0], np.cumsum(places >= 0)])
     starts = np.flatnonzero(n_before[width:] - n_before[:-width] >= min_shared)
     if not len(starts):
         return starts, starts
 
-    is_equal = np.isin(window_hashes(own, width)[starts], window_hashes(other, width))
+    contents = window_hashes(np.concatenate([own, other]), width)
+    is_equal = _at_or_after(np.sort(contents[len(own) :]), contents[starts]) == contents[starts]
     ranges = [np.stack([starts[is_equal], starts[is_equal] + width - 1])]
     doubtful = starts[~is_equal]
-    for some in np.split(doubtful, range(_STRETCHES_AT_ONCE, len(doubtful), _STRETCHES_AT_ONCE)):
+    for first in range(0, len(doubtful), _STRETCHES_AT_ONCE):
+        some = doubtful[first : first + _STRETCHES_AT_ONCE]
         is_shared = _shared_with_one_stretch(sliding_window_view(places, width)[some], min_shared)
         ends = some + np.stack([is_shared.argmax(axis=1), width - 1 - is_shared[:, ::-1].argmax(axis=1)])
         ranges.append(ends[:, is_shared.any(axis=1)])
     return overlaps(*np.concatenate(ranges, axis=1))
 
 
+def _at_or_after(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return ascending.take(ascending.searchsorted(values), mode="clip")
+
+
 def _shared_with_one_stretch(places: np.ndarray, min_shared: int) -> np.ndarray:
     """Which places of each row are among at least ``min_shared`` different ones that one stretch can hold."""
     width = places.shape[1]
     ordered = np.sort(places)
     # Shingles without a match, and second uses of one match, get places far from all others.
-    far = places.max(initial=0) + width * (1 + np.arange(width))
+    far = places.max(initial=0) + width * (1 + np.arange(width, dtype=places.dtype))
     ordered = np.sort(np.where(np.diff(ordered, prepend=-1) == 0, far, ordered))
     lows, highs = ordered[:, : width - min_shared + 1], ordered[:, min_shared - 1 :]
     fits = highs - lows < width

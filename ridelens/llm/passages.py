@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ _CUT_SCHEMA = "text binary, removed_words long, spans array<struct<start: long,
 _SHINGLE_BYTES = 4
 
 # A window's ``place`` packs its centre, and how far before it its first and its last stretch start.
-_REACH_BITS = 16
+_REACH_BITS = 15
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class PassageSearch:
         """The shingles in a stretch."""
         return self.min_words - self.shingle_words + 1
 
-    @property
+    @cached_property
     def min_shared(self) -> int:
         """The shingles that two stretches must share to reach the Jaccard similarity."""
         least = Fraction(str(self.similarity))
