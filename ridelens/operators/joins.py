@@ -15,7 +15,7 @@ MAX_HOT_KEYS = 1000
 
 # Hot keys are spotted in a sample. It only chooses the route that rows take; every row is still joined.
 _PROBE_SHARE = 0.01
-_MIN_PROBE_HITS = 10
+_MIN_PROBE_HITS = 2
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -59,8 +59,10 @@ class HotKeys:
         few = dimension.where(self.matches() & F.col(self.column).isNotNull())
         return joined.unionByName(hot.join(F.broadcast(few), self.column, how))
 
-    def salted_join(self, facts: DataFrame, dimension: DataFrame, how: JoinType) -> DataFrame:
-        """Join in one pass over each side. Every input partition sends its hot rows to a task of its own choice.
+    def salted_join(
+        self, facts: DataFrame, dimension: DataFrame, how: JoinType, spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join in one pass over each side. Hot rows are dealt out by their input partition and ``spread_by``.
 
         Only the dimension rows of hot keys are replicated. The salt does not depend on the order of the rows,
         so a task that is run again deals them out as before.
@@ -68,7 +70,8 @@ class HotKeys:
         if not self.values:
             return facts.join(dimension, self.column, how)
         n_salts = shuffle_partitions(facts.sparkSession)
-        salt = F.when(self.matches(), F.spark_partition_id() % n_salts).otherwise(0)
+        offset = F.hash(*spread_by).cast("long") if spread_by else 0
+        salt = F.when(self.matches(), F.pmod(F.spark_partition_id() + offset, n_salts).cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self.matches(), n_salts - 1).otherwise(0)))
         # Salted keys are still heavy, so they get room enough that few of them meet in one task.
         spread = facts.withColumn("_salt", salt).repartition(2 * n_salts, self.column, "_salt")
@@ -81,15 +84,18 @@ def lookup(
     key: str,
     how: JoinType = "inner",
     skewed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each fact the columns of the one dimension row that has its key.
+    """Join facts to a dimension that has one row, or only a few, for each key.
 
     Spark broadcasts a small dimension by itself. Otherwise the hot keys are salted. If ``facts`` is costly to
-    compute, ``skewed_like`` names a cheaper table in which to look for those keys.
+    compute, ``skewed_like`` names a cheaper table in which to look for those keys. If the rows of one key lie
+    together, ``spread_by`` names columns in which they differ.
     """
     if is_broadcastable(dimension):
         return facts.join(dimension, key, how)
-    return HotKeys.of(facts if skewed_like is None else skewed_like, key).salted_join(facts, dimension, how)
+    hot = HotKeys.of(facts if skewed_like is None else skewed_like, key)
+    return hot.salted_join(facts, dimension, how, spread_by)
 
 
 def narrowed_to(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
