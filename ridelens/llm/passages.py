@@ -93,11 +93,11 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         return pa.array(list(map(_cut, texts.to_pylist(), spans.to_pylist())), _CUT)
 
     rows = wrapped(docs, id=F.col("doc_id"), version=F.xxhash64("text")).join(spans, ["id", "version"], "left")
-    is_cut = F.col("spans").isNotNull()
-    to_cut = F.when(is_cut, F.col("row.text").cast("binary"))
-    done = rows.select("row", array_function(docs.sparkSession, cut, _CUT_SCHEMA)(to_cut, "spans").alias("cut"))
-    text = F.coalesce(F.col("cut.text").cast("string"), "row.text").alias("text")
-    return unwrapped(done.select("row", text, "cut.removed_words", "cut.spans"), "text", "removed_words", "spans")
+    to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
+    # Unpacking the result with a generator keeps a later filter on it from calling the function a second time.
+    done = rows.select("row", F.inline(F.array(array_function(docs.sparkSession, cut, _CUT_SCHEMA)(to_cut, "spans"))))
+    text = F.coalesce(F.col("text").cast("string"), "row.text")
+    return unwrapped(done.withColumn("text", text), "text", "removed_words", "spans")
 
 
 def _colliding_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -137,7 +137,8 @@ def _windows_of(batch: pa.RecordBatch, search: PassageSearch) -> list[np.ndarray
 def _borrowed(colliding: DataFrame) -> DataFrame:
     """For each document, its borrowed ``windows``: at most about 2 * n_hashes for every stretch that it is long."""
     own = F.struct("id", "place")
-    matched = lookup(colliding, colliding.groupBy("minhash").agg(F.min(own).alias("first")), "minhash")
+    firsts = colliding.groupBy("minhash").agg(F.min(own).alias("first"))
+    matched = lookup(colliding, firsts, "minhash", spread_by=["id"])
     # The MinHash tells equal windows of different hash functions from those of repeated rows, which count once.
     window = F.struct("place", F.col("first.id").alias("source"), F.col("first.place").alias("source_place"), "minhash")
     return matched.where(own != F.col("first")).groupBy("id").agg(F.collect_set(window).alias("windows"))
@@ -194,7 +195,7 @@ def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -
     sources = shingles.select(F.col("id").alias("source"), "shingles")
     start, end = (F.col(name) * _SHINGLE_BYTES for name in ("source_start", "source_end"))
     excerpt = F.substring("shingles", (start + 1).cast("int"), (end - start).cast("int")).alias("excerpt")
-    loaded = lookup(candidates, sources, "source", "left").groupBy("id")
+    loaded = lookup(candidates, sources, "source", "left", spread_by=["id"]).groupBy("id")
     gathered = loaded.agg(F.collect_list(F.struct("first", "last", excerpt)).alias("candidates"))
 
     def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -237,7 +238,8 @@ def _verify_text(own: np.ndarray, candidates: list[dict], search: PassageSearch)
 def _spans(findings: DataFrame) -> DataFrame:
     """For each text, the verified passages and the hidden stretches that an earlier document holds word for word."""
     hidden = findings.where(F.col("content").isNotNull())
-    earliest = lookup(hidden, hidden.groupBy("content").agg(F.min("id").alias("earliest")), "content")
+    holders = hidden.groupBy("content").agg(F.min("id").alias("earliest"))
+    earliest = lookup(hidden, holders, "content", spread_by=["id"])
     repeated = earliest.where(F.col("id") > F.col("earliest")).select(*findings.columns)
     ranges = findings.where(F.col("content").isNull()).union(repeated)
     return ranges.groupBy("id", "version").agg(F.collect_list(F.array("start", "end")).alias("spans"))
