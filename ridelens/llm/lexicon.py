@@ -25,6 +25,8 @@ _MIN_PRECISION = 0.5
 # How many of all terms may be expected to pass as proven insults by chance.
 _CHANCE_PASSES = 0.1
 
+_IDLE_STEM_SHARE = 0.8
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -43,9 +45,8 @@ class Lexicon:
     def read(self, word: str) -> int:
         """The marks of a lower-case word and of its stems."""
         marks = self.marks.get(word, 0)
-        for length in STEM_LENGTHS:
-            if len(word) > length:
-                marks |= self.marks.get(f"{word[:length]}*", 0)
+        for stem in _stems_of(word):
+            marks |= self.marks.get(stem, 0)
         return marks
 
     def may_offend(self, text: str) -> bool:
@@ -77,10 +78,11 @@ def learn_insults(examples: DataFrame) -> list[str]:
     counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.count_if("toxic").alias("n_toxic"))
     precise = counts.where((F.col("n_toxic") >= 2) & (F.col("n_toxic") >= _MIN_PRECISION * F.col("n")))
     ranked = precise.select("term", _evidence(n_toxic / n_examples).alias("evidence"))
-    evidence = dict(ranked.orderBy(F.desc("evidence"), "term").limit(MAX_LEARNED_TERMS).collect())
+    best = dict(ranked.orderBy(F.desc("evidence"), "term").limit(MAX_LEARNED_TERMS).collect())
 
     # Every example brings terms of its own, up to about a hundred; a rough count is enough under a logarithm.
     enough = math.log(100 * n_examples / _CHANCE_PASSES)
+    evidence = _without_idle_stems(best, enough)
     proven = [term for term, amount in evidence.items() if amount >= enough]
     rows = [(term, amount >= enough) for term, amount in evidence.items()]
     candidates = F.broadcast(local_table(examples.sparkSession, rows, "term string, is_proven boolean"))
@@ -90,6 +92,10 @@ def learn_insults(examples: DataFrame) -> list[str]:
     return sorted(proven + _cover(open_examples, evidence))
 
 
+def _stems_of(word: str) -> list[str]:
+    return [f"{word[:length]}*" for length in STEM_LENGTHS if len(word) > length]
+
+
 def _terms_of(text: str) -> Column:
     def with_stems(words: Column) -> Column:
         def stems(length: int) -> Column:
@@ -109,6 +115,18 @@ def _evidence(toxic_share: float) -> Column:
     return F.when(for_toxic > 0, for_toxic + for_clean).otherwise(0.0)
 
 
+def _without_idle_stems(evidence: Mapping[str, float], enough: float) -> dict[str, float]:
+    """Drop the stems that owe nearly all their evidence to one proven word, and so say nothing about any other."""
+    idle = {
+        stem
+        for word, amount in evidence.items()
+        if amount >= enough and not word.endswith("*")
+        for stem in _stems_of(word)
+        if amount >= _IDLE_STEM_SHARE * evidence.get(stem, 0)
+    }
+    return {term: amount for term, amount in evidence.items() if term not in idle}
+
+
 def _cover(examples: list[list[str]], evidence: Mapping[str, float]) -> list[str]:
     """Greedy set cover. Of terms that explain as many examples, the best evidenced wins, then the shortest."""
     holders: dict[str, set[int]] = {}

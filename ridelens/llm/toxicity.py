@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.arrays import odd_multipliers, shingle_hashes
 from ridelens.llm.clause_grammar import (
     CLAUSE_BIAS,
     CLAUSE_BREAK,
@@ -27,7 +28,7 @@ from ridelens.llm.clause_grammar import (
 )
 from ridelens.llm.expressions import with_fields
 from ridelens.llm.lexicon import Lexicon, learn_insults
-from ridelens.llm.workers import array_function, as_strings, text_chunks
+from ridelens.llm.workers import array_function, as_strings, map_batches, text_chunks
 from ridelens.runtime import Scratch
 
 TOXIC_FROM = 0.3
@@ -42,6 +43,9 @@ _POWER_DOUBT = 1.0
 
 _SHORT_TEXT_CHARS = 200
 
+# Copies among the examples are recognised by this many MinHashes of their five-word shingles.
+_COPY_HASHES = 16
+
 # Changes that fitting tries for each parameter, in standard deviations.
 _STEPS = np.linspace(-1.3, 1.3, 41) ** 3
 _FITTING_SWEEPS = 20
@@ -101,8 +105,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     """Learn from the documents whose ``doc_id`` has a ``toxic`` value, 0 or 1, in ``labels``.
 
     At most ``max_examples`` labels are used, those with the smallest hashes of their ids. Null labels and ids are
-    skipped, an id counts once however often it is repeated, and it is toxic if any of its labels says so. Without
-    labels the result is the default model.
+    skipped, an id counts once however often it is repeated, and it is toxic if any of its labels says so. Of
+    examples that are mostly copies of each other, one is used. Without labels the result is the default model.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     once = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
@@ -110,7 +114,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     labelled = docs.select("doc_id", "text").join(sample, "doc_id").withColumnRenamed("doc_id", "example")
 
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.write(labelled.groupBy("example", "toxic").agg(F.max("text").alias("text")))
+        texts = scratch.write(labelled.groupBy("example", "toxic").agg(F.max("text").alias("text")))
+        examples = texts.join(F.broadcast(scratch.write(_originals(texts))), "example")
         lexicon = Lexicon.with_insults(learn_insults(examples))
         outcomes = ToxicityModel(lexicon).score(examples).select("matches", F.length("text"), "toxic").collect()
 
@@ -119,6 +124,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     return _fitted(ToxicityModel(lexicon, base_rate=base_rate), [row for row in outcomes if row.matches])
 
 
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that are the first to have most of their MinHashes.
+
+    Otherwise the many copies of one toxic text would make every rare word in it look like an insult.
+    """
+
+    def minhashes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in text_chunks(batch["text"]):
+            shingles = shingle_hashes(batch["text"][rows], 5)
+            for number, factor in enumerate(odd_multipliers(_COPY_HASHES, 0)):
+                smallest = shingles.reduce(np.minimum, shingles.values * factor).view(np.int64) + number
+                yield pa.record_batch({"example": batch["example"][rows], "minhash": smallest})
+
+    hashed = map_batches(examples.select("example", "text"), minhashes, "example long, minhash long")
+    firsts = hashed.groupBy("minhash").agg(F.min("example").alias("example"))
+    return firsts.groupBy("example").count().where(F.col("count") > _COPY_HASHES / 2).select("example")
+
+
 def _fitted(model: ToxicityModel, outcomes: list[tuple[Mapping[str, int], int, bool]]) -> ToxicityModel:
     """The most probable weights and powers, given the matches, length and label of each example with a match.
 

@@ -67,8 +67,17 @@ def test_labels_teach_new_insults_and_what_negation_means(spark, negated_label):
     assert [int(row.score >= TOXIC_FROM) for row in scored] == labels
 
 
+def test_copies_of_one_toxic_text_do_not_make_insults_of_its_other_words(spark):
+    bodies, labels = examples(400, {"yuk": 1} | dict.fromkeys("abcdefgh", 0))
+    copies = [text(["harmless", "yuk"], prose(9999, 100), [f"copy{number}"]) for number in range(50)]
+    labelled = local_table(spark, enumerate(labels + [1] * len(copies)), LABELS)
+    lexicon = learn_toxicity(documents(spark, bodies + copies), labelled).lexicon
+    assert (lexicon.read("yuk"), lexicon.read("harmless")) == (Mark.INSULT, 0)
+
+
 def test_only_the_allowed_number_of_labels_is_used(spark):
-    docs, labels = documents(spark, ["plain"] * 100), local_table(spark, [(i, 0) for i in range(100)], LABELS)
+    docs = documents(spark, [text(prose(i, 9)) for i in range(100)])
+    labels = local_table(spark, [(i, 0) for i in range(100)], LABELS)
     assert learn_toxicity(docs, labels, max_examples=30).base_rate == pytest.approx(0.2 / (30 + 20))
 
 
