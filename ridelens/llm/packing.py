@@ -25,7 +25,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # The encoder goes through all the words that it knows once for each chunk, so larger chunks are cheaper.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 def pack_documents(
@@ -56,6 +56,7 @@ def pack_documents(
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batch["text"], _CHUNK_BYTES):
             yield _cut_pieces(batch["doc_id"][rows], load_encoder(path).encode(batch["text"][rows]), capacity, end_id)
+            pa.default_memory_pool().release_unused()
 
     dealt = map_batches(texts, cut, f"{_PIECES}, repeat long")
     group = F.pmod(F.xxhash64("doc_id", "piece", "length", "repeat"), n_groups)

@@ -21,8 +21,8 @@ _SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 # The tokenizer needs about a hundred times the memory of the text that it is given at once.
 _CALL_BYTES = 1 << 18
 
-# An encoder forgets the words that it knows once they and their ids take this much memory.
-_MEMORY_BYTES = 64 << 20
+# Once the known words and their ids take this much memory, the later half, which are the rarer, is forgotten.
+_MEMORY_BYTES = 24 << 20
 
 
 class WordwiseEncoder:
@@ -39,7 +39,7 @@ class WordwiseEncoder:
         self._tokenizer.no_padding()
         self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts_words = self._is_plain_byte_level()
-        self._forget()
+        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text; none for null."""
@@ -53,7 +53,7 @@ class WordwiseEncoder:
         cuts = np.flatnonzero(is_cut)
 
         if self._parts.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+            self._parts, self._ids = (known[: len(known) // 2] for known in (self._parts, self._ids))
         # A dictionary lists values in the order in which they first occur, so the known parts keep their numbers.
         n_known = len(self._parts)
         numbered = pa.concat_arrays([self._parts, Ragged(content.values, cuts).to_binary()]).dictionary_encode()
@@ -62,9 +62,6 @@ class WordwiseEncoder:
         ids = self._ids.take(numbered.indices[n_known:])
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, content.offsets)])
 
-    def _forget(self) -> None:
-        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-
     def _safe_cuts(self, content: bytes) -> np.ndarray:
         """For every byte but the first and the last, whether a cut before it leaves the ids as they are."""
 
