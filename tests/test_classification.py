@@ -143,14 +143,15 @@ def test_a_large_training_set_gives_the_same_kind_of_forest(spark):
 
     forest = predictions.fit_high_rating_forest(training_rows, STUDY_DAY)
     scored = forest.score(STANDARD_SPLIT.test_rows(examples)).select(F.col("probability")[1], "high_rating").toPandas()
-    assert auc(scored.iloc[:, 0], scored.high_rating) > auc(least_squares(fit_on, held_out), held_out.high_rating) - 0.03
+    bar = auc(least_squares(fit_on, held_out), held_out.high_rating)
+    assert auc(scored.iloc[:, 0], scored.high_rating) > bar - 0.03
     raw = forest.layout.encode(training_rows.repartition(8, "ride_id"))
     plain = RandomForestClassifier(labelCol="high_rating", numTrees=100, seed=1).fit(raw)
     assert forest.importances() == pytest.approx(Forest(forest.layout, {}, plain).importances(), abs=0.1)
 
 
 def test_the_bootstrap_draws_single_examples_however_many_are_equal(spark):
-    examples = spark.range(400_000).select(F.lit(0.0).alias("x"), F.lit("a").alias("kind"), (F.col("id") % 2).alias("y"))
+    examples = spark.range(400_000).selectExpr("0D AS x", "'a' AS kind", "id % 2 AS y")
     with forest_trainer(examples, TOY_FEATURES, "y") as trainer:
         trees = trainer.fit({"numTrees": 30, "maxDepth": 0}).trees.trees
     shares = [tree.predictProbability(Vectors.dense([0.0]))[1] for tree in trees]

@@ -39,7 +39,8 @@ def test_topics_beat_grouping_by_the_commonest_terms(spark, sample_dir):
     with connect(sample_dir) as connection:
         stop_words = {word for (word,) in connection.sql("FROM stop_words").fetchall()}
     reviews = review_topics(spark, sample_dir).toPandas()
-    terms = reviews.review.map(lambda text: tuple(sorted(set(re.findall(r"(?a)\w+", (text or "").lower())) - stop_words)))
+    words = reviews.review.map(lambda text: re.findall(r"(?a)\w+", (text or "").lower()))
+    terms = words.map(lambda used: tuple(sorted(set(used) - stop_words)))
     assert (reviews.topic.isna() == (terms.map(len) == 0)).all() and reviews.groupby(terms).topic.nunique().max() == 1
 
     terms, topics = terms[reviews.topic.notna()], reviews.topic.dropna()
