@@ -13,7 +13,7 @@ from ridelens.plans import study
 from ridelens.sources.results import latest_results
 from ridelens.sources.tables import SchemaError
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, connect
+from tests.support import assert_matches_sql, assert_rows, connect, rows_of
 
 
 def test_a_stopped_study_resumes_without_redoing_finished_jobs(spark, odd_dir, tmp_path, monkeypatch):
