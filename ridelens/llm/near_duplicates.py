@@ -203,7 +203,8 @@ def _unsettled_members(leaves: DataFrame, components: DataFrame, scratch: Scratc
     )
     mixed = scratch.write(regions.where(F.col("n_components") > 1))
     is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
-    return lookup(members, mixed, "region", skewed_like=leaves).select("region", "id", "home", is_stray)
+    unsettled = lookup(members, mixed, "region", skewed_like=leaves, spread_by=["id"])
+    return unsettled.select("region", "id", "home", is_stray)
 
 
 def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
@@ -215,14 +216,14 @@ def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: LshForest, s
     kinds = unsettled.groupBy("id").agg(F.xxhash64(F.min("home"), F.bool_or("is_stray")).alias("kind"))
     sized = scratch.write(kinds.join(sets.drop("shingles"), "id"))
     n_blocks = F.ceil(F.greatest(F.count("*") / forest.block_documents, F.sum("n_shingles") / forest.block_shingles))
-    counted = lookup(sized, sized.groupBy("kind").agg(n_blocks.alias("n_blocks")), "kind")
+    counted = lookup(sized, sized.groupBy("kind").agg(n_blocks.alias("n_blocks")), "kind", spread_by=["id"])
     blocks = counted.select("id", F.xxhash64("kind", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block"))
     placed = scratch.write(unsettled.join(blocks, "id").withColumn("side", F.xxhash64("region", "is_stray")))
 
     # Strays meet every block of their region. The others meet only the blocks that have a stray in it.
     met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_stray")))).alias("met_by")
     offers = placed.select("region", "block", met_by).select(F.xxhash64("region", "met_by"), "block")
-    meetings = lookup(placed, offers.toDF("side", "other").distinct(), "side")
+    meetings = lookup(placed, offers.toDF("side", "other").distinct(), "side", spread_by=["id"])
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     tiles = meetings.select("id", tile).distinct().join(sets, "id").groupBy("tile")
     return tiles.applyInArrow(lambda members: _tile_links(members, forest), "a long, b long")
