@@ -8,7 +8,8 @@ A *region* is a run of one tree that shares at least the first few hashes.
    prefix. The depth at which candidates are taken so adapts itself: deep in a crowded region, shallow in a sparse one.
    That links a group of any size with a number of comparisons in proportion to it.
 2. A region that still holds more than one component is searched exactly, in tiles of bounded size. Members of its
-   largest component are not compared with each other again.
+   largest component are not compared with each other again. Nor, in a crowded region, are documents with so much text
+   of their own that they cannot be linked, such as pages that only share a template.
 
 Every link is confirmed on the full shingle sets. One is missed only if the two documents share no region at all: with
 the default forest, about twice in a million pairs at similarity 0.75, and far less often above it.
@@ -24,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions.numeric import varies
 from ridelens.llm.arrays import Ragged, mix, odd_multipliers, run_starts, shingle_hashes
 from ridelens.llm.components import connected_components, local_components
 from ridelens.llm.expressions import unwrapped, wrapped
@@ -35,6 +37,11 @@ _HASH_BYTES = 2
 _CHUNK_BYTES = 1 << 19
 _TILE_COLUMNS = 4096
 
+# A link that is still to be found needs both of these roles at its two ends, in any distribution: a stray is outside
+# the largest component of the region, and a leader shares enough shingles to be linked with a set of its own size.
+_STRAY, _LEADER = 1, 2
+_BOTH_ROLES = _STRAY | _LEADER
+
 
 @dataclass(frozen=True)
 class LshForest:
@@ -46,8 +53,9 @@ class LshForest:
     # Hashes that the members of a region share, and further hashes by which they are sorted within it.
     region_depth: int = 5
     sorted_depth: int = 8
-    # These three only divide the work between the two steps and among tasks.
+    # These four only divide the work between the steps and among tasks.
     n_neighbours: int = 4
+    crowded_from: int = 100
     block_documents: int = 500
     block_shingles: int = 500_000
     seed: int = 0
@@ -76,9 +84,9 @@ def near_duplicate_groups(docs: DataFrame, forest: LshForest = LshForest()) -> D
         sets = scratch.write(_shingle_sets(texts.join(leaves.select("id").distinct(), "id"), forest))
 
         components = connected_components(_neighbour_links(leaves, sets, forest), scratch)
-        unsettled = scratch.write(_unsettled_members(leaves, components, scratch))
+        unsettled = scratch.write(_unsettled_members(leaves, components, forest, scratch))
         if not unsettled.isEmpty():
-            further = _remaining_links(unsettled, sets, forest, scratch)
+            further = _remaining_links(_with_roles(unsettled, sets, forest, scratch), sets, forest, scratch)
             components = connected_components(components.toDF("a", "b").union(further), scratch)
 
         firsts = _with_component(usable.groupBy("digest").agg(F.min("id").alias("id")), components)
@@ -193,35 +201,53 @@ def _with_component(table: DataFrame, components: DataFrame) -> DataFrame:
     return table.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _unsettled_members(leaves: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of regions with several components. Those outside a region's largest are strays there."""
+def _unsettled_members(leaves: DataFrame, components: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
+    """The members of regions with several components, each with the region's smallest and largest component."""
     members = _with_component(leaves.select("region", "id"), components)
     regions = members.groupBy("region", "component").count().groupBy("region").agg(
         F.count("*").alias("n_components"),
+        (F.sum("count") >= forest.crowded_from).alias("is_crowded"),
         F.min("component").alias("home"),
         F.max_by("component", F.struct("count", "component")).alias("largest"),
     )
-    mixed = scratch.write(regions.where(F.col("n_components") > 1))
-    is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
-    unsettled = lookup(members, mixed, "region", skewed_like=leaves, spread_by=["id"])
-    return unsettled.select("region", "id", "home", is_stray)
+    mixed = scratch.write(regions.where(F.col("n_components") > 1).drop("n_components"))
+    return lookup(members, mixed, "region", skewed_like=leaves, spread_by=["id"])
+
+
+def _with_roles(unsettled: DataFrame, sets: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
+    """Give each member its ``role``, and drop from crowded regions those that can have no further link there.
+
+    A document shares no more with any other component of the crowd than with all of them together, and that number
+    is counted in time proportional to the text. In other regions everyone is taken for a leader.
+    """
+    crowd = unsettled.where("is_crowded").select("id", "component").distinct().join(sets, "id")
+    uses = scratch.write(crowd.select("id", "component", "n_shingles", F.explode("shingles").alias("shingle")))
+    shared = uses.groupBy("shingle").agg(varies("component").alias("is_shared")).where("is_shared")
+    counted = lookup(uses, shared, "shingle", spread_by=["id"]).groupBy("id", "n_shingles").count()
+    most, size = F.col("count"), F.col("n_shingles")
+    linkable = counted.where(forest.links(most, size, most)).select("id", forest.links(most, size, size).alias("leads"))
+
+    leads = F.when(F.col("is_crowded"), F.col("leads")).otherwise(True)
+    role = (F.col("component") != F.col("largest")).cast("int") * _STRAY + leads.cast("int") * _LEADER
+    members = unsettled.join(linkable, "id", "left").select("region", "id", "home", role.alias("role"))
+    return scratch.write(members.dropna())
 
 
 def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
-    """Compare every stray with all members of its region, without listing the pairs.
+    """Compare the members of each region whose roles complete each other, without listing the pairs.
 
     Each document is put in one block, with others from the same part of the forest. A tile is a pair of blocks, and a
     document's set is sent only to the tiles in which it has someone to meet, however many trees bring the two together.
     """
-    kinds = unsettled.groupBy("id").agg(F.xxhash64(F.min("home"), F.bool_or("is_stray")).alias("kind"))
+    kinds = unsettled.groupBy("id").agg(F.xxhash64(F.min("home"), F.bit_or("role")).alias("kind"))
     sized = scratch.write(kinds.join(sets.drop("shingles"), "id"))
     n_blocks = F.ceil(F.greatest(F.count("*") / forest.block_documents, F.sum("n_shingles") / forest.block_shingles))
     counted = lookup(sized, sized.groupBy("kind").agg(n_blocks.alias("n_blocks")), "kind", spread_by=["id"])
     blocks = counted.select("id", F.xxhash64("kind", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block"))
-    placed = scratch.write(unsettled.join(blocks, "id").withColumn("side", F.xxhash64("region", "is_stray")))
+    placed = scratch.write(unsettled.join(blocks, "id").withColumn("side", F.xxhash64("region", "role")))
 
-    # Strays meet every block of their region. The others meet only the blocks that have a stray in it.
-    met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_stray")))).alias("met_by")
+    every_role = F.sequence(F.lit(0), F.lit(_BOTH_ROLES))
+    met_by = F.explode(F.filter(every_role, lambda role: role.bitwiseOR(F.col("role")) == _BOTH_ROLES)).alias("met_by")
     offers = placed.select("region", "block", met_by).select(F.xxhash64("region", "met_by"), "block")
     meetings = lookup(placed, offers.toDF("side", "other").distinct(), "side", spread_by=["id"])
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")

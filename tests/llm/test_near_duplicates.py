@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from ridelens.llm import near_duplicates as forest_module
 from ridelens.llm.arrays import shingle_hashes
 from ridelens.llm.components import connected_components
 from ridelens.llm.near_duplicates import LshForest, drop_near_duplicates, near_duplicate_groups
@@ -61,11 +62,28 @@ def test_no_link_is_lost_in_a_crowded_region(spark, no_broadcasts):
     texts += [text(base[:70], prose(i, 30)) for i in range(100, 250)]
     rng.shuffle(texts)
     # One neighbour, small blocks and small batches leave most of the work to the tiles, and split every region.
+    forest = LshForest(n_neighbours=1, crowded_from=20, block_documents=40)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        groups = near_duplicate_groups(documents(spark, texts), LshForest(n_neighbours=1, block_documents=40))
+        groups = near_duplicate_groups(documents(spark, texts), forest)
     assert_rows(groups, brute_force_groups(texts))
 
 
+@pytest.mark.parametrize("has_bare_template", [False, True])
+def test_pages_that_share_a_template_are_not_compared_in_pairs(spark, monkeypatch, has_bare_template):
+    template = prose(1, 84)
+    texts = [text(template, prose(i, 20 + i % 20)) for i in range(100, 700)] + [text(template)] * has_bare_template
+    n_sent, tile_links = spark.sparkContext.accumulator(0), forest_module._tile_links
+
+    def counting(members, forest):
+        n_sent.add(len(members))
+        return tile_links(members, forest)
+
+    monkeypatch.setattr(forest_module, "_tile_links", counting)
+    groups = near_duplicate_groups(documents(spark, texts), LshForest(crowded_from=2, block_documents=10))
+    assert_rows(groups, brute_force_groups(texts))
+    assert 0 < n_sent.value < len(texts) if has_bare_template else n_sent.value == 0
+
+
 @pytest.mark.parametrize("links_per_task", [60, 10_000])
 def test_components_of_paths_stars_and_loops(spark, links_per_task):
     links = [(i, i + 1) for i in range(100)] + [(500, i) for i in range(200, 400)] + [(600, 600), (701, 700)] * 2
