@@ -111,6 +111,7 @@ class KeyedTable:
         with publishing(self.spark, self.path, snapshot=not parts, batch_id=batch_id, parts=parts) as version:
             parted.write.partitionBy("part_name").parquet(version.path("rows"))
             stored = self.spark.read.schema(parted.schema).parquet(version.path("rows"))
+            # The notes are written when the block ends, so they include these layers.
             for part, n_rows in stored.groupBy("part_name").count().collect():
                 folder = version.path(f"rows/part_name={part}").removeprefix(f"{self.path}/")
                 parts.setdefault(part, []).append(Layer(folder, n_rows))
