@@ -244,14 +244,16 @@ def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: LshForest, s
     n_blocks = F.ceil(F.greatest(F.count("*") / forest.block_documents, F.sum("n_shingles") / forest.block_shingles))
     counted = lookup(sized, sized.groupBy("kind").agg(n_blocks.alias("n_blocks")), "kind", spread_by=["id"])
     blocks = counted.select("id", F.xxhash64("kind", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block"))
-    placed = scratch.write(unsettled.join(blocks, "id").withColumn("side", F.xxhash64("region", "role")))
+    teams = unsettled.join(blocks, "id").groupBy("region", "role", "block").agg(F.collect_list("id").alias("ids"))
+    placed = scratch.write(teams.withColumn("side", F.xxhash64("region", "role")))
 
     every_role = F.sequence(F.lit(0), F.lit(_BOTH_ROLES))
     met_by = F.explode(F.filter(every_role, lambda role: role.bitwiseOR(F.col("role")) == _BOTH_ROLES)).alias("met_by")
     offers = placed.select("region", "block", met_by).select(F.xxhash64("region", "met_by"), "block")
-    meetings = lookup(placed, offers.toDF("side", "other").distinct(), "side", spread_by=["id"])
+    meetings = lookup(placed, offers.toDF("side", "other").distinct(), "side", spread_by=["block"])
+    sent = meetings.groupBy("block", "other").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    tiles = meetings.select("id", tile).distinct().join(sets, "id").groupBy("tile")
+    tiles = sent.select(F.explode("ids").alias("id"), tile).join(sets, "id").groupBy("tile")
     return tiles.applyInArrow(lambda members: _tile_links(members, forest), "a long, b long")
 
 
