@@ -8,8 +8,8 @@ A *region* is a run of one tree that shares at least the first few hashes.
    prefix. The depth at which candidates are taken so adapts itself: deep in a crowded region, shallow in a sparse one.
    That links a group of any size with a number of comparisons in proportion to it.
 2. A region that still holds more than one component is searched exactly, in tiles of bounded size. Members of its
-   largest component are not compared with each other again. Nor, in a crowded region, are documents with so much text
-   of their own that they cannot be linked, such as pages that only share a template.
+   largest component are not compared with each other again. Nor are documents with so much text of their own that
+   they cannot be linked, such as pages that only share a template.
 
 Every link is confirmed on the full shingle sets. One is missed only if the two documents share no region at all: with
 the default forest, about twice in a million pairs at similarity 0.75, and far less often above it.
@@ -53,9 +53,8 @@ class LshForest:
     # Hashes that the members of a region share, and further hashes by which they are sorted within it.
     region_depth: int = 5
     sorted_depth: int = 8
-    # These four only divide the work between the steps and among tasks.
+    # These three only divide the work between the steps and among tasks.
     n_neighbours: int = 4
-    crowded_from: int = 100
     block_documents: int = 500
     block_shingles: int = 500_000
     seed: int = 0
@@ -84,7 +83,7 @@ def near_duplicate_groups(docs: DataFrame, forest: LshForest = LshForest()) -> D
         sets = scratch.write(_shingle_sets(texts.join(leaves.select("id").distinct(), "id"), forest))
 
         components = connected_components(_neighbour_links(leaves, sets, forest), scratch)
-        unsettled = scratch.write(_unsettled_members(leaves, components, forest, scratch))
+        unsettled = scratch.write(_unsettled_members(leaves, components, scratch))
         if not unsettled.isEmpty():
             further = _remaining_links(_with_roles(unsettled, sets, forest, scratch), sets, forest, scratch)
             components = connected_components(components.toDF("a", "b").union(further), scratch)
@@ -201,12 +200,11 @@ def _with_component(table: DataFrame, components: DataFrame) -> DataFrame:
     return table.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _unsettled_members(leaves: DataFrame, components: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
+def _unsettled_members(leaves: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of regions with several components, each with the region's smallest and largest component."""
     members = _with_component(leaves.select("region", "id"), components)
     regions = members.groupBy("region", "component").count().groupBy("region").agg(
         F.count("*").alias("n_components"),
-        (F.sum("count") >= forest.crowded_from).alias("is_crowded"),
         F.min("component").alias("home"),
         F.max_by("component", F.struct("count", "component")).alias("largest"),
     )
@@ -215,22 +213,20 @@ def _unsettled_members(leaves: DataFrame, components: DataFrame, forest: LshFore
 
 
 def _with_roles(unsettled: DataFrame, sets: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
-    """Give each member its ``role``, and drop from crowded regions those that can have no further link there.
+    """Give each member its ``role``, and drop those that can have no further link.
 
-    A document shares no more with any other component of the crowd than with all of them together, and that number
-    is counted in time proportional to the text. In other regions everyone is taken for a leader.
+    A document shares no more with any other unsettled component than with all of them together, and that number is
+    counted in time proportional to the text.
     """
-    crowd = unsettled.where("is_crowded").select("id", "component").distinct().join(sets, "id")
-    uses = scratch.write(crowd.select("id", "component", "n_shingles", F.explode("shingles").alias("shingle")))
+    held = unsettled.select("id", "component").distinct().join(sets, "id")
+    uses = scratch.write(held.select("id", "component", "n_shingles", F.explode("shingles").alias("shingle")))
     shared = uses.groupBy("shingle").agg(varies("component").alias("is_shared")).where("is_shared")
     counted = lookup(uses, shared, "shingle", spread_by=["id"]).groupBy("id", "n_shingles").count()
     most, size = F.col("count"), F.col("n_shingles")
     linkable = counted.where(forest.links(most, size, most)).select("id", forest.links(most, size, size).alias("leads"))
 
-    leads = F.when(F.col("is_crowded"), F.col("leads")).otherwise(True)
-    role = (F.col("component") != F.col("largest")).cast("int") * _STRAY + leads.cast("int") * _LEADER
-    members = unsettled.join(linkable, "id", "left").select("region", "id", "home", role.alias("role"))
-    return scratch.write(members.dropna())
+    role = (F.col("component") != F.col("largest")).cast("int") * _STRAY + F.col("leads").cast("int") * _LEADER
+    return scratch.write(unsettled.join(linkable, "id").select("region", "id", "home", role.alias("role")))
 
 
 def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:

@@ -62,7 +62,7 @@ def test_no_link_is_lost_in_a_crowded_region(spark, no_broadcasts):
     texts += [text(base[:70], prose(i, 30)) for i in range(100, 250)]
     rng.shuffle(texts)
     # One neighbour, small blocks and small batches leave most of the work to the tiles, and split every region.
-    forest = LshForest(n_neighbours=1, crowded_from=20, block_documents=40)
+    forest = LshForest(n_neighbours=1, block_documents=40)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         groups = near_duplicate_groups(documents(spark, texts), forest)
     assert_rows(groups, brute_force_groups(texts))
@@ -79,7 +79,7 @@ def test_pages_that_share_a_template_are_not_compared_in_pairs(spark, monkeypatc
         return tile_links(members, forest)
 
     monkeypatch.setattr(forest_module, "_tile_links", counting)
-    groups = near_duplicate_groups(documents(spark, texts), LshForest(crowded_from=2, block_documents=10))
+    groups = near_duplicate_groups(documents(spark, texts), LshForest(block_documents=10))
     assert_rows(groups, brute_force_groups(texts))
     assert 0 < n_sent.value < len(texts) if has_bare_template else n_sent.value == 0
 
