@@ -22,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import varies
@@ -30,13 +30,15 @@ from ridelens.llm.arrays import Ragged, mix, odd_multipliers, run_starts, shingl
 from ridelens.llm.components import connected_components, local_components
 from ridelens.llm.expressions import unwrapped, wrapped
 from ridelens.llm.workers import map_batches, text_chunks
-from ridelens.operators.joins import lookup
+from ridelens.operators.joins import lookup, narrowed_to
 from ridelens.runtime import Scratch, materialize
 
 _HASH_BYTES = 2
 _CHUNK_BYTES = 1 << 19
 _TILE_COLUMNS = 4096
 
+_ROW_KEY = ["id_hash", "text_hash"]
+
 # A link that is still to be found needs both of these roles at its two ends, in any distribution: a stray is outside
 # the largest component of the region, and a leader shares enough shingles to be linked with a set of its own size.
 _STRAY, _LEADER = 1, 2
@@ -72,15 +74,34 @@ def near_duplicate_groups(docs: DataFrame, forest: LshForest = LshForest()) -> D
     input row, only ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and ``kept`` (whether
     that is its own).
 
-    A text without words, or null, is linked with nothing. Rows that share an id are one document. A row without an id
-    joins the group of a document with the very same set, if there is one, and else has a null group and is kept.
+    A text without words, or null, is linked with nothing. Every row is linked by its own text, even if it shares its
+    id with another or has none. A group in which no row has an id has a null ``component_id``, and its rows are kept.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    return _grouped_rows(docs, forest).drop(*_ROW_KEY)
+
+
+def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns; of repeats of one id and text, one."""
+    dropped = _grouped_rows(docs, forest).where(~F.col("kept")).select(*_ROW_KEY).distinct()
+    return unwrapped(wrapped(docs, **_row_key()).dropDuplicates(_ROW_KEY).join(dropped, _ROW_KEY, "left_anti"))
+
+
+def _row_key() -> dict[str, Column]:
+    """Columns without nulls that are equal for repeats of one id and text."""
+    return dict(zip(_ROW_KEY, (F.xxhash64(F.col("doc_id").cast("long")), F.xxhash64("text"))))
+
+
+def _grouped_rows(docs: DataFrame, forest: LshForest) -> DataFrame:
+    """The result of ``near_duplicate_groups``, with each row's key."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumns(_row_key())
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.write(_sketches(texts, forest))
-        usable = sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-        leaves = scratch.write(_leaves(usable.groupBy("digest", "signature").agg(F.min("id").alias("id")), forest))
-        sets = scratch.write(_shingle_sets(texts.join(leaves.select("id").distinct(), "id"), forest))
+        signed = scratch.write(_nodes(sketches))
+        leaves = scratch.write(_leaves(signed, forest))
+        nodes = scratch.write(signed.drop("signature"))
+        scratch.release(signed)
+        compared = scratch.write(nodes.select("id", *_ROW_KEY).join(leaves.select("id").distinct(), "id"))
+        sets = scratch.write(_shingle_sets(texts, compared, forest))
 
         components = connected_components(_neighbour_links(leaves, sets, forest), scratch)
         unsettled = scratch.write(_unsettled_members(leaves, components, scratch))
@@ -88,18 +109,13 @@ def near_duplicate_groups(docs: DataFrame, forest: LshForest = LshForest()) -> D
             further = _remaining_links(_with_roles(unsettled, sets, forest, scratch), sets, forest, scratch)
             components = connected_components(components.toDF("a", "b").union(further), scratch)
 
-        firsts = _with_component(usable.groupBy("digest").agg(F.min("id").alias("id")), components)
-        grouped = lookup(sketches.drop("signature"), firsts.drop("id"), "digest", "left")
-        component_id = F.coalesce("component", "id")
-        result = grouped.select("id", "n_shingles", component_id, component_id.eqNullSafe(F.col("id")))
-        return materialize(result.toDF("doc_id", "n_shingles", "component_id", "kept"), "near-duplicates")
-
-
-def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns; of repeats of one id and text, one."""
-    dropped = near_duplicate_groups(docs, forest).where(~F.col("kept")).select(F.col("doc_id").alias("id"))
-    rows = wrapped(docs, id=F.col("doc_id"), version=F.xxhash64("text"))
-    return unwrapped(rows.join(dropped, "id", "left_anti").dropDuplicates(["id", "version"]))
+        members = scratch.write(_with_component(nodes.select("id", "digest", "doc_id"), components))
+        firsts = members.groupBy("component").agg(F.min("doc_id").alias("first"))
+        named = lookup(members, firsts, "component", spread_by=["id"]).select("digest", "first")
+        component_id = F.coalesce("first", "doc_id")
+        verdicts = component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        grouped = lookup(sketches.drop("signature"), named, "digest", "left")
+        return materialize(grouped.select("doc_id", "n_shingles", *verdicts, *_ROW_KEY), "near-duplicates")
 
 
 def _distinct_shingles(texts: pa.Array, forest: LshForest) -> Ragged:
@@ -125,17 +141,25 @@ def _sketches(texts: DataFrame, forest: LshForest) -> DataFrame:
             minima[is_filled] = np.transpose([np.minimum.reduceat(members * factor, firsts) for factor in multipliers])
             yield pa.record_batch(
                 {
-                    "id": batch["id"][rows],
+                    **{name: batch[name][rows] for name in ("doc_id", *_ROW_KEY)},
                     "n_shingles": sets.lengths,
                     "digest": [xxhash.xxh3_128_hexdigest(sets.row(row)) for row in range(len(is_filled))],
                     "signature": [signature.tobytes() for signature in mix(minima).astype(np.uint16)],
                 }
             )
 
-    return map_batches(texts, sketch, "id long, n_shingles long, digest string, signature binary")
+    schema = "doc_id long, id_hash long, text_hash long, n_shingles long, digest string, signature binary"
+    return map_batches(texts, sketch, schema)
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """Each set once, with its smallest ``doc_id``, the key of one of its rows, and an ``id`` that writing fixes."""
+    holders = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
+    once = holders.agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(*_ROW_KEY)).alias("holder"))
+    return once.select(F.monotonically_increasing_id().alias("id"), "digest", "signature", "doc_id", "holder.*")
 
 
-def _leaves(sketches: DataFrame, forest: LshForest) -> DataFrame:
+def _leaves(nodes: DataFrame, forest: LshForest) -> DataFrame:
     """Sort the trees, and keep the entries that share their ``region`` with another.
 
     Each names the ``neighbour`` before it and the ``depth`` of their common prefix. The sort is by range, so many
@@ -144,7 +168,7 @@ def _leaves(sketches: DataFrame, forest: LshForest) -> DataFrame:
     head, tail = forest.region_depth * _HASH_BYTES, forest.sorted_depth * _HASH_BYTES
     trees = F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))).alias("tree")
     turns = 1 + -(-forest.sorted_depth // (forest.n_trees * forest.region_depth))
-    rings = sketches.select("id", F.concat(*["signature"] * turns).alias("ring")).select("id", "ring", trees)
+    rings = nodes.select("id", F.concat(*["signature"] * turns).alias("ring")).select("id", "ring", trees)
     first = F.col("tree") * head + 1
     entries = rings.select(
         F.xxhash64("tree", F.substring("ring", first, head)).alias("region"),
@@ -172,15 +196,16 @@ def _leaves(sketches: DataFrame, forest: LshForest) -> DataFrame:
     return map_batches(in_order, neighbours, "region long, id long, neighbour long, depth long")
 
 
-def _shingle_sets(texts: DataFrame, forest: LshForest) -> DataFrame:
+def _shingle_sets(texts: DataFrame, nodes: DataFrame, forest: LshForest) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batch["text"]):
             sets = _distinct_shingles(batch["text"][rows], forest)
             shingles = pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
             yield pa.record_batch({"id": batch["id"][rows], "n_shingles": sets.lengths, "shingles": shingles})
 
-    once = texts.groupBy("id").agg(F.max("text").alias("text"))
-    return map_batches(once, shingle, "id long, n_shingles long, shingles array<long>")
+    # Repeats go before the join, so that a row that is repeated very often is no hot key.
+    once = narrowed_to(texts.drop("doc_id"), nodes, _ROW_KEY).dropDuplicates(_ROW_KEY).join(nodes, _ROW_KEY)
+    return map_batches(once.select("id", "text"), shingle, "id long, n_shingles long, shingles array<long>")
 
 
 def _neighbour_links(leaves: DataFrame, sets: DataFrame, forest: LshForest) -> DataFrame:

@@ -105,5 +105,24 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(near_duplicate_groups(documents(spark, [None])), [(0, 0, 0, True)])
 
 
+def test_rows_that_share_or_lack_an_id_are_linked_by_their_own_texts(spark):
+    first, second, third, chain = prose(1, 100), prose(2, 100), prose(3, 100), prose(4, 132)
+    cases = [
+        (1, text(first), 1),
+        (2, text(first[:95]), 1),
+        (2, text(second), 2),
+        (3, text(second[:95]), 2),
+        (None, text(first), 1),
+        (None, text(third), None),
+        (4, text(chain[:104]), 4),
+        (None, text(chain[14:118]), 4),
+        (5, text(chain[28:]), 4),
+    ]
+    docs = local_table(spark, [case[:2] for case in cases], "doc_id long, text string")
+    wanted = [(doc_id, len(shingles(body)), group, doc_id == group) for doc_id, body, group in cases]
+    assert_rows(near_duplicate_groups(docs), wanted)
+    assert_rows(drop_near_duplicates(docs), [(doc_id, body) for doc_id, body, group in cases if doc_id == group])
+
+
 def test_the_sample_matches_sql(spark, sample_dir):
     assert_matches_sql(near_duplicates(spark, sample_dir), near_duplicates, sample_dir)
