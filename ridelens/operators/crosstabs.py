@@ -1,11 +1,13 @@
-"""Turning counted cells into wide tables and back."""
+"""Turning counted cells into wide tables and full grids."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from ridelens.operators.joins import join_null_safe
 from ridelens.operators.small_tables import collect_at_most
 
 
@@ -45,12 +47,11 @@ def wide_table(
     return cells.groupBy(row).pivot(column, list(headings)).sum(count).toDF(row, *headings.values())
 
 
-def full_grid(wide: DataFrame, row: str, column: str, count: str, headings: Mapping[Any, str]) -> DataFrame:
-    """Every cell of a wide table as a row of its own, the empty ones included. ``column`` holds text."""
-    places = [f"_cell_{place}" for place in range(len(headings))]
-    cells = [
-        F.struct(F.lit(value).cast("string").alias(column), F.col(place).alias(count))
-        for value, place in zip(headings, places)
-    ]
-    typed = F.array(*cells).cast(f"array<struct<{column}: string, {count}: bigint>>")
-    return wide.toDF(row, *places).select(row, F.inline(typed))
+def full_grid(cells: DataFrame, few: str, many: str) -> DataFrame:
+    """The cells, and a row with null counts for each combination of their values that they lack.
+
+    The values of ``few`` are held in memory, like headings. ``many`` may have any number of values.
+    """
+    values = F.array(*map(F.lit, find_headings(cells, many, few))).cast(ArrayType(cells.schema[few].dataType))
+    places = cells.select(many).distinct().select(F.explode(values).alias(few), many)
+    return join_null_safe(places, cells, [few, many], "left")

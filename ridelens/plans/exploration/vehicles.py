@@ -1,13 +1,19 @@
 """Whether ratings depend on the vehicle."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators.crosstabs import find_headings, full_grid, wide_table
+from ridelens.operators.crosstabs import full_grid, wide_table
+from ridelens.operators.small_tables import TooLargeError
 from ridelens.operators.statistics import independence_tests
+from ridelens.runtime import run_together
 from ridelens.sources.results import publishing
 from ridelens.sources.tables import read_tables
 
+logger = logging.getLogger(__name__)
+
 VEHICLE_FEATURES = ("vehicle_make", "vehicle_color", "vehicle_year")
 
 
@@ -29,15 +35,21 @@ def rating_by_make(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Cross star rating with vehicle make, to see whether some makes are rated differently.
 
     Returns the full grid, with null for an empty cell. Publishes the filled ``cells`` and the ``wide``
-    table, which has a column for each make.
+    table, which has a column for each make. With more makes than ``spark.sql.pivotMaxValues`` allows columns, that
+    table is left out with a warning; the grid and the cells are still whole.
     """
     axes = ("star_rating", "vehicle_make")
     rides, drivers = read_tables(spark, data_dir, "rides", "drivers")
+
+    def publish_wide() -> None:
+        try:
+            results.write("wide", wide_table(cells, *axes, "n_rides"))
+        except TooLargeError as reason:
+            logger.warning("%s The wide table is left out.", reason)
+
     with publishing(spark, output_dir) as results:
         cells = results.write("cells", rating_make_cells(driver_rating_counts(rides), drivers))
-        makes = find_headings(cells, *axes)
-        wide = results.write("wide", wide_table(cells, *axes, "n_rides", makes))
-    return full_grid(wide, *axes, "n_rides", makes)
+        return run_together(spark, [lambda: full_grid(cells, *axes), publish_wide])[0]
 
 
 def vehicle_rating_independence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ridelens.plans.reviews.word_ratings import review_word_study
 from ridelens.sources.results import latest_results
 from ridelens.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_rows, rows_of, write_tables
+from tests.support import assert_rows, rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -44,6 +44,15 @@ def test_every_make_gets_a_column_of_its_own(run):
         assert wide[rating][renamed.get(make, make)] == n_rides
 
 
+def test_the_grid_is_whole_even_with_too_many_makes_for_a_wide_table(spark, tmp_path, caplog):
+    drivers = [(i, None, None, f"make {i}", None, None) for i in range(5)]
+    rides = [(i, i, None, None, None, False, 4 + i % 2) for i in range(5)]
+    with settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        grid = rating_by_make(spark, write_tables(tmp_path, {"drivers": drivers, "rides": rides}))
+    assert_rows(grid, [(4 + odd, f"make {i}", 1 if i % 2 == odd else None) for i in range(5) for odd in (0, 1)])
+    assert "wide table is left out" in caplog.text
+
+
 def test_the_wide_tables_hold_the_cells_of_the_report(run):
     report, results = run(exploration_report)
     assert results.read("student_month").columns == ["sex", "null", "2", "3", "4", "12"]
