@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import lookup
 from ridelens.operators.profiles import aggregate_by_each
+from ridelens.operators.ranking import with_places
 from ridelens.operators.small_tables import collect_at_most
 
 # A model holds its categories in memory.
@@ -53,13 +54,12 @@ def category_codes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The last category has no slot of its own: it is the one whose indicators are all 0.
     """
-    in_order = Window.partitionBy("feature").orderBy(F.desc("n_rides"), "category")
-    return category_counts(table, columns).select(
+    return with_places(category_counts(table, columns), ["feature"], [F.desc("n_rides"), "category"]).select(
         "feature",
         "category",
-        (F.row_number().over(in_order) - 1).alias("category_index"),
+        (F.col("place") - 1).cast("int").alias("category_index"),
         "n_rides",
-        F.lead("category").over(in_order).isNotNull().alias("has_slot"),
+        (F.col("place") < F.col("group_size")).alias("has_slot"),
     )
 
 

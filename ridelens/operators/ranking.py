@@ -1,10 +1,12 @@
-"""The first rows of a table or of each of its groups."""
+"""The first rows of a table or of each of its groups, and the places of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.runtime import materialize
+
 Ordering = Sequence[Column | str]
 
 
@@ -22,3 +24,20 @@ def top_per_group(
 def top(table: DataFrame, order: Ordering, k: int, place: str = "place") -> DataFrame:
     """The first ``k`` rows of a table, numbered from 1. Only those rows are ever sorted together."""
     return table.orderBy(*order).limit(k).withColumn(place, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_places(table: DataFrame, by: Sequence[str], order: Ordering) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, and the ``group_size``. The ``by`` columns hold no null.
+
+    The order is cut into ranges that are numbered side by side, so no task has to sort a whole large group.
+    """
+    # Ranges are drawn from a sample. Writing them makes sure that the counts and the numbers refer to the same ones.
+    ranges = materialize(table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    by_range, group = [*by, "_range"], Window.partitionBy(*by)
+    offsets = ranges.groupBy(*by_range).count().select(
+        *by_range,
+        (F.sum("count").over(group.orderBy("_range")) - F.col("count")).alias("_before"),
+        F.sum("count").over(group).alias("group_size"),
+    )
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*by_range).orderBy(*order))
+    return ranges.join(offsets, by_range).select(*table.columns, place.alias("place"), "group_size")

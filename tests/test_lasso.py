@@ -10,7 +10,7 @@ from ridelens.models.lasso import MomentTrainer, RowTrainer, every_part, lasso_t
 from ridelens.models.layout import FeatureLayout, Features, category_codes
 from ridelens.models.linear import LinearModel
 from ridelens.operators.small_tables import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 FEATURES = Features(numeric=("x", "year"), categorical=("kind",))
 
@@ -71,6 +71,16 @@ def test_codes_go_by_count_and_then_by_bytes(spark):
     assert_rows(codes, [(value, code, value != "𝒵") for code, value in enumerate(order)])
 
 
+def test_many_tied_categories_are_numbered_by_several_tasks(spark):
+    values = [f"{number:04d}" for number in [*range(2000), *range(1990, 2000)]]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = local_table(spark, [(value, "only") for value in values], "kind string, single string")
+        codes = category_codes(table, ["kind", "single"]).select("category", "category_index", "has_slot")
+        order = values[2000:] + values[:1990]
+        assert_rows(codes, [("only", 0, False), *((value, code, code < 1999) for code, value in enumerate(order))])
+        assert codes.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() < 1000
+
+
 def test_the_last_and_unseen_categories_are_all_zeros(spark):
     layout = FeatureLayout(["x"], {"kind": ["a", "", "c"], "single": ["only"]})
     rows = [(7, kind, "only") for kind in ("a", "", "c", "new")]
