@@ -10,7 +10,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 import pandas as pd
@@ -24,7 +24,7 @@ from ridelens.models.linear import FitQuality, LinearModel
 from ridelens.models.moments import Moments, moment_cells
 from ridelens.operators.metrics import regression_figures
 from ridelens.operators.small_tables import TooLargeError, collect_at_most
-from ridelens.runtime import cached, materialize
+from ridelens.runtime import cached, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -137,7 +137,7 @@ class RowTrainer(LassoTrainer):
         lasso = LinearRegression(labelCol=self._label, elasticNetParam=1.0, tol=1e-12, maxIter=1000)
         grid = ParamGridBuilder().addGrid(lasso.regParam, list(reg_params)).build()
         with cached(layout.encode(self._select(selection)).select("features", self._label)) as vectors:
-            fits = lasso.fit(vectors, grid)
+            fits = run_together(vectors.sparkSession, [partial(lasso.fit, vectors, params) for params in grid])
         return [
             LinearModel(layout, reg_param, fit.intercept, fit.coefficients.toArray().tolist())
             for reg_param, fit in zip(reg_params, fits)
