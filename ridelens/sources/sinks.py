@@ -1,7 +1,9 @@
 """Parquet tables that are kept up to date in small steps, each of which is safe to repeat after a stop."""
 
+import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,12 +13,17 @@ from pyspark.sql import functions as F
 from ridelens.operators.joins import join_null_safe, narrowed_to
 from ridelens.operators.ranking import top_per_group
 from ridelens.operators.small_tables import local_table
+from ridelens.runtime import cached
 from ridelens.sources import files
 from ridelens.sources.results import latest_results, publishing
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task writes about this many rows at most. Opening a file is slow, so it also gets only about this many folders.
+_ROWS_PER_TASK = 1_000_000
+_FOLDERS_PER_TASK = 24
+
 
 class Layer(NamedTuple):
     """The rows that one write added to one part of a table."""
@@ -104,12 +111,10 @@ class KeyedTable:
     def _write(self, rows: DataFrame, parts: dict[str, list[Layer]], batch_id: int | None) -> DataFrame:
         """Publish the rows as new layers on top of ``parts``."""
         parted = rows.withColumn("part_name", self._part_name())
-        if self.part:
-            # Ranges give each part few files with narrow id ranges, and still share a busy part among many tasks.
-            order = ["part_name", *sorted(self.key, key=lambda column: column != self.id_column)]
-            parted = parted.repartitionByRange(*order).sortWithinPartitions(*order)
+        order = sorted(self.key, key=lambda column: column != self.id_column)
         with publishing(self.spark, self.path, snapshot=not parts, batch_id=batch_id, parts=parts) as version:
-            parted.write.partitionBy("part_name").parquet(version.path("rows"))
+            with _in_ranges(parted, "part_name", order) if self.part else nullcontext(parted) as arranged:
+                arranged.write.partitionBy("part_name").parquet(version.path("rows"))
             stored = self.spark.read.schema(parted.schema).parquet(version.path("rows"))
             # The notes are written when the block ends, so they include these layers.
             for part, n_rows in stored.groupBy("part_name").count().collect():
@@ -174,11 +179,11 @@ class InsertOnlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        # Ranges give each period few files, and still share a busy period among many tasks.
-        writer = rows.repartitionByRange(self.period, *self.key).write.partitionBy(self.period)
-        # A staging folder of its own keeps this write from committing files that a killed one left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
-        writer.mode("append").parquet(self.path)
+        with _in_ranges(rows, self.period, self.key) as arranged:
+            writer = arranged.write.partitionBy(self.period)
+            # A staging folder of its own keeps this write from committing files that a killed one left behind.
+            writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
+            writer.mode("append").parquet(self.path)
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Store each new key once. Repeating an interrupted insert adds just the rows that it had missed."""
@@ -197,5 +202,17 @@ class InsertOnlyTable:
         return [f"{self.path}/{name}" for name in sorted(stored & touched)]
 
 
+@contextmanager
+def _in_ranges(rows: DataFrame, folder: str, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Sort rows for a write with a folder for each value of the column ``folder``.
+
+    Ranges give each folder few files with narrow ranges of keys, and still share a busy one among many tasks.
+    """
+    with cached(rows):
+        sizes = [size for _, size in rows.groupBy(folder).count().collect()]
+        n_tasks = math.ceil(max(sum(sizes) / _ROWS_PER_TASK, len(sizes) / _FOLDERS_PER_TASK, 1))
+        yield rows.repartitionByRange(n_tasks, folder, *key).sortWithinPartitions(folder, *key)
+
+
 def _without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.distinct().join(narrowed_to(stored, rows, key), list(key), "left_anti")

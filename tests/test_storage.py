@@ -1,7 +1,7 @@
 """Published results, the tables that streams maintain, and the shared folder."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -66,6 +66,15 @@ def test_late_rows_neither_rewrite_nor_read_the_bulk_of_a_closed_part(spark, tmp
     assert_rows(table.unseen(arriving), [(104, MONDAY)])
 
 
+def test_a_write_to_many_parts_is_shared_among_tasks_and_makes_few_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day", "id")
+    rows = [(i, MONDAY + timedelta(i % 60)) for i in range(600)]
+    table.upsert(local_table(spark, rows, table.schema))
+    assert_rows(table.read(), rows)
+    writers = [path.split("/")[-1].split("-")[1] for path in table.read().inputFiles()]
+    assert len(set(writers)) == 3 and len(writers) <= 62
+
+
 @pytest.fixture
 def daily(spark, tmp_path):
     table = InsertOnlyTable(spark, str(tmp_path / "daily"), "id int, day date", ["id"], "day")
