@@ -30,7 +30,7 @@ from ridelens.llm.arrays import Ragged, mix, odd_multipliers, run_starts, shingl
 from ridelens.llm.components import connected_components, local_components
 from ridelens.llm.expressions import unwrapped, wrapped
 from ridelens.llm.workers import map_batches, text_chunks
-from ridelens.operators.joins import lookup, narrowed_to
+from ridelens.operators.joins import lookup
 from ridelens.runtime import Scratch, materialize
 
 _HASH_BYTES = 2
@@ -204,7 +204,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, forest: LshForest) -> Data
             yield pa.record_batch({"id": batch["id"][rows], "n_shingles": sets.lengths, "shingles": shingles})
 
     # Repeats go before the join, so that a row that is repeated very often is no hot key.
-    once = narrowed_to(texts.drop("doc_id"), nodes, _ROW_KEY).dropDuplicates(_ROW_KEY).join(nodes, _ROW_KEY)
+    once = texts.drop("doc_id").dropDuplicates(_ROW_KEY).join(nodes, _ROW_KEY)
     return map_batches(once.select("id", "text"), shingle, "id long, n_shingles long, shingles array<long>")
 
 
