@@ -3,8 +3,9 @@
 Places count the shingles of a text from 0. A *stretch* is a fixed number of consecutive shingles, named by its start.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from ridelens.llm.arrays import Ragged, count_up, window_hashes
 
@@ -15,7 +16,9 @@ _HALF = np.uint64(32)
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 
-_STRETCHES_AT_ONCE = 1 << 14
+# Stretches are compared in blocks of at most this many of a text by this many of its sources.
+_OWN_AT_ONCE = 96
+_OTHERS_AT_ONCE = 512
 
 
 def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,46 +61,104 @@ def grouped_overlaps(
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
-def matching_ranges(own: np.ndarray, other: np.ndarray, width: int, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where stretches of ``own`` share at least ``min_shared`` 32-bit shingles with some stretch of ``other``.
-
-    Each range, ends included, runs from a shared shingle to a shared shingle. Equal stretches are always found.
-    Otherwise a shingle is matched with its first place in ``other`` and counts once, so that no match is overstated.
+def places_in(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The places that lie in any of the intervals, ends included, in order and each once."""
+    starts, ends = overlaps(firsts, lasts)
+    return np.repeat(starts, ends - starts + 1) + count_up(ends - starts + 1)
+
+
+class Stretches:
+    """The stretches of some excerpts, as sets of 32-bit shingles. Places run on from one excerpt to the next."""
+
+    def __init__(self, shingles: np.ndarray, width: int, lengths: np.ndarray | None = None) -> None:
+        self.shingles, self.width = shingles, width
+        places = np.arange(len(shingles))
+        entries = np.sort(shingles.astype(np.uint64) << _HALF | places.astype(np.uint64))
+        self._ascending, self._places = (entries >> _HALF).astype(np.uint32), entries.astype(np.uint32).astype(np.int64)
+        self._is_start = width <= (len(shingles) if lengths is None else np.cumsum(lengths).repeat(lengths)) - places
+
+        # A place counts in those stretches that hold no earlier copy of its shingle, so that each shingle counts once.
+        again = np.flatnonzero(self._ascending[1:] == self._ascending[:-1])
+        self._counts_from = np.maximum(places - width + 1, 0)
+        np.maximum.at(self._counts_from, self._places[again + 1], self._places[again] + 1)
+        self._sizes = self._count(np.ones(len(shingles), bool))
+
+    def hold(self, shingles: np.ndarray) -> np.ndarray:
+        """Whether each of these shingles occurs here."""
+        return _at_or_after(self._ascending, shingles) == shingles
+
+    def could_reach(self, is_known: np.ndarray, similarity: float) -> np.ndarray:
+        """The stretches that could be so similar to another, if they share only the shingles at the known places."""
+        return np.flatnonzero(self._is_start & (self._count(is_known) / self._sizes >= similarity))
+
+    def matches(
+        self, starts: np.ndarray, others: "Stretches", similarity: float, before: int | None = None
+    ) -> Iterator[np.ndarray]:
+        """Ranges in which these stretches reach the Jaccard similarity with one of ``others`` that ends ``before``.
+
+        Each block of comparisons yields a column for every stretch that matched: its first and last shared place.
+        """
+        width = self.width
+        for some in np.split(starts, np.flatnonzero(np.diff((starts - starts[:1]) // _OWN_AT_ONCE)) + 1):
+            if not len(some):
+                return
+            shingles, codes = np.unique(self.shingles[some[0] : some[-1] + width], return_inverse=True)
+            rows, codes = np.arange(len(some))[:, None], codes[(some - some[0])[:, None] + np.arange(width)]
+            own = np.zeros((len(some), len(shingles)), np.float32)
+            own[rows, codes] = 1
+            for theirs, sizes in others._made_of(shingles, similarity, before):
+                n_shared = (own @ theirs.T).astype(np.int64)
+                is_match = n_shared / (self._sizes[some, None] + sizes - n_shared) >= similarity
+                is_shared = (is_match.astype(np.float32) @ theirs)[rows, codes] > 0
+                ends = some + np.stack([is_shared.argmax(axis=1), width - 1 - is_shared[:, ::-1].argmax(axis=1)])
+                yield ends[:, is_match.any(axis=1)]
+
+    def _count(self, is_counted: np.ndarray) -> np.ndarray:
+        """How many different counted shingles the stretch from each place holds."""
+        opened = np.bincount(self._counts_from[is_counted], minlength=len(is_counted))
+        return np.cumsum(opened - is_counted) + is_counted
+
+    def _made_of(self, shingles: np.ndarray, share: float, before: int | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Blocks of the stretches that could draw such a share from these shingles: which each holds, and its size."""
+        lows = self._ascending.searchsorted(shingles)
+        counts = self._ascending.searchsorted(shingles, "right") - lows
+        places = self._places[lows.repeat(counts) + count_up(counts)]
+        hits = places << 32 | np.arange(len(shingles)).repeat(counts)
+        hits = np.sort(hits if before is None else hits[places < before])
+        places, codes = hits >> 32, hits & 0xFFFFFFFF
+        starts = places_in(np.maximum(places - self.width + 1, 0), places)
+        lows = places.searchsorted(starts)
+        counts = places.searchsorted(starts + self.width) - lows
+        possible = np.flatnonzero(self._is_start[starts] & (counts / self._sizes[starts] >= share))
+        for first in range(0, len(possible), _OTHERS_AT_ONCE):
+            some = possible[first : first + _OTHERS_AT_ONCE]
+            held, n_hits = np.zeros((len(some), len(shingles)), np.float32), counts[some]
+            held[np.arange(len(some)).repeat(n_hits), codes[lows[some].repeat(n_hits) + count_up(n_hits)]] = 1
+            yield held, self._sizes[starts[some]]
+
+
+def matching_ranges(
+    own: np.ndarray, other: np.ndarray, width: int, min_shared: int, similarity: float | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of ``own`` match some stretch of ``other``, as sets of 32-bit shingles.
+
+    Stretches without a repeated shingle must share ``min_shared``. Those with one are smaller sets and must reach the
+    Jaccard ``similarity`` from which that number was rounded up, by default just the one that it stands for.
+    Each range, ends included, runs from a shared shingle to a shared shingle.
     """
     if min(len(own), len(other)) < width:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    entries = np.sort(other.astype(np.uint64) << _HALF | np.arange(len(other), dtype=np.uint64))
-    places = _at_or_after(entries, own.astype(np.uint64) << _HALF).astype(np.int32)
-    places[other[places] != own] = -1
-    n_before = np.concatenate([[0], np.cumsum(places >= 0)])
-    starts = np.flatnonzero(n_before[width:] - n_before[:-width] >= min_shared)
+    similarity = similarity or min_shared / (2 * width - min_shared)
+    stretches, others = Stretches(own, width), Stretches(other, width)
+    starts = stretches.could_reach(others.hold(own), similarity)
     if not len(starts):
         return starts, starts
 
     contents = window_hashes(np.concatenate([own, other]), width)
     is_equal = _at_or_after(np.sort(contents[len(own) :]), contents[starts]) == contents[starts]
-    ranges = [np.stack([starts[is_equal], starts[is_equal] + width - 1])]
-    doubtful = starts[~is_equal]
-    for first in range(0, len(doubtful), _STRETCHES_AT_ONCE):
-        some = doubtful[first : first + _STRETCHES_AT_ONCE]
-        is_shared = _shared_with_one_stretch(sliding_window_view(places, width)[some], min_shared)
-        ends = some + np.stack([is_shared.argmax(axis=1), width - 1 - is_shared[:, ::-1].argmax(axis=1)])
-        ranges.append(ends[:, is_shared.any(axis=1)])
-    return overlaps(*np.concatenate(ranges, axis=1))
+    equal = np.stack([starts[is_equal], starts[is_equal] + width - 1])
+    return overlaps(*np.concatenate([equal, *stretches.matches(starts[~is_equal], others, similarity)], axis=1))
 
 
 def _at_or_after(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ascending.take(ascending.searchsorted(values), mode="clip")
-
-
-def _shared_with_one_stretch(places: np.ndarray, min_shared: int) -> np.ndarray:
-    """Which places of each row are among at least ``min_shared`` different ones that one stretch can hold."""
-    width = places.shape[1]
-    ordered = np.sort(places)
-    # Shingles without a match, and second uses of one match, get places far from all others.
-    far = places.max(initial=0) + width * (1 + np.arange(width, dtype=places.dtype))
-    ordered = np.sort(np.where(np.diff(ordered, prepend=-1) == 0, far, ordered))
-    lows, highs = ordered[:, : width - min_shared + 1], ordered[:, min_shared - 1 :]
-    fits = highs - lows < width
-    lowest = lows.min(axis=1, where=fits, initial=far[0], keepdims=True)
-    return (lowest <= places) & (places <= highs.max(axis=1, where=fits, initial=-1, keepdims=True))

@@ -223,7 +223,7 @@ def _verify_text(own: np.ndarray, candidates: list[dict], search: PassageSearch)
             continue
         offset = max(first - search.width, 0)
         near, other = own[offset : last + 2 * search.width], np.frombuffer(excerpt, np.uint32)
-        for start, end in zip(*matching_ranges(near, other, search.width, search.min_shared)):
+        for start, end in zip(*matching_ranges(near, other, search.width, search.min_shared, search.similarity)):
             if end - start + 1 >= search.width:
                 found.append(np.array([[offset + start], [offset + end + search.shingle_words], [0], [1]]))
                 is_hidden[offset + start : offset + end - search.width + 2] = False

@@ -83,6 +83,26 @@ def test_matching_equals_comparing_all_stretches(own, other):
     assert places(*matching_ranges(np.array(own, np.uint32), np.array(other, np.uint32), 5, 3)) == wanted
 
 
+@EXAMPLES
+@given(*[st.lists(st.integers(0, 7), min_size=5, max_size=24)] * 2)
+def test_matching_with_repeated_shingles_equals_comparing_all_sets(own, other):
+    wanted = set()
+    for i, j in product(range(len(own) - 4), range(len(other) - 4)):
+        ours, theirs = set(own[i : i + 5]), set(other[j : j + 5])
+        if 7 * len(ours & theirs) >= 3 * len(ours | theirs):
+            shared = [place for place in range(i, i + 5) if own[place] in theirs]
+            wanted.update(range(shared[0], shared[-1] + 1))
+    assert places(*matching_ranges(np.array(own, np.uint32), np.array(other, np.uint32), 5, 3)) == wanted
+
+
+def test_a_near_copy_goes_though_a_phrase_recurs_before_or_within_its_source(spark):
+    passage, refrain = prose(1, 50), prose(2, 9)
+    song = [*refrain, *prose(3, 32), *refrain]
+    sources = [text(passage[5:13], prose(4, 40), passage), text(song)]
+    copies = [text(original[:25], ["changed"], original[26:]) for original in (passage, song)]
+    assert [row.text for row in cleaned(spark, sources + copies)] == [*sources, "", ""]
+
+
 def test_exact_and_near_passages_go_and_the_first_stays(spark):
     passage, start, end = prose(1, 90), prose(2, 30), prose(3, 30)
     texts = [
