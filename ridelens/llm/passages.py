@@ -4,15 +4,18 @@ A *stretch* is a passage of the least length that counts, and longer passages ar
 
 1. For each of several hash functions, the Cartesian tree of a text's shingle hashes groups all its subsequences into a
    few *compact windows* that each share one MinHash (Peng, Wang and Deng, 2023). Only those are shuffled.
-2. A window is *borrowed* if its MinHash occurs earlier in the corpus. It is matched with the first occurrence, so
+2. A window is *borrowed* if its MinHash occurs earlier in the corpus. It is tried on the first occurrence first, so
    a passage in a million documents makes a million matches and not all pairs.
 3. An interval join finds the stretches that lie in windows of enough hash functions, all borrowed from the same part of
    one source. Those candidates are verified on the shingles of both texts.
 4. A stretch can be borrowed piece by piece from texts that do not hold all of it, and so hide its true source. Such
    stretches are then grouped by their exact content.
+5. What is still unmatched in any borrowed window is compared with all the different earlier holders of its MinHash
+   (``passage_variants``).
 
-After that no stretch survives word for word in two documents. A near repeat at the least similarity becomes a
-candidate 199 times in 200, unless its source is hidden in that way.
+A matching stretch counts from its first shared shingle to its last, and runs of such shingles are cut if they are as
+long as a stretch. After that no stretch survives word for word in two documents. A near repeat is missed only if it
+shares no MinHash with any source: by calculation, one stretch in 4,096 at the default least similarity.
 """
 
 import math
@@ -23,12 +26,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import Ragged, odd_multipliers, run_starts, shingle_hashes, window_hashes, word_bounds
 from ridelens.llm.compact_windows import compact_windows, grouped_overlaps, matching_ranges, overlaps
 from ridelens.llm.expressions import unwrapped, wrapped
+from ridelens.llm.passage_variants import SHINGLE_BYTES, held_shingles, unsettled_minhashes, variant_ranges
 from ridelens.llm.workers import array_function, map_batches, text_chunks
 from ridelens.operators.joins import lookup
 from ridelens.runtime import Scratch, materialize
@@ -37,8 +41,6 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "spans": pa.list_(_SPAN)})
 _CUT_SCHEMA = "text binary, removed_words long, spans array<struct<start: long, end: long>>"
 
-_SHINGLE_BYTES = 4
-
 # A window's ``place`` packs its centre, and how far before it its first and its last stretch start.
 _REACH_BITS = 15
 
@@ -53,6 +55,7 @@ class PassageSearch:
     n_hashes: int = 6
     min_hashes: int = 2
     seed: int = 0
+    tile_windows: int = 2000
 
     def __post_init__(self) -> None:
         if not (1 <= self.min_hashes <= self.n_hashes and 2 <= self.min_shared <= self.width < 1 << _REACH_BITS):
@@ -82,24 +85,53 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna()
     with Scratch(docs.sparkSession) as scratch:
         colliding = scratch.write(_colliding_windows(texts, search))
-        candidates = scratch.write(_candidates(_borrowed(colliding), search))
-        scratch.release(colliding)
-        shingles = scratch.write(_shingles_of(texts, candidates, search))
-        findings = scratch.write(_verify(candidates, shingles, search))
-        scratch.release(shingles)
-        spans = materialize(_spans(findings), "passages")
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(list(map(_cut, texts.to_pylist(), spans.to_pylist())), _CUT)
-
-    rows = wrapped(docs, id=F.col("doc_id"), version=F.xxhash64("text")).join(spans, ["id", "version"], "left")
-    to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
+        borrowed = scratch.write(_borrowed(colliding))
+        matched = _match_first_holders(texts, borrowed, search, scratch)
+        holders = _unsettled_holders(colliding, borrowed, matched, search, scratch)
+        scratch.release(colliding, borrowed)
+        held = scratch.write(held_shingles(texts, holders, search.width, search.shingle_words))
+        further = variant_ranges(held, holders, matched, search.width, search.similarity, search.tile_windows, scratch)
+        ranges = materialize(_gathered(matched.select("id", "version", F.inline("ranges")).union(further)), "passages")
+
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return pa.array([_cut(*row, search) for row in zip(texts.to_pylist(), ranges.to_pylist())], _CUT)
+
+    rows = wrapped(docs, id=F.col("doc_id"), version=F.xxhash64("text")).join(ranges, ["id", "version"], "left")
+    to_cut = F.when(F.col("ranges").isNotNull(), F.col("row.text").cast("binary"))
     # Unpacking the result with a generator keeps a later filter on it from calling the function a second time.
-    done = rows.select("row", F.inline(F.array(array_function(docs.sparkSession, cut, _CUT_SCHEMA)(to_cut, "spans"))))
+    done = rows.select("row", F.inline(F.array(array_function(docs.sparkSession, cut, _CUT_SCHEMA)(to_cut, "ranges"))))
     text = F.coalesce(F.col("text").cast("string"), "row.text")
     return unwrapped(done.withColumn("text", text), "text", "removed_words", "spans")
 
 
+def _match_first_holders(texts: DataFrame, borrowed: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """The ``ranges`` that match a first occurrence, or any earlier text word for word. An id has all its texts here."""
+    candidates = scratch.write(_candidates(borrowed, search))
+    shingles = scratch.write(_shingles_of(texts, candidates, search))
+    findings = scratch.write(_verify(candidates, shingles, search))
+    key = ["id", "version"]
+    matched = scratch.write(shingles.select(key).join(_gathered(_repeated(findings)), key, "left"))
+    scratch.release(candidates, shingles, findings)
+    return matched
+
+
+def _unsettled_holders(
+    colliding: DataFrame, borrowed: DataFrame, matched: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """The windows that are borrowed from another document but not wholly matched, and all earlier ones like them."""
+
+    def unpacked(minhash: Column, place: Column) -> list[Column]:
+        centre, reach = F.shiftright(place, 2 * _REACH_BITS), (1 << _REACH_BITS) - 1
+        first, last = centre - F.shiftright(place, _REACH_BITS).bitwiseAND(reach), centre - place.bitwiseAND(reach)
+        return [minhash.alias("minhash"), first.alias("first"), last.alias("last")]
+
+    foreign = F.filter("windows", lambda window: window["source"] != F.col("id"))
+    windows = F.transform(foreign, lambda window: F.struct(*unpacked(window["minhash"], window["place"])))
+    asked = scratch.write(unsettled_minhashes(borrowed.withColumn("windows", windows), matched, search.width))
+    holders = lookup(colliding, asked, "minhash", spread_by=["id"]).where(F.col("id") <= F.col("latest"))
+    return scratch.write(holders.select("id", *unpacked(F.col("minhash"), F.col("place"))))
+
+
 def _colliding_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The compact windows whose MinHash occurs more than once in the corpus.
 
@@ -191,9 +223,9 @@ def _shingles_of(texts: DataFrame, candidates: DataFrame, search: PassageSearch)
 
 
 def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
-    """Word ranges: verified passages, and with a ``content`` hash, the stretches whose source may be hidden."""
+    """Ranges of shingles: verified matches, and with a ``content`` hash, the stretches whose source may be hidden."""
     sources = shingles.select(F.col("id").alias("source"), "shingles")
-    start, end = (F.col(name) * _SHINGLE_BYTES for name in ("source_start", "source_end"))
+    start, end = (F.col(name) * SHINGLE_BYTES for name in ("source_start", "source_end"))
     excerpt = F.substring("shingles", (start + 1).cast("int"), (end - start).cast("int")).alias("excerpt")
     loaded = lookup(candidates, sources, "source", "left", spread_by=["id"]).groupBy("id")
     gathered = loaded.agg(F.collect_list(F.struct("first", "last", excerpt)).alias("candidates"))
@@ -214,7 +246,7 @@ def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -
 
 
 def _verify_text(own: np.ndarray, candidates: list[dict], search: PassageSearch) -> np.ndarray:
-    """The findings in one text, a column for each: start, end, content hash, and whether it is a verified passage."""
+    """The findings in one text, a column for each: start, end, content hash, and whether it is a verified match."""
     found, is_hidden = [np.empty((4, 0), np.int64)], np.zeros(len(own), bool)
     for candidate in sorted(candidates, key=lambda candidate: candidate["excerpt"] is not None):
         first, last, excerpt = candidate.values()
@@ -224,32 +256,41 @@ def _verify_text(own: np.ndarray, candidates: list[dict], search: PassageSearch)
         offset = max(first - search.width, 0)
         near, other = own[offset : last + 2 * search.width], np.frombuffer(excerpt, np.uint32)
         for start, end in zip(*matching_ranges(near, other, search.width, search.min_shared, search.similarity)):
+            found.append(np.array([[offset + start], [offset + end], [0], [1]]))
             if end - start + 1 >= search.width:
-                found.append(np.array([[offset + start], [offset + end + search.shingle_words], [0], [1]]))
                 is_hidden[offset + start : offset + end - search.width + 2] = False
 
     starts = np.flatnonzero(is_hidden[: max(len(own) - search.width + 1, 0)])
     if len(starts):
         contents = window_hashes(own[starts[0] : starts[-1] + search.width], search.width)[starts - starts[0]]
-        found.append(np.stack([starts, starts + search.min_words, contents.view(np.int64), np.zeros_like(starts)]))
+        found.append(np.stack([starts, starts + search.width - 1, contents.view(np.int64), np.zeros_like(starts)]))
     return np.concatenate(found, axis=1)
 
 
-def _spans(findings: DataFrame) -> DataFrame:
-    """For each text, the verified passages and the hidden stretches that an earlier document holds word for word."""
+def _repeated(findings: DataFrame) -> DataFrame:
+    """The verified matches, and the hidden stretches that an earlier document holds word for word."""
     hidden = findings.where(F.col("content").isNotNull())
     holders = hidden.groupBy("content").agg(F.min("id").alias("earliest"))
     earliest = lookup(hidden, holders, "content", spread_by=["id"])
     repeated = earliest.where(F.col("id") > F.col("earliest")).select(*findings.columns)
-    ranges = findings.where(F.col("content").isNull()).union(repeated)
-    return ranges.groupBy("id", "version").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    return findings.where(F.col("content").isNull()).union(repeated)
+
 
+def _gathered(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
-def _cut(text: bytes | None, spans: list[list[int]] | None) -> tuple[bytes | None, int, list[tuple[int, int]]]:
-    """Remove each range of words with the white space after it, or at the end of the text, before it."""
-    if spans is None:
+
+def _cut(
+    text: bytes | None, ranges: list[dict] | None, search: PassageSearch
+) -> tuple[bytes | None, int, list[tuple[int, int]]]:
+    """Remove each long run of matched shingles with the white space after it, or at the end of the text, before it."""
+    if ranges is None:
+        return None, 0, []
+    starts, ends = overlaps(*np.array([(found["start"], found["end"]) for found in ranges]).T)
+    is_long = ends - starts + 1 >= search.width
+    if not is_long.any():
         return None, 0, []
-    firsts, lasts = overlaps(*(np.array(spans) - [0, 1]).T)
+    firsts, lasts = overlaps(starts[is_long], ends[is_long] + search.shingle_words - 1)
     word_starts = np.append(word_bounds(np.frombuffer(text, np.uint8))[0], len(text))
     edges = [0, *word_starts[np.column_stack([firsts, lasts + 1]).ravel()].tolist(), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -1,7 +1,7 @@
 """Passage removal against brute force: nothing repeated survives, and nothing else is cut."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -27,6 +27,37 @@ def cleaned(spark, texts, search=PassageSearch()):
     return sorted(remove_repeated_passages(documents(spark, texts), search).collect())
 
 
+def variants(n_texts, n_words, seed):
+    """Texts that each hold one passage with a few words changed, taken from any of the variants before."""
+    rng, versions = random.Random(seed), [prose(seed, n_words)]
+    for i in range(1, n_texts):
+        edits = rng.sample(range(n_words), rng.randint(1, 4))
+        versions.append([f"edit{i}" if place in edits else word for place, word in enumerate(rng.choice(versions))])
+    return [text(prose(rng.getrandbits(32), rng.randrange(20)), version) for version in versions]
+
+
+def repeated_words(texts):
+    """The places of the words to cut from each text, by comparing every stretch with all of the earlier texts."""
+    earlier, wanted = defaultdict(set), []
+    for own in map(shingles, texts):
+        stretches, matched = [frozenset(own[i : i + 46]) for i in range(len(own) - 45)], set()
+        for i, ours in enumerate(stretches):
+            for theirs in set().union(*(earlier[shingle] for shingle in ours)):
+                if 7 * len(ours & theirs) >= 3 * (len(ours) + len(theirs)):
+                    shared = [place for place in range(i, i + 46) if own[place] in theirs]
+                    matched.update(range(shared[0], shared[-1] + 1))
+        starts = [i for i in matched if matched.issuperset(range(i, i + 46))]
+        wanted.append({place for i in starts for place in range(i, i + 50)})
+        for ours in stretches:
+            for shingle in ours:
+                earlier[shingle].add(ours)
+    return wanted
+
+
+def removed_words(rows):
+    return [{place for start, end in row.spans for place in range(start, end)} for row in rows]
+
+
 def assert_whole_and_fair(texts, rows, n_words=50):
     """No run of words survives in two documents, and nearly all shingles of every cut occur in earlier documents."""
     survivors, earlier = {}, set()
@@ -129,6 +160,22 @@ def test_a_passage_is_found_though_earlier_texts_hold_all_its_pieces(spark):
     assert [row.text for row in rows] == [*texts[:-1], text(prose(3, 9))]
 
 
+def test_variants_of_variants_are_cut_as_by_comparing_all_stretches(spark):
+    texts = [body for seed in range(4) for body in variants(25, 50 + 10 * seed, seed)]
+    for seed in range(10, 20):
+        passage = prose(seed, 50)
+        for edits in ((), (12, 36), (12, 24, 36)):
+            texts.append(text("changed" if place in edits else word for place, word in enumerate(passage)))
+    rows = cleaned(spark, texts)
+    assert [row.removed_words for row in rows[-30:]] == [0, 0, 50] * 10
+    assert removed_words(rows) == repeated_words(texts)
+
+
+def test_variants_meet_their_sources_across_tiles(spark, no_broadcasts):
+    texts = variants(40, 70, 5)
+    assert removed_words(cleaned(spark, texts, PassageSearch(tile_windows=4))) == repeated_words(texts)
+
+
 def test_a_passage_in_a_third_of_all_documents_and_a_patchwork_of_others(spark, no_broadcasts):
     rng = random.Random(2)
     patches = [prose(i, rng.randint(3, 14)) for i in range(12)] + [["la"] * 25, ["do", "re"] * 9]
