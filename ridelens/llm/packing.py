@@ -7,7 +7,7 @@ pieces would waste, that costs about one part-filled sequence per group.
 
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,6 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     pieces_per_group: int = 20_000,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Tokenise every text, end it with ``end_id``, and give each of its pieces a place in a sequence.
 
@@ -42,7 +41,7 @@ def pack_documents(
     folder named by ``TOKENIZER_DIR``. Returns a row for each piece: ``doc_id``, ``piece`` (from 0), ``start`` (the
     document's ids before it), ``length``, ``ids`` (little-endian, 32 bits each), ``sequence_id`` and ``offset`` (its
     place there, gapless from 0). A document longer than ``capacity`` is cut into full pieces after a first that may be
-    shorter. ``prepare`` may change the pieces' other columns, say to compress ``ids``, before they are shuffled.
+    shorter.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed as separate documents,
     other input columns are ignored, and no rows give no sequences. Ties in length go by id, so reruns agree.
@@ -60,7 +59,7 @@ def pack_documents(
 
     dealt = map_batches(texts, cut, f"{_PIECES}, repeat long")
     group = F.pmod(F.xxhash64("doc_id", "piece", "length", "repeat"), n_groups)
-    pieces = dealt.withColumn("group", group).drop("repeat").transform(prepare or (lambda table: table))
+    pieces = dealt.withColumn("group", group).drop("repeat")
     placed = pieces.drop("group").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     return pieces.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacity), placed.schema.toNullable())
 

@@ -85,12 +85,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
-    return pack_documents(read_corpus(spark, data_dir), prepare=with_id_checksums)
-
-
-def with_id_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace the ``ids`` of each piece by their CRC-32."""
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_documents(read_corpus(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

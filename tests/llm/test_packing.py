@@ -19,7 +19,7 @@ from ridelens.llm.queries import packed_pieces, read_corpus
 from ridelens.llm.tokens import load_encoder
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, text
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=150)
 FRAGMENTS = [*" \n\t\u00a0\u2003\x1ca'7é中🚕", "  ", "The", "'s", "<|endoftext|>"]
@@ -120,6 +120,11 @@ def test_odd_rows_and_clashing_columns(spark, ids_of):
     assert pack_documents(documents(spark, [None])).first().ids == bytes(4)
 
 
+def test_checksums_come_from_the_ids_that_were_packed(spark, sample_dir):
+    (packing,) = [line for line in plan_of(packed_pieces(spark, sample_dir)).splitlines() if "GroupsInArrow" in line]
+    assert "ids#" in packing and "ids_crc32" not in packing
+
+
 def test_the_sample_is_packed_without_a_spare_sequence(spark, sample_dir, ids_of):
     pieces = packed_pieces(spark, sample_dir).toPandas()
     ids = {row.doc_id: np.array(ids_of(row.text), "<u4") for row in read_corpus(spark, sample_dir).collect()}
