@@ -38,6 +38,24 @@ class Ragged(NamedTuple):
         """The values of one row."""
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def take(self, rows: np.ndarray) -> Self:
+        """These rows, in this order."""
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return self.of_lengths(self.values[count_from(self.offsets[rows], lengths)], lengths)
+
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For places in ``values``, the row of each and the place within that row."""
+        rows = self.offsets.searchsorted(places, "right") - 1
+        return rows, places - self.offsets[rows]
+
+    def runs(self, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, first and last place of every run of marks in an array that is laid out like ``values``."""
+        goes_on = np.zeros(len(is_marked) + 1, bool)
+        goes_on[1:-1] = is_marked[1:] & is_marked[:-1]
+        goes_on[self.offsets] = False
+        rows, firsts = self.locate(np.flatnonzero(is_marked & ~goes_on[:-1]))
+        return rows, firsts, np.flatnonzero(is_marked & ~goes_on[1:]) - self.offsets[rows]
+
     def owners(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
@@ -61,6 +79,11 @@ def count_up(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def count_from(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each first one, in one array."""
+    return np.arange(lengths.sum()) + np.repeat(firsts + lengths - np.cumsum(lengths), lengths)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs from the one before in any column."""
     starts = np.ones(len(columns[0]), bool)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from ridelens.llm.arrays import Ragged, count_up, window_hashes
+from ridelens.llm.arrays import Ragged, count_up, run_starts, window_hashes
 
 _HALF = np.uint64(32)
 
@@ -67,6 +67,12 @@ def places_in(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     return np.repeat(starts, ends - starts + 1) + count_up(ends - starts + 1)
 
 
+def any_in(is_marked: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Whether each interval, ends included, holds a marked place."""
+    n_before = np.append(0, np.cumsum(is_marked))
+    return n_before[lasts + 1] > n_before[firsts]
+
+
 class Stretches:
     """The stretches of some excerpts, as sets of 32-bit shingles. Places run on from one excerpt to the next."""
 
@@ -75,21 +81,66 @@ class Stretches:
         places = np.arange(len(shingles))
         entries = np.sort(shingles.astype(np.uint64) << _HALF | places.astype(np.uint64))
         self._ascending, self._places = (entries >> _HALF).astype(np.uint32), entries.astype(np.uint32).astype(np.int64)
-        self._is_start = width <= (len(shingles) if lengths is None else np.cumsum(lengths).repeat(lengths)) - places
+        self.is_start = width <= (len(shingles) if lengths is None else np.cumsum(lengths).repeat(lengths)) - places
 
         # A place counts in those stretches that hold no earlier copy of its shingle, so that each shingle counts once.
         again = np.flatnonzero(self._ascending[1:] == self._ascending[:-1])
-        self._counts_from = np.maximum(places - width + 1, 0)
-        np.maximum.at(self._counts_from, self._places[again + 1], self._places[again] + 1)
-        self._sizes = self._count(np.ones(len(shingles), bool))
+        self._past_copy = np.zeros_like(places)
+        self._past_copy[self._places[again + 1]] = self._places[again] + 1
+        self._counts_from = np.maximum(places - width + 1, self._past_copy)
+        self.sizes = np.where(self.is_start, self._count(np.ones(len(shingles), bool)), width)
 
     def hold(self, shingles: np.ndarray) -> np.ndarray:
         """Whether each of these shingles occurs here."""
         return _at_or_after(self._ascending, shingles) == shingles
 
-    def could_reach(self, is_known: np.ndarray, similarity: float) -> np.ndarray:
-        """The stretches that could be so similar to another, if they share only the shingles at the known places."""
-        return np.flatnonzero(self._is_start & (self._count(is_known) / self._sizes >= similarity))
+    def holders_of(
+        self, others: "Stretches", excerpts: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which excerpts, from a low number up to a high one, hold the shingle at each place of ``others``.
+
+        ``excerpts`` numbers the excerpt of each place here. Returns one list of holders, and for each place of
+        ``others`` where its holders start in that list and how many they are.
+        """
+        entries = self._keys(excerpts)
+        entries = entries[run_starts(entries)]
+        firsts, ends = (entries.searchsorted(others._keys(bounds)) for bounds in (lows, highs))
+        return entries.astype(np.uint32), others._by_place(firsts), others._by_place(ends - firsts)
+
+    def partners_of(self, others: "Stretches", lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place of ``others``, a place of its shingle here from low up to high, and how many there are.
+
+        The second copy of a shingle gets the second copy here, and so on, so that equal excerpts line up.
+        """
+        entries, keys = self._keys(np.arange(len(self.shingles))), others._keys(lows)
+        firsts, ends = entries.searchsorted(keys), entries.searchsorted(others._keys(highs))
+        copies = count_up(np.diff(np.flatnonzero(run_starts(keys)), append=len(keys)))
+        return others._by_place(self._places[np.minimum(firsts + copies, ends - 1)]), others._by_place(ends - firsts)
+
+    def are_distinct(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Whether each interval, ends included, holds no shingle twice."""
+        return np.maximum.accumulate(self._past_copy)[lasts] <= firsts
+
+    def could_reach(self, is_known: np.ndarray, similarity: float, least_size: np.ndarray | int = 0) -> np.ndarray:
+        """The stretches that could be so similar to another, if they share only the shingles at the known places.
+
+        ``least_size`` says how many different shingles the other has at least.
+        """
+        n_known = self._count(is_known)
+        union = self.sizes + np.maximum(least_size - n_known, 0)
+        return np.flatnonzero(self.is_start & (n_known / union >= similarity))
+
+    def could_add(
+        self, is_known: np.ndarray, is_wanted: np.ndarray, similarity: float, least_size: np.ndarray
+    ) -> np.ndarray:
+        """The stretches that ``could_reach`` the similarity in a match that takes in a wanted place."""
+        starts = self.could_reach(is_known, similarity, least_size)
+        return starts[any_in(is_wanted, *self.widest(starts, is_known))]
+
+    def widest(self, starts: np.ndarray, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last known place of these stretches, which must have one."""
+        known, n_before = np.flatnonzero(is_known), np.append(0, np.cumsum(is_known))
+        return known[n_before[starts]], known[n_before[starts + self.width] - 1]
 
     def matches(
         self, starts: np.ndarray, others: "Stretches", similarity: float, before: int | None = None
@@ -108,11 +159,20 @@ class Stretches:
             own[rows, codes] = 1
             for theirs, sizes in others._made_of(shingles, similarity, before):
                 n_shared = (own @ theirs.T).astype(np.int64)
-                is_match = n_shared / (self._sizes[some, None] + sizes - n_shared) >= similarity
+                is_match = n_shared / (self.sizes[some, None] + sizes - n_shared) >= similarity
                 is_shared = (is_match.astype(np.float32) @ theirs)[rows, codes] > 0
                 ends = some + np.stack([is_shared.argmax(axis=1), width - 1 - is_shared[:, ::-1].argmax(axis=1)])
                 yield ends[:, is_match.any(axis=1)]
 
+    def _keys(self, numbers: np.ndarray) -> np.ndarray:
+        """The shingles in ascending order, each joined with the number given for its place."""
+        return self._ascending.astype(np.uint64) << _HALF | numbers[self._places].astype(np.uint64)
+
+    def _by_place(self, by_shingle: np.ndarray) -> np.ndarray:
+        values = np.empty_like(by_shingle)
+        values[self._places] = by_shingle
+        return values
+
     def _count(self, is_counted: np.ndarray) -> np.ndarray:
         """How many different counted shingles the stretch from each place holds."""
         opened = np.bincount(self._counts_from[is_counted], minlength=len(is_counted))
@@ -129,33 +189,43 @@ class Stretches:
         starts = places_in(np.maximum(places - self.width + 1, 0), places)
         lows = places.searchsorted(starts)
         counts = places.searchsorted(starts + self.width) - lows
-        possible = np.flatnonzero(self._is_start[starts] & (counts / self._sizes[starts] >= share))
+        possible = np.flatnonzero(self.is_start[starts] & (counts / self.sizes[starts] >= share))
         for first in range(0, len(possible), _OTHERS_AT_ONCE):
             some = possible[first : first + _OTHERS_AT_ONCE]
             held, n_hits = np.zeros((len(some), len(shingles)), np.float32), counts[some]
             held[np.arange(len(some)).repeat(n_hits), codes[lows[some].repeat(n_hits) + count_up(n_hits)]] = 1
-            yield held, self._sizes[starts[some]]
+            yield held, self.sizes[starts[some]]
 
 
 def matching_ranges(
-    own: np.ndarray, other: np.ndarray, width: int, min_shared: int, similarity: float | None = None
+    own: np.ndarray,
+    other: np.ndarray,
+    width: int,
+    min_shared: int,
+    similarity: float | None = None,
+    lengths: np.ndarray | None = None,
+    starts: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where stretches of ``own`` match some stretch of ``other``, as sets of 32-bit shingles.
 
     Stretches without a repeated shingle must share ``min_shared``. Those with one are smaller sets and must reach the
     Jaccard ``similarity`` from which that number was rounded up, by default just the one that it stands for.
     Each range, ends included, runs from a shared shingle to a shared shingle.
+
+    ``lengths`` cuts ``other`` into several excerpts, and ``starts`` names the only stretches of ``own`` to compare.
     """
     if min(len(own), len(other)) < width:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     similarity = similarity or min_shared / (2 * width - min_shared)
-    stretches, others = Stretches(own, width), Stretches(other, width)
-    starts = stretches.could_reach(others.hold(own), similarity)
+    stretches, others = Stretches(own, width), Stretches(other, width, lengths)
+    if starts is None:
+        starts = stretches.could_reach(others.hold(own), similarity)
     if not len(starts):
         return starts, starts
 
     contents = window_hashes(np.concatenate([own, other]), width)
-    is_equal = _at_or_after(np.sort(contents[len(own) :]), contents[starts]) == contents[starts]
+    held = np.sort(contents[len(own) + np.flatnonzero(others.is_start)])
+    is_equal = _at_or_after(held, contents[starts]) == contents[starts]
     equal = np.stack([starts[is_equal], starts[is_equal] + width - 1])
     return overlaps(*np.concatenate([equal, *stretches.matches(starts[~is_equal], others, similarity)], axis=1))
 

@@ -5,24 +5,23 @@
 2. A shingle is *known* if such a window of an earlier document holds it. Only stretches that are mostly known, and
    whose match would cut something more, stay open. This bound loses no match, and it takes linear time, so a line in a
    million documents makes no pairs.
-3. Holders of equal content collapse to the earliest. The open stretches are compared with all that are left, in tiles
-   of bounded size.
+3. Holders of equal content collapse to the earliest. The open stretches meet all that are left in tiles of bounded
+   size, and are compared with those that could add to their matches (``excerpt_matching``).
 
 A window is given by its ``first`` and ``last`` stretch, and ``ranges`` of matched shingles include both their ends.
 """
 
 from collections.abc import Iterator
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import Ragged, run_starts, shingle_hashes
-from ridelens.llm.compact_windows import Stretches, overlaps, places_in
-from ridelens.llm.workers import map_batches, text_chunks
+from ridelens.llm.arrays import Ragged, count_from, mix, run_starts, shingle_hashes
+from ridelens.llm.compact_windows import Stretches, any_in, grouped_overlaps, overlaps, places_in
+from ridelens.llm.excerpt_matching import match_sources
+from ridelens.llm.workers import map_batches, text_chunks, whole_groups
 from ridelens.operators.joins import lookup
 from ridelens.runtime import Scratch, shuffle_partitions
 
@@ -45,7 +44,8 @@ def variant_ranges(
     asking = scratch.write(_open_windows(known, width, similarity))
     asked = scratch.write(asking.groupBy("minhash").agg(F.max("id").alias("latest"), _blocks(tile).alias("n_rows")))
     sources = scratch.write(_distinct_sources(holders, asked, held, width))
-    grids = scratch.write(sources.groupBy("minhash", "n_rows").agg(_blocks(tile).alias("n_columns")))
+    sizes = sources.groupBy("minhash", "n_rows").agg(_blocks(tile).alias("n_columns"))
+    grids = scratch.write(sizes.where(F.greatest("n_rows", "n_columns") > 1))
     return _match_in_tiles(asking, sources.drop("n_rows"), grids, width, similarity)
 
 
@@ -83,8 +83,10 @@ def held_shingles(texts: DataFrame, holders: DataFrame, width: int, shingle_word
 def _known_shingles(held: DataFrame, width: int) -> DataFrame:
     """For each document, the shingles of its windows that are ``known`` from those of an earlier one.
 
-    Only a shingle's first holder in a chunk has to meet those of the other chunks. The rest are salted.
+    Only a shingle's first holder in a chunk has to meet those of the other chunks. The others know it ``already``,
+    and each sends all such shingles in one row, which is dealt out by its id.
     """
+    names = ["key", "id", "already"]
 
     def holdings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batch["shingles"], _HOLDINGS_BYTES):
@@ -93,13 +95,23 @@ def _known_shingles(held: DataFrame, width: int) -> DataFrame:
             ids, ranks = np.unique(batch["id"][rows].to_numpy(), return_inverse=True)
             pairs = np.sort(own.values[inside].astype(np.int64) << 32 | ranks[own.owners()[inside]])
             pairs = pairs[run_starts(pairs)]
-            shingles, ids = (pairs >> 32).astype(np.int32), ids[pairs & 0xFFFFFFFF]
-            yield pa.record_batch({"shingle": shingles, "id": ids, "salt": pa.array(ids, mask=run_starts(shingles))})
+            is_first = run_starts(pairs >> 32)
+            firsts, later = pairs[is_first], pairs[~is_first]
+            nothing = pa.nulls(len(firsts), pa.list_(pa.int32()))
+            yield pa.record_batch([(firsts >> 32).astype(np.int32), ids[firsts & 0xFFFFFFFF], nothing], names)
 
-    table = map_batches(held, holdings, "shingle int, id long, salt long")
-    met = table.withColumn("earliest", F.min("id").over(Window.partitionBy("shingle", "salt")))
-    known = met.where(F.col("salt").isNotNull() | (F.col("id") > F.col("earliest")))
-    return known.groupBy("id").agg(F.collect_list("shingle").alias("known"))
+            later = np.sort(later << 32 | later >> 32 & 0xFFFFFFFF)
+            starts = np.flatnonzero(run_starts(later >> 32))
+            already = pa.ListArray.from_arrays(np.append(starts, len(later)).astype(np.int32), later.astype(np.int32))
+            holders = ids[later[starts] >> 32]
+            yield pa.record_batch([mix(holders).astype(np.int32), holders, already], names)
+
+    table = map_batches(held, holdings, "key int, id long, already array<int>")
+    is_first = F.col("already").isNull()
+    met = table.withColumn("earliest", F.min(F.when(is_first, F.col("id"))).over(Window.partitionBy("key")))
+    known = met.where(~is_first | (F.col("id") > F.col("earliest"))).groupBy("id")
+    parts = F.collect_list(F.when(is_first, F.col("key"))), F.flatten(F.collect_list("already"))
+    return known.agg(F.concat(*parts).alias("known"))
 
 
 def _open_windows(known: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -107,43 +119,41 @@ def _open_windows(known: DataFrame, width: int, similarity: float) -> DataFrame:
 
     def narrow(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batch["shingles"]):
-            chunk, found = batch[rows], []
+            chunk = batch[rows]
             texts = Ragged.of_binary(chunk["shingles"], np.uint32)
-            for row, (ranges, windows) in enumerate(zip(_by_row(chunk["ranges"]), _by_row(chunk["windows"]))):
-                own = texts.row(row)
-                shingles = np.sort(chunk["known"][row].values.to_numpy().view(np.uint32))
-                is_known = shingles.take(shingles.searchsorted(own), mode="clip") == own
-                starts, is_wanted = _open_stretches(Stretches(own, width), is_known, ranges, similarity)
-                if not len(starts):
-                    continue
-                minhashes, firsts, lasts = windows
-                lows, highs = starts.searchsorted(firsts), starts.searchsorted(lasts, "right")
-                for window in np.flatnonzero(lows < highs):
-                    part = slice(starts[lows[window]], starts[highs[window] - 1] + width)
-                    found.append((row, minhashes[window], part.start, own[part].tobytes(), is_wanted[part].tobytes()))
-            if found:
-                owners, *columns = map(pa.array, zip(*found))
-                keys = chunk.select(["id", "version"]).take(owners).columns
-                yield pa.record_batch([*keys, *columns], ["id", "version", "minhash", "start", "excerpt", "wanted"])
+            starts, is_wanted = _open_stretches(texts, chunk["known"], chunk["ranges"], width, similarity)
+            owners, minhashes, firsts, lasts = _listed(chunk["windows"])
+            lows = starts.searchsorted(texts.offsets[owners] + firsts)
+            highs = starts.searchsorted(texts.offsets[owners] + np.minimum(lasts + 1, texts.lengths[owners]))
+            is_open = lows < highs
+            firsts, ends = starts[lows[is_open]], starts[highs[is_open] - 1] + width
+            places, (owners, start) = count_from(firsts, ends - firsts), texts.locate(firsts)
+            parts = (Ragged.of_lengths(values[places], ends - firsts) for values in (texts.values, is_wanted))
+            keys = chunk.select(["id", "version"]).take(owners).columns
+            columns = [*keys, minhashes[is_open], start, *map(Ragged.to_binary, parts)]
+            yield pa.record_batch(columns, ["id", "version", "minhash", "start", "excerpt", "wanted"])
 
     return map_batches(known, narrow, "id long, version long, minhash long, start long, excerpt binary, wanted binary")
 
 
 def _open_stretches(
-    own: Stretches, is_known: np.ndarray, matched: np.ndarray, similarity: float
+    texts: Ragged, known: pa.Array, ranges: pa.Array, width: int, similarity: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The stretches whose match could add to a passage, and for each place whether they could add it."""
+    owners, own = texts.owners(), Stretches(texts.values, width, texts.lengths)
+    listed = Ragged.of_lengths(known.flatten().to_numpy().view(np.uint32), known.value_lengths().to_numpy())
+    ascending, keys = np.sort(listed.owners() << 32 | listed.values), owners << 32 | texts.values
+    is_known = ascending.take(ascending.searchsorted(keys), mode="clip") == keys
     starts, is_wanted = own.could_reach(is_known, similarity), np.zeros(len(is_known), bool)
-    if not len(starts):
-        return starts, is_wanted
-    known = np.flatnonzero(is_known)
-    widest = known[np.stack([known.searchsorted(starts), known.searchsorted(starts + own.width) - 1])]
-    firsts, lasts = overlaps(*np.concatenate([widest, matched], axis=1))
-    is_long = lasts - firsts + 1 >= own.width
+
+    rows, *ends = _listed(ranges)
+    widest, matched = own.widest(starts, is_known), texts.offsets[rows] + ends
+    firsts, lasts = np.concatenate([widest, matched], axis=1)
+    _, firsts, lasts = grouped_overlaps(owners[firsts], firsts, lasts, 1)
+    is_long = lasts - firsts + 1 >= width
     is_wanted[places_in(firsts[is_long], lasts[is_long])] = True
     is_wanted[places_in(*matched)] = False
-    n_before = np.append(0, np.cumsum(is_wanted))
-    return starts[n_before[widest[1] + 1] > n_before[widest[0]]], is_wanted
+    return starts[any_in(is_wanted, *widest)], is_wanted
 
 
 def _distinct_sources(holders: DataFrame, asked: DataFrame, held: DataFrame, width: int) -> DataFrame:
@@ -159,41 +169,35 @@ def _distinct_sources(holders: DataFrame, asked: DataFrame, held: DataFrame, wid
 def _match_in_tiles(
     asking: DataFrame, sources: DataFrame, grids: DataFrame, width: int, similarity: float
 ) -> DataFrame:
-    """Deal a MinHash's open windows to the rows of a grid and its sources to the columns, so that all pairs meet."""
+    """Deal a MinHash's open windows to the rows of a grid and its sources to the columns, so that all pairs meet.
+
+    Only the few MinHashes that need more than one tile are listed in ``grids``.
+    """
 
     def dealt(windows: DataFrame, one: str, every: str) -> DataFrame:
-        placed = lookup(windows, grids, "minhash", spread_by=["id"])
+        placed = lookup(windows, grids, "minhash", "left", spread_by=["id"]).fillna(1, ["n_rows", "n_columns"])
         placed = placed.withColumn(one, F.pmod(F.xxhash64("id", "excerpt"), F.col(f"n_{one}s")))
         return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        tiles = (list(tile) for _, tile in groupby(rows, itemgetter(*_TILE)))
-        for found in batched((found for tile in tiles for found in _match_tile(tile, width, similarity)), 10_000):
-            yield pa.record_batch(list(np.array(found, np.int64).T), ["id", "version", "start", "end"])
+        return (_match_tiles(tiles, width, similarity) for tiles in whole_groups(batches, _TILE, "excerpt"))
 
     both = dealt(asking, "row", "column").unionByName(dealt(sources, "column", "row"), allowMissingColumns=True)
     tiled = both.drop("n_rows", "n_columns").repartition(shuffle_partitions(both.sparkSession), *_TILE)
     return tiled.sortWithinPartitions(*_TILE, "id").mapInArrow(match, "id long, version long, start long, end long")
 
 
-def _match_tile(tile: list[dict], width: int, similarity: float) -> Iterator[tuple[int, int, int, int]]:
-    """Match each open window with the earlier sources until it wants no more. The rows come in order of their ids."""
-    sources = [row for row in tile if row["wanted"] is None]
-    ids = np.array([row["id"] for row in sources], np.int64)
-    excerpts = Ragged.of_binary(pa.array([row["excerpt"] for row in sources], pa.binary()), np.uint32)
-    others = Stretches(excerpts.values, width, excerpts.lengths)
-    for row in tile:
-        if row["wanted"] is None or not (before := excerpts.offsets[ids.searchsorted(row["id"])]):
-            continue
-        own, is_wanted = Stretches(np.frombuffer(row["excerpt"], np.uint32), width), np.frombuffer(row["wanted"], bool)
-        is_matched = np.zeros_like(is_wanted)
-        for ranges in own.matches(np.arange(len(is_wanted) - width + 1), others, similarity, before):
-            is_matched[places_in(*ranges)] = True
-            if is_matched[is_wanted].all():
-                break
-        places = row["start"] + np.flatnonzero(is_matched)
-        yield from ((row["id"], row["version"], start, end) for start, end in zip(*overlaps(places, places)))
+def _match_tiles(tiles: pa.RecordBatch, width: int, similarity: float) -> pa.RecordBatch:
+    """Match each open window with the earlier sources of its tile. A tile's rows come in order of their ids."""
+    is_source = tiles["wanted"].is_null().to_numpy(zero_copy_only=False)
+    n_before, opens = np.cumsum(is_source) - is_source, run_starts(*(tiles[key].to_numpy() for key in _TILE))
+    bounds = np.maximum.accumulate(n_before * np.stack([opens, opens | run_starts(tiles["id"].to_numpy())]), axis=1)
+    asking, sources = tiles.filter(~is_source), tiles.filter(is_source)
+    own, others = (Ragged.of_binary(side["excerpt"], np.uint32) for side in (asking, sources))
+    is_wanted = Ragged.of_binary(asking["wanted"], np.bool_).values
+    rows, firsts, lasts = own.runs(match_sources(own, is_wanted, others, bounds[:, ~is_source], width, similarity))
+    keys, start = asking.select(["id", "version"]).take(rows).columns, asking["start"].to_numpy()[rows]
+    return pa.record_batch([*keys, start + firsts, start + lasts], ["id", "version", "start", "end"])
 
 
 def _blocks(size: int) -> Column:

@@ -29,8 +29,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import Ragged, odd_multipliers, run_starts, shingle_hashes, window_hashes, word_bounds
-from ridelens.llm.compact_windows import compact_windows, grouped_overlaps, matching_ranges, overlaps
+from ridelens.llm.arrays import (
+    Ragged,
+    count_from,
+    odd_multipliers,
+    run_starts,
+    shingle_hashes,
+    window_hashes,
+    word_bounds,
+)
+from ridelens.llm.compact_windows import compact_windows, grouped_overlaps, overlaps, places_in
+from ridelens.llm.excerpt_matching import match_pairs
 from ridelens.llm.expressions import unwrapped, wrapped
 from ridelens.llm.passage_variants import SHINGLE_BYTES, held_shingles, unsettled_minhashes, variant_ranges
 from ridelens.llm.workers import array_function, map_batches, text_chunks
@@ -232,39 +241,43 @@ def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -
 
     def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batch["shingles"]):
-            own = Ragged.of_binary(batch["shingles"][rows], np.uint32)
-            listed = batch["candidates"][rows].to_pylist()
-            found = [_verify_text(own.row(row), candidates, search) for row, candidates in enumerate(listed)]
-            start, end, content, is_verified = np.concatenate(found, axis=1)
-            owners = np.repeat(np.arange(len(found)), [ranges.shape[1] for ranges in found])
-            keys = batch[rows].select(["id", "version"]).take(owners).columns
-            columns = [*keys, start, end, pa.array(content, mask=is_verified.astype(bool))]
-            yield pa.record_batch(columns, ["id", "version", "start", "end", "content"])
+            chunk = batch[rows]
+            texts = Ragged.of_binary(chunk["shingles"], np.uint32)
+            for firsts, lasts, content in _verify_texts(texts, chunk["candidates"], search):
+                owners, start = texts.locate(firsts)
+                columns = [*chunk.select(["id", "version"]).take(owners).columns, start, start + lasts - firsts]
+                yield pa.record_batch([*columns, content], ["id", "version", "start", "end", "content"])
 
     schema = "id long, version long, start long, end long, content long"
     return map_batches(shingles.join(gathered, "id"), verify, schema)
 
 
-def _verify_text(own: np.ndarray, candidates: list[dict], search: PassageSearch) -> np.ndarray:
-    """The findings in one text, a column for each: start, end, content hash, and whether it is a verified match."""
-    found, is_hidden = [np.empty((4, 0), np.int64)], np.zeros(len(own), bool)
-    for candidate in sorted(candidates, key=lambda candidate: candidate["excerpt"] is not None):
-        first, last, excerpt = candidate.values()
-        if excerpt is None:
-            is_hidden[first : last + 1] = True
-            continue
-        offset = max(first - search.width, 0)
-        near, other = own[offset : last + 2 * search.width], np.frombuffer(excerpt, np.uint32)
-        for start, end in zip(*matching_ranges(near, other, search.width, search.min_shared, search.similarity)):
-            found.append(np.array([[offset + start], [offset + end], [0], [1]]))
-            if end - start + 1 >= search.width:
-                is_hidden[offset + start : offset + end - search.width + 2] = False
-
-    starts = np.flatnonzero(is_hidden[: max(len(own) - search.width + 1, 0)])
-    if len(starts):
-        contents = window_hashes(own[starts[0] : starts[-1] + search.width], search.width)[starts - starts[0]]
-        found.append(np.stack([starts, starts + search.width - 1, contents.view(np.int64), np.zeros_like(starts)]))
-    return np.concatenate(found, axis=1)
+def _verify_texts(
+    texts: Ragged, candidates: pa.Array, search: PassageSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """The verified matches and then the hidden stretches: first and last place in ``texts.values``, and content."""
+    width, owners = search.width, np.repeat(np.arange(len(candidates)), candidates.value_lengths().to_numpy())
+    *stretches, excerpts = candidates.flatten().flatten()
+    text_start, text_end = texts.offsets[owners], texts.offsets[owners + 1]
+    first, last = (text_start + places.to_numpy() for places in stretches)
+    has_source = excerpts.is_valid().to_numpy(zero_copy_only=False)
+
+    start, end = np.clip([first - width, last + 2 * width], text_start, text_end)[:, has_source]
+    near = Ragged.of_lengths(texts.values[count_from(start, end - start)], end - start)
+    others, pairs = Ragged.of_binary(excerpts.drop_null(), np.uint32), np.tile(np.arange(len(start)), (2, 1))
+    is_matched = match_pairs(near, np.ones(len(near.values), bool), others, pairs, width, search.similarity)
+    rows, *ends = near.runs(is_matched)
+    firsts, lasts = start[rows] + ends
+    yield firsts, lasts, pa.nulls(len(rows), pa.int64())
+
+    last, is_long = np.minimum(last, text_end - width), lasts - firsts + 1 >= width
+    is_hidden = np.zeros(len(texts.values), bool)
+    is_hidden[places_in(*np.stack([first, last])[:, ~has_source & (first <= last)])] = True
+    is_hidden[places_in(firsts[is_long], lasts[is_long] - width + 1)] = False
+    starts = np.flatnonzero(is_hidden)
+    inside = places_in(starts, starts + width - 1)
+    contents = window_hashes(texts.values[inside], width)[inside.searchsorted(starts)]
+    yield starts, starts + width - 1, pa.array(contents.view(np.int64))
 
 
 def _repeated(findings: DataFrame) -> DataFrame:

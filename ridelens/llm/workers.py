@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -14,6 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.llm.arrays import run_starts
 from ridelens.runtime import fresh_folder
 from ridelens.sources.files import write_bytes
 
@@ -64,6 +65,20 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], content: str, max_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by integer keys, in chunks of whole groups: about ``max_bytes`` of ``content`` and one more group."""
+    unfinished = []
+    for batch in batches:
+        for rows in text_chunks(batch[content], max_bytes):
+            chunk = pa.concat_batches([*unfinished, batch[rows]])
+            if last := np.flatnonzero(run_starts(*(chunk[key].to_numpy() for key in keys)))[-1]:
+                yield chunk[:last]
+            unfinished = [chunk[last:]]
+    yield from unfinished
+
+
 def as_strings(texts: pa.Array) -> list[str]:
     """Python strings of the texts. Null is empty, and bytes that are not UTF-8 become replacement characters."""
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
