@@ -85,7 +85,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
-    return pack_documents(read_corpus(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = pack_documents(read_corpus(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
