@@ -3,8 +3,10 @@
 A tree looks at a numeric feature only through its bin. So the examples are binned first and counted per
 *cell*: a combination of bins, categories, fold and label. The number of cells is limited by the features,
 not by the size of the data. The data is read twice however many forests are grown, and a fold is validated
-by scoring each of its cells once. For growing, the cells are unfolded again, so that the bootstrap draws
-single examples however many there are.
+by scoring each of its cells once.
+
+The bootstrap draws single examples however many there are. A small training set is unfolded again for MLlib.
+A large one stays in its cells (``counted_forest``), on which trees grow by the same rules and the same chances.
 """
 
 import math
@@ -22,21 +24,25 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.rides import HIGH
 from ridelens.models.binning import Bins, bin_columns, learn_bins, with_bins
+from ridelens.models.counted_forest import grow_trees
 from ridelens.models.forest import Forest, encode_binned
 from ridelens.models.layout import FeatureLayout, Features
+from ridelens.models.trees import write_trees
 from ridelens.operators.joins import repeat_rows, split_counts
 from ridelens.operators.metrics import confusion_counts, with_confusion_figures
 from ridelens.operators.roc import ScoreRanking, score_label_pairs
 from ridelens.operators.small_tables import local_table
-from ridelens.runtime import cached, checkpointed, materialize, run_together
+from ridelens.runtime import cached, checkpointed, fresh_folder, materialize, run_together
 from ridelens.settings import STANDARD_FOREST
 
 # Parameters of MLlib's ``RandomForestClassifier``, by name.
 Params = Mapping[str, Any]
 
-# Cells are dealt to partitions in lots of at most this many examples, and a partition gets at most about this many.
+# For 100 trees MLlib caches nearly 2 kB an example, and reads them again for every level.
+MAX_UNFOLDED = 200_000
+
+# Unfolded cells are dealt to partitions in lots of at most this many examples.
 _EXAMPLES_PER_LOT = 1000
-_EXAMPLES_PER_PARTITION = 500_000
 
 _METRICS = ("hard_auc", "score_auc")
 
@@ -94,8 +100,8 @@ class ForestTuning(NamedTuple):
 class ForestTrainer:
     """Grows and validates forests on the cells of one training set. Get one from ``forest_trainer``."""
 
-    def __init__(self, cells: DataFrame, features: Features, bins: Bins, as_of: date | None) -> None:
-        self._cells, self._bins, self._as_of = cells, bins, as_of
+    def __init__(self, cells: DataFrame, features: Features, bins: Bins, as_of: date | None, max_unfolded: int) -> None:
+        self._cells, self._bins, self._as_of, self._max_unfolded = cells, bins, as_of, max_unfolded
         self._layout = FeatureLayout.learn(cells, features, "n")
         self._fold_sizes = dict(cells.groupBy("fold").sum("n").collect())
         self.n_examples = sum(self._fold_sizes.values())
@@ -137,29 +143,53 @@ class ForestTrainer:
         return ForestTuning(curve, best, self.fit(best.params))
 
     def _score_fold(self, candidates: Sequence[Params], fold: int) -> DataFrame:
-        held_out = self._cells.where(F.col("fold") == fold)
+        # Similar cells take the same ways through the trees, and are scored faster one after another.
+        held_out = self._cells.where(F.col("fold") == fold).sortWithinPartitions(self._cells.columns)
         scored = [
             forest.score_binned(held_out).withColumn("candidate", F.lit(number))
             for number, forest in enumerate(self._grow(candidates, without_fold=fold))
         ]
-        columns = ["candidate", "fold", "label", "n", "probability", "prediction"]
-        return materialize(reduce(DataFrame.unionByName, scored).select(*columns), "validation")
+        columns = ["candidate", "fold", "label", "probability", "prediction"]
+        counted = reduce(DataFrame.unionByName, scored).groupBy(*columns).agg(F.sum("n").alias("n"))
+        return materialize(counted, "validation")
 
     def _grow(self, candidates: Sequence[Params], without_fold: int | None = None) -> list[Forest]:
         n_examples = self.n_examples - self._fold_sizes.get(without_fold, 0)
         if not n_examples:
             return [Forest(self._layout, self._bins, None, self._as_of) for _ in candidates]
         estimators = [_ForestEstimator(**{**STANDARD_FOREST, "cacheNodeIds": True, **params}) for params in candidates]
-        examples = self._unfolded(self._cells.where(~F.col("fold").eqNullSafe(without_fold)), n_examples)
-        grown = run_together(examples.sparkSession, [partial(estimator.fit, examples) for estimator in estimators])
+        cells = self._cells.where(~F.col("fold").eqNullSafe(without_fold))
+        # A forest with fewer bins than the cells have needs MLlib to bin the examples again.
+        n_bins = max(map(len, self._bins.values()), default=0) + 1
+        if self.n_examples > self._max_unfolded and all(each.getMaxBins() >= n_bins for each in estimators):
+            grown = self._grow_on_cells(cells, n_examples, estimators)
+        else:
+            examples = self._unfolded(cells, n_examples)
+            grown = run_together(cells.sparkSession, [partial(estimator.fit, examples) for estimator in estimators])
         # A copy leaves out the training summary, which would drag the session into every scoring task.
         return [Forest(self._layout, self._bins, trees.copy(), self._as_of) for trees in grown]
 
+    def _grow_on_cells(
+        self, cells: DataFrame, n_examples: int, estimators: Sequence[_ForestEstimator]
+    ) -> list[RandomForestClassificationModel]:
+        """Forests that differ only in depth are grown once, and the shallower are cut from the deepest."""
+        spark, grown, models = cells.sparkSession, {}, {}
+        for estimator in sorted(estimators, key=_ForestEstimator.getMaxDepth, reverse=True):
+            params = {param.name: value for param, value in estimator.extractParamMap().items()}
+            kind, folder = repr(sorted((params | {"maxDepth": None}).items())), fresh_folder(spark, "trees")
+            if kind not in grown:
+                least = math.ceil(params["minWeightFractionPerNode"] * n_examples)
+                sized = estimator.copy({estimator.minInstancesPerNode: max(params["minInstancesPerNode"], least)})
+                grown[kind] = grow_trees(cells, self._layout, sized)
+            write_trees(spark, folder, grown[kind], len(self._layout.slots), estimator)
+            models[estimator] = RandomForestClassificationModel.load(folder)
+        return [models[estimator] for estimator in estimators]
+
     def _unfolded(self, cells: DataFrame, n_examples: int) -> DataFrame:
         """The vectors that MLlib learns from, one for each example."""
         # Each partition adds its own histograms to every pass, so a small set is not spread over all cores.
         worthwhile = min(math.sqrt(n_examples / 1000), cells.sparkSession.sparkContext.defaultParallelism)
-        n_partitions = math.ceil(max(worthwhile, n_examples / _EXAMPLES_PER_PARTITION))
+        n_partitions = math.ceil(max(worthwhile, n_examples / MAX_UNFOLDED))
         identity = [column for column in cells.columns if column not in ("fold", "n")]
         lots = split_counts(cells.groupBy(*identity).agg(F.sum("n").alias("n")), "n", _EXAMPLES_PER_LOT, "lot")
         # The bootstrap draws by position. A fixed arrangement makes it survive retries and changes of layout.
@@ -177,14 +207,16 @@ def forest_trainer(
     fold: str | None = None,
     n_bins: int = STANDARD_FOREST["maxBins"],
     as_of: date | None = None,
+    max_unfolded: int = MAX_UNFOLDED,
 ) -> Iterator[ForestTrainer]:
     """Condense training examples, which have no nulls and a label of 0 or 1, for the length of a ``with`` block.
 
     ``fold`` names the column for cross-validation. Bins and category codes, which use no label, are
     learned once from all folds. The forests remember ``as_of``, the day on which the features were taken.
+    With more than ``max_unfolded`` examples, the trees grow on the cells themselves.
     """
     bins = learn_bins(training, features.numeric, n_bins)
     folds = F.lit(0) if fold is None else F.col(fold)
     cell = [*bin_columns(bins), *features.categorical, folds.alias("fold"), F.col(label).alias("label")]
     with cached(with_bins(training, bins).groupBy(*cell).agg(F.count("*").alias("n"))) as cells:
-        yield ForestTrainer(cells, features, bins, as_of)
+        yield ForestTrainer(cells, features, bins, as_of, max_unfolded)
