@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.models import forest_training
+from ridelens.models import counted_forest, forest_training
 from ridelens.models.examples import RIDE_FEATURES
 from ridelens.models.forest import Forest
 from ridelens.models.forest_training import ForestTrainer, forest_trainer
@@ -61,6 +61,24 @@ def test_a_large_set_is_tuned_on_its_cells_with_one_growth_for_each_fold(spark,
     assert all(deep.score_auc > shallow.score_auc for shallow, deep in zip(together[:3], together[3:]))
 
 
+def test_a_task_gets_no_more_draws_when_there_are_more_cells(spark, monkeypatch):
+    most, draw = [], counted_forest._drawn_blocks
+
+    def measured(*arguments):
+        blocks = draw(*arguments)
+        sizes = blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.length("draws")))
+        most.append(max(size for _, size in sizes.collect()))
+        return blocks
+
+    monkeypatch.setattr(counted_forest, "_drawn_blocks", measured)
+    monkeypatch.setattr(counted_forest, "_DRAWS_PER_BLOCK", 5000)
+    monkeypatch.setattr(counted_forest, "_BLOCKS_PER_TASK", 1)
+    for n_values in (4, 19):
+        with forest_trainer(toy(spark, 20_000).where(F.col("x") < n_values), FEATURES, "y", max_unfolded=0) as trainer:
+            trainer.fit({"numTrees": 2, "maxDepth": 1})
+    assert most[1] < 2 * most[0]
+
+
 def test_a_counted_forest_of_rides_is_as_good_as_mllibs_and_can_be_saved(spark, sample_dir, tmp_path):
     rows, examples, forests = brute_force.examples(sample_dir), read_examples(spark, sample_dir, STUDY_DAY), []
     training, test_rows = STANDARD_SPLIT.training_rows(examples), STANDARD_SPLIT.test_rows(examples)
