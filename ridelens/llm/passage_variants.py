@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import Ragged, count_from, mix, run_starts, shingle_hashes
+from ridelens.llm.arrays import Ragged, count_from, mix, run_starts
 from ridelens.llm.compact_windows import Stretches, any_in, grouped_overlaps, overlaps, places_in
 from ridelens.llm.excerpt_matching import match_sources
 from ridelens.llm.workers import map_batches, text_chunks, whole_groups
 from ridelens.operators.joins import lookup
-from ridelens.runtime import Scratch, shuffle_partitions
+from ridelens.runtime import Scratch, default_settings, shuffle_partitions
 
 SHINGLE_BYTES = 4
 
@@ -32,6 +32,9 @@ _TILE = ("minhash", "row", "column")
 # A common shingle sends one row to its task from each chunk, so these chunks are large.
 _HOLDINGS_BYTES = 8 << 20
 
+# Without this, Spark shuffles a table that is bucketed by id once more to join it on id and version.
+_JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def variant_ranges(
     held: DataFrame, holders: DataFrame, matched: DataFrame, width: int, similarity: float, tile: int, scratch: Scratch
@@ -40,8 +43,9 @@ def variant_ranges(
 
     A tile has about ``tile`` windows at most on either side, however many share the MinHash.
     """
-    known = held.join(_known_shingles(held, width), "id").join(matched, ["id", "version"], "left")
-    asking = scratch.write(_open_windows(known, width, similarity))
+    known = held.join(matched, ["id", "version"], "left").join(_known_shingles(held, width), "id")
+    with default_settings(held.sparkSession, _JOIN_WITHIN_BUCKETS):
+        asking = scratch.write(_open_windows(known, width, similarity))
     asked = scratch.write(asking.groupBy("minhash").agg(F.max("id").alias("latest"), _blocks(tile).alias("n_rows")))
     sources = scratch.write(_distinct_sources(holders, asked, held, width))
     sizes = sources.groupBy("minhash", "n_rows").agg(_blocks(tile).alias("n_columns"))
@@ -64,20 +68,20 @@ def unsettled_minhashes(borrowed: DataFrame, matched: DataFrame, width: int) ->
     return windows.groupBy("minhash").agg(F.max("id").alias("latest"))
 
 
-def held_shingles(texts: DataFrame, holders: DataFrame, width: int, shingle_words: int) -> DataFrame:
+def held_shingles(shingles: DataFrame, holders: DataFrame, width: int) -> DataFrame:
     """Each holder's ``windows`` and ``shingles``. Those outside the windows are never read, and are 0 to save space."""
 
-    def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows in text_chunks(batch["text"]):
-            hashes = shingle_hashes(batch["text"][rows], shingle_words)
+    def blank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in text_chunks(batch["shingles"]):
+            hashes = Ragged.of_binary(batch["shingles"][rows], np.uint32)
             inside, kept = _inside(batch["windows"][rows], hashes, width), np.zeros(len(hashes.values), np.uint32)
-            kept[inside] = hashes.values[inside].astype(np.uint32)
-            yield batch[rows].drop_columns("text").append_column("shingles", Ragged(kept, hashes.offsets).to_binary())
+            kept[inside] = hashes.values[inside]
+            blanked = Ragged(kept, hashes.offsets).to_binary()
+            yield batch[rows].drop_columns("shingles").append_column("shingles", blanked)
 
     windows = holders.groupBy("id").agg(F.collect_set(F.struct("minhash", "first", "last")).alias("windows"))
-    rows = texts.join(windows, "id").withColumn("version", F.xxhash64("text")).dropDuplicates(["id", "version"])
     schema = "id long, version long, windows array<struct<minhash: long, first: long, last: long>>, shingles binary"
-    return map_batches(rows.select("id", "version", "windows", "text"), shingle, schema)
+    return map_batches(shingles.join(windows, "id"), blank, schema)
 
 
 def _known_shingles(held: DataFrame, width: int) -> DataFrame:

@@ -16,6 +16,8 @@ A *stretch* is a passage of the least length that counts, and longer passages ar
 A matching stretch counts from its first shared shingle to its last, and runs of such shingles are cut if they are as
 long as a stretch. After that no stretch survives word for word in two documents. A near repeat is missed only if it
 shares no MinHash with any source: by calculation, one stretch in 4,096 at the default least similarity.
+
+The tables with a large row for each document are written in buckets by id, so that only what is joined to them moves.
 """
 
 import math
@@ -44,7 +46,7 @@ from ridelens.llm.expressions import unwrapped, wrapped
 from ridelens.llm.passage_variants import SHINGLE_BYTES, held_shingles, unsettled_minhashes, variant_ranges
 from ridelens.llm.workers import array_function, map_batches, text_chunks
 from ridelens.operators.joins import lookup
-from ridelens.runtime import Scratch, materialize
+from ridelens.runtime import Scratch, materialize, shuffle_partitions
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "spans": pa.list_(_SPAN)})
@@ -94,11 +96,13 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna()
     with Scratch(docs.sparkSession) as scratch:
         colliding = scratch.write(_colliding_windows(texts, search))
-        borrowed = scratch.write(_borrowed(colliding))
-        matched = _match_first_holders(texts, borrowed, search, scratch)
+        borrowed = scratch.write(_borrowed(colliding), bucket_by="id")
+        shingles = scratch.write(_shingles_of(texts, borrowed, search), bucket_by="id")
+        matched = _match_first_holders(shingles, borrowed, search, scratch)
         holders = _unsettled_holders(colliding, borrowed, matched, search, scratch)
         scratch.release(colliding, borrowed)
-        held = scratch.write(held_shingles(texts, holders, search.width, search.shingle_words))
+        held = scratch.write(held_shingles(shingles, holders, search.width), bucket_by="id")
+        scratch.release(shingles)
         further = variant_ranges(held, holders, matched, search.width, search.similarity, search.tile_windows, scratch)
         ranges = materialize(_gathered(matched.select("id", "version", F.inline("ranges")).union(further)), "passages")
 
@@ -113,14 +117,15 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     return unwrapped(done.withColumn("text", text), "text", "removed_words", "spans")
 
 
-def _match_first_holders(texts: DataFrame, borrowed: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+def _match_first_holders(
+    shingles: DataFrame, borrowed: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
     """The ``ranges`` that match a first occurrence, or any earlier text word for word. An id has all its texts here."""
     candidates = scratch.write(_candidates(borrowed, search))
-    shingles = scratch.write(_shingles_of(texts, candidates, search))
     findings = scratch.write(_verify(candidates, shingles, search))
     key = ["id", "version"]
     matched = scratch.write(shingles.select(key).join(_gathered(_repeated(findings)), key, "left"))
-    scratch.release(candidates, shingles, findings)
+    scratch.release(candidates, findings)
     return matched
 
 
@@ -217,8 +222,8 @@ def _candidates(borrowed: DataFrame, search: PassageSearch) -> DataFrame:
     return map_batches(borrowed, join, schema)
 
 
-def _shingles_of(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """The shingles, in order and as 32-bit hashes, of every text on either side of a candidate."""
+def _shingles_of(texts: DataFrame, borrowed: DataFrame, search: PassageSearch) -> DataFrame:
+    """The shingles, in order and as 32-bit hashes, of every text on either side of a borrowed window."""
 
     def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batch["text"]):
@@ -226,9 +231,11 @@ def _shingles_of(texts: DataFrame, candidates: DataFrame, search: PassageSearch)
             shingles = Ragged(hashes.astype(np.uint32), offsets).to_binary()
             yield batch[rows].select(["id", "version"]).append_column("shingles", shingles)
 
-    involved = candidates.select(F.explode(F.array("id", "source")).alias("id")).distinct()
-    once = texts.join(involved, "id").withColumn("version", F.xxhash64("text")).dropDuplicates(["id", "version"])
-    return map_batches(once, shingle, "id long, version long, shingles binary")
+    involved = borrowed.select(F.explode(F.array_union(F.array("id"), "windows.source")).alias("id")).distinct()
+    # One shuffle and one sort serve both to drop repeated rows and to join.
+    by_id = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+    once = by_id.withColumn("version", F.xxhash64("text")).dropDuplicates(["id", "version"])
+    return map_batches(once.join(involved, "id"), shingle, "id long, version long, shingles binary")
 
 
 def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
@@ -236,7 +243,7 @@ def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -
     sources = shingles.select(F.col("id").alias("source"), "shingles")
     start, end = (F.col(name) * SHINGLE_BYTES for name in ("source_start", "source_end"))
     excerpt = F.substring("shingles", (start + 1).cast("int"), (end - start).cast("int")).alias("excerpt")
-    loaded = lookup(candidates, sources, "source", "left", spread_by=["id"]).groupBy("id")
+    loaded = lookup(candidates, sources, "source", "left", spread_by=["id"], is_bucketed=True).groupBy("id")
     gathered = loaded.agg(F.collect_list(F.struct("first", "last", excerpt)).alias("candidates"))
 
     def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -85,16 +85,23 @@ def lookup(
     how: JoinType = "inner",
     skewed_like: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    is_bucketed: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or only a few, for each key.
 
     Spark broadcasts a small dimension by itself. Otherwise the hot keys are salted. If ``facts`` is costly to
     compute, ``skewed_like`` names a cheaper table in which to look for those keys. If the rows of one key lie
     together, ``spread_by`` names columns in which they differ.
+
+    A dimension that ``is_bucketed`` by the key stays in place, and only its rows of hot keys are shuffled. Both sides
+    are then read twice.
     """
     if is_broadcastable(dimension):
         return facts.join(dimension, key, how)
     hot = HotKeys.of(facts if skewed_like is None else skewed_like, key)
+    if is_bucketed and hot.values:
+        salted = hot.salted_join(facts.where(hot.matches()), dimension.where(hot.matches()), how, spread_by)
+        return facts.where(~hot.matches()).join(dimension, key, how).unionByName(salted)
     return hot.salted_join(facts, dimension, how, spread_by)
 
 

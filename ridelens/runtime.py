@@ -48,6 +48,20 @@ def write_and_read(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def write_buckets_and_read(table: DataFrame, path: str, key: str) -> DataFrame:
+    """Like ``write_and_read``, with a bucket per shuffle partition, so that joins on ``key`` leave the copy in place.
+
+    The rows should come partitioned by ``key``, because a task writes a file for every bucket that it has rows of.
+    """
+    spark, name = table.sparkSession, f"ridelens_{uuid.uuid4().hex}"
+    table.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, format="parquet", path=path)
+    # Spark learns of buckets only from the catalog. The DataFrame remembers them, and the files outlive the entry.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute a table once into the shared folder.
 
@@ -73,13 +87,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def write(self, table: DataFrame) -> DataFrame:
-        """Compute a table once and return the written copy."""
+    def write(self, table: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Compute a table once and return the written copy, which stays partitioned by the column ``bucket_by``."""
         folder = fresh_folder(self._spark, "scratch")
         # The setting holds for the whole session, so a job that runs beside others leaves it alone.
         is_alone = threading.current_thread() is threading.main_thread()
         with default_settings(self._spark, _DROP_SHUFFLE_FILES if is_alone else {}):
-            written = write_and_read(table, folder)
+            written = write_buckets_and_read(table, folder, bucket_by) if bucket_by else write_and_read(table, folder)
         self._folders[written] = folder
         return written
 

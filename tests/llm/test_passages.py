@@ -15,6 +15,7 @@ from ridelens.llm.queries import read_corpus, repeated_passages
 from ridelens.operators.small_tables import local_table
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, shingles, text, words
+from tests.support import executed_plans, shuffles_of
 
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=200)
 
@@ -201,6 +202,27 @@ def test_long_copies_and_rows_that_share_an_id(spark):
     assert Counter(row.text for row in result) == {corpus.LONG_TEXT: 2, "first last": 2, other: 1}
 
 
+def test_the_search_shuffles_the_texts_once_and_their_shingles_never(spark, no_broadcasts):
+    texts = variants(12, 70, 5)
+    with executed_plans(spark) as plans:
+        result = remove_repeated_passages(local_table(spark, enumerate(texts), "doc_id long, text string"))
+    assert sum(bool(shuffles_of(plan, "text")) for plan in plans) == 1
+    assert not any(shuffles_of(plan, "shingles") for plan in plans)
+    assert removed_words(sorted(result.collect())) == repeated_words(texts)
+
+
+def test_each_text_of_an_id_keeps_its_own_matches_among_variants(spark, no_broadcasts):
+    first, second, third = (
+        text("changed" if place in edits else word for place, word in enumerate(prose(10, 50)))
+        for edits in ((), (12, 36), (12, 24, 36))
+    )
+    kept = [(1, first), (1, None), (2, second), (2, second), (3, text(prose(2, 60))), (3, "short"), (4, "")]
+    kept += [(None, third), (None, None)]
+    docs = local_table(spark, [*kept, (3, first), (3, third), (3, third)], "doc_id long, text string")
+    found = Counter((row.doc_id, row.text, row.removed_words) for row in remove_repeated_passages(docs).collect())
+    assert found == Counter([(*row, 0) for row in kept] + [(3, "", 50)] * 3)
+
+
 def test_the_sample(spark, sample_dir):
     texts = [row.text for row in sorted(read_corpus(spark, sample_dir).collect())]
     assert_whole_and_fair(texts, sorted(repeated_passages(spark, sample_dir).collect()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.joins import HotKeys, join_null_safe, lookup, repeat_rows, split_counts
 from ridelens.operators.small_tables import local_table
+from ridelens.runtime import Scratch
 from tests.support import assert_rows, plan_of, settings
 
 N_FACTS = 120_000
@@ -44,6 +45,15 @@ def test_no_task_gets_a_whole_hot_key(spark, facts, dimension, no_broadcasts):
         assert largest_partition(lookup(facts, dimension, "key", "left")) < N_FACTS / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_bucketed_dimension_stays_in_place_while_hot_keys_are_shared(spark, facts, dimension, no_broadcasts, how):
+    with Scratch(spark) as scratch, settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        routed = lookup(facts, scratch.write(dimension, bucket_by="key"), "key", how, is_bucketed=True)
+        plain = facts.join(dimension, "key", how)
+        assert routed.exceptAll(plain).isEmpty() and plain.exceptAll(routed).isEmpty()
+        assert "Bucketed: true" in plan_of(routed) and largest_partition(routed) < N_FACTS / 8
+
+
 def test_a_small_dimension_is_joined_without_a_shuffle(facts, dimension):
     assert "Exchange hashpartitioning" not in plan_of(lookup(facts, dimension, "key"))
 

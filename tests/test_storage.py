@@ -127,6 +127,18 @@ def test_scratch_tables_go_when_their_block_ends_unless_retained(spark):
     assert [files.exists(spark, path) for path in paths] == [False, True, False]
 
 
+def test_a_bucketed_scratch_table_needs_no_shuffle_and_leaves_nothing_behind(spark, no_broadcasts):
+    tables_before, rows = spark.catalog.listTables(), [(1,), (1,), (2,), (None,)]
+    with Scratch(spark) as scratch:
+        written = scratch.write(local_table(spark, rows, "id bigint"), bucket_by="id")
+        paths = written.inputFiles()
+        assert_rows(written, rows)
+        assert_rows(written.join(written, "id"), [(1,)] * 4 + [(2,)])
+        assert "Exchange" not in plan_of(written.join(written, "id"))
+        assert spark.catalog.listTables() == tables_before
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 def test_default_settings_yield_to_the_session(spark):
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.pivotMaxValues": "5"}
     with default_settings(spark, defaults):
