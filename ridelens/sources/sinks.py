@@ -3,7 +3,7 @@
 import math
 import random
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +24,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_PER_TASK = 1_000_000
 _FOLDERS_PER_TASK = 24
 
+_NULL_PART = "none"
+
+# The number of rows for each folder, by its value as text.
+FolderSizes = dict[str | None, int]
+
 
 class Layer(NamedTuple):
     """The rows that one write added to one part of a table."""
@@ -91,9 +96,12 @@ class KeyedTable:
         """Make ``rows`` the whole table and return them as stored."""
         return self._write(rows, {}, batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        stored = self._write(rows, self._parts(), batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, sizes: FolderSizes | None = None) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key once, and return them as stored.
+
+        Rows that were ``arranged_once`` by ``part`` and come with their ``sizes`` are not counted or shuffled again.
+        """
+        stored = self._write(rows, self._parts(), batch_id, sizes)
         parts = self._parts()
         kept = {part: layers[: self._n_to_keep(layers)] for part, layers in parts.items()}
         if merged := [layer for part, layers in parts.items() for layer in layers[len(kept[part]) :]]:
@@ -108,22 +116,34 @@ class KeyedTable:
             n_kept -= 1
         return n_kept
 
-    def _write(self, rows: DataFrame, parts: dict[str, list[Layer]], batch_id: int | None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, parts: dict[str, list[Layer]], batch_id: int | None, sizes: FolderSizes | None = None
+    ) -> DataFrame:
         """Publish the rows as new layers on top of ``parts``."""
         parted = rows.withColumn("part_name", self._part_name())
-        order = sorted(self.key, key=lambda column: column != self.id_column)
         with publishing(self.spark, self.path, snapshot=not parts, batch_id=batch_id, parts=parts) as version:
-            with _in_ranges(parted, "part_name", order) if self.part else nullcontext(parted) as arranged:
+            with self._arranged(parted, sizes) if self.part else nullcontext((parted, None)) as (arranged, sizes):
                 arranged.write.partitionBy("part_name").parquet(version.path("rows"))
             stored = self.spark.read.schema(parted.schema).parquet(version.path("rows"))
+            if sizes is None:
+                sizes = _folder_sizes(stored, "part_name")
             # The notes are written when the block ends, so they include these layers.
-            for part, n_rows in stored.groupBy("part_name").count().collect():
+            for value, n_rows in sizes.items():
+                part = _NULL_PART if value is None else value
                 folder = version.path(f"rows/part_name={part}").removeprefix(f"{self.path}/")
                 parts.setdefault(part, []).append(Layer(folder, n_rows))
         return stored.drop("part_name")
 
+    def _arranged(
+        self, parted: DataFrame, sizes: FolderSizes | None
+    ) -> AbstractContextManager[tuple[DataFrame, FolderSizes]]:
+        order = sorted(self.key, key=lambda column: column != self.id_column)
+        if sizes is None:
+            return _in_ranges(parted, "part_name", order)
+        return nullcontext((parted.sortWithinPartitions("part_name", *order), sizes))
+
     def _part_name(self) -> Column:
-        return F.coalesce(F.expr(self.part or "NULL").cast("string"), F.lit("none"))
+        return F.coalesce(F.expr(self.part or "NULL").cast("string"), F.lit(_NULL_PART))
 
     def _parts(self) -> dict[str, list[Layer]]:
         """The layers in force, oldest first."""
@@ -178,16 +198,16 @@ class InsertOnlyTable:
         return _without_keys(rows, self._scan(folders), self.key) if folders else rows.distinct()
 
     def append(self, rows: DataFrame) -> None:
-        """Store ``rows`` as they are."""
-        with _in_ranges(rows, self.period, self.key) as arranged:
-            writer = arranged.write.partitionBy(self.period)
-            # A staging folder of its own keeps this write from committing files that a killed one left behind.
-            writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
-            writer.mode("append").parquet(self.path)
+        """Store ``rows`` as they are, in a file per task and period. Rows that were ``arranged_once`` make few."""
+        writer = rows.write.partitionBy(self.period)
+        # A staging folder of its own keeps this write from committing files that a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(2**31))
+        writer.mode("append").parquet(self.path)
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Store each new key once. Repeating an interrupted insert adds just the rows that it had missed."""
-        self.append(self.unseen(rows))
+        with _in_ranges(self.unseen(rows), self.period, self.key) as (arranged, _):
+            self.append(arranged)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
@@ -203,15 +223,28 @@ class InsertOnlyTable:
 
 
 @contextmanager
-def _in_ranges(rows: DataFrame, folder: str, key: Sequence[str]) -> Iterator[DataFrame]:
-    """Sort rows for a write with a folder for each value of the column ``folder``.
+def arranged_once(rows: DataFrame, folder: str, key: Sequence[str]) -> Iterator[tuple[DataFrame, FolderSizes]]:
+    """Count and sort rows once for all the tables that they go to, each laid out by the column ``folder``."""
+    with _in_ranges(rows, folder, key) as (arranged, sizes), cached(arranged):
+        # Fill the cache now, or writes that run side by side would each compute it.
+        arranged.count()
+        yield arranged, sizes
+
+
+@contextmanager
+def _in_ranges(rows: DataFrame, folder: str, key: Sequence[str]) -> Iterator[tuple[DataFrame, FolderSizes]]:
+    """Count and sort rows for a write with a folder for each value of the column ``folder``.
 
     Ranges give each folder few files with narrow ranges of keys, and still share a busy one among many tasks.
     """
     with cached(rows):
-        sizes = [size for _, size in rows.groupBy(folder).count().collect()]
-        n_tasks = math.ceil(max(sum(sizes) / _ROWS_PER_TASK, len(sizes) / _FOLDERS_PER_TASK, 1))
-        yield rows.repartitionByRange(n_tasks, folder, *key).sortWithinPartitions(folder, *key)
+        sizes = _folder_sizes(rows, folder)
+        n_tasks = math.ceil(max(sum(sizes.values()) / _ROWS_PER_TASK, len(sizes) / _FOLDERS_PER_TASK, 1))
+        yield rows.repartitionByRange(n_tasks, folder, *key).sortWithinPartitions(folder, *key), sizes
+
+
+def _folder_sizes(rows: DataFrame, folder: str) -> FolderSizes:
+    return dict(rows.groupBy(folder).count().withColumn(folder, F.col(folder).cast("string")).collect())
 
 
 def _without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import day_of, day_part, week_start
 from ridelens.functions.rides import completed_rating
 from ridelens.plans.exploration.riders import students_of_known_sex, with_rider
-from ridelens.runtime import cached, run_together
+from ridelens.runtime import run_together
 from ridelens.sources import files
-from ridelens.sources.sinks import InsertOnlyTable, KeyedTable
+from ridelens.sources.sinks import InsertOnlyTable, KeyedTable, arranged_once
 from ridelens.sources.tables import read_stream, read_table, schema_of
 from ridelens.streaming.base import CountOnceJob, StreamJob
 
@@ -44,10 +44,10 @@ class RideIngest(StreamJob):
             land = InsertOnlyTable.append
 
         unexplained = F.isnull("distance") & ~F.col("cancelled").eqNullSafe(True)
-        with cached(self.seen.unseen(batch)) as fresh:
+        with arranged_once(self.seen.unseen(batch), "ride_date", ["id"]) as (fresh, sizes):
             shares = (self.accepted, fresh.where(~unexplained)), (self.quarantine, fresh.where(unexplained))
             run_together(self.spark, [partial(land, table, rides) for table, rides in shares])
-            self.seen.upsert(fresh.select("id", "ride_date"), batch_id)
+            self.seen.upsert(fresh.select("id", "ride_date"), batch_id, sizes)
 
     def result(self) -> DataFrame:
         accepted = self.accepted.read().withColumn("is_accepted", F.lit(True))
