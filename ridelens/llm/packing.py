Shuffle token ids as smallint in packed_pieces

Symptom: packed_pieces wrote and read 857 MB of shuffle for 0.51 GB of documents, 1.68 times its input.
Evidence: All of it is the one shuffle of 334,999 pieces to their packing groups, which carried 32 bits per token id although the vocabulary needs only 16.
Fix: Send ids as array<smallint> where they fit and widen them again in the group; larger ids travel as before, and callers still get the same 32-bit ids and places.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 349 -> 386 s, shuffle 1.01 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 2596 -> 2568 s, shuffle 10.12 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 54 -> 51 s, peak JVM execution memory of a task 306 -> 172 MB; with hot keys, at 0.6 GB of input CPU 198 -> 215 s, shuffle 0.30 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +58,11 @@ def pack_documents(
             yield _cut_pieces(batch["doc_id"][rows], load_encoder(path).encode(batch["text"][rows]), capacity, end_id)
             pa.default_memory_pool().release_unused()
 
-    dealt = map_batches(texts, cut, f"{_PIECES}, repeat long")
+    dealt = map_batches(texts, cut, f"{_PIECES}, short_ids array<smallint>, repeat long")
     group = F.pmod(F.xxhash64("doc_id", "piece", "length", "repeat"), n_groups)
     pieces = dealt.withColumn("group", group).drop("repeat")
-    placed = pieces.drop("group").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+    zero = F.lit(0).cast("long")
+    placed = pieces.drop("group", "short_ids").withColumns({"sequence_id": zero, "offset": zero})
     return pieces.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacity), placed.schema.toNullable())
 
 
@@ -94,14 +96,33 @@ def _cut_pieces(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": ids.to_binary(),
+            **_narrowed(ids),
             "repeat": keys.groupby(keys, dropna=False).cumcount().to_numpy()[owners],
         }
     )
 
 
+def _narrowed(ids: Ragged) -> dict[str, pa.Array]:
+    """Ids are nearly all that is shuffled, so they travel as ``short_ids`` if they fit 16 bits, and else as ``ids``."""
+    n_pieces = len(ids.lengths)
+    if ids.values.max() > np.iinfo(np.uint16).max:
+        return {"ids": ids.to_binary(), "short_ids": pa.nulls(n_pieces, pa.list_(pa.int16()))}
+    # Spark has no unsigned types, so the upper half of the ids is negative on the way.
+    short_ids = pa.ListArray.from_arrays(ids.offsets, ids.values.astype(np.int16))
+    return {"ids": pa.nulls(n_pieces, pa.binary()), "short_ids": short_ids}
+
+
+def _widened(pieces: pa.Table) -> pa.Table:
+    """Undo ``_narrowed``. A group can hold pieces of both kinds."""
+    values = pc.list_flatten(pieces["short_ids"]).to_numpy().view(np.uint16).astype("<u4")
+    ids = Ragged.of_lengths(values, pc.list_value_length(pieces["short_ids"]).fill_null(0).to_numpy()).to_binary()
+    if pieces["short_ids"].null_count:
+        ids = pc.coalesce(pieces["ids"], ids)
+    return pieces.drop_columns(["ids", "short_ids"]).append_column("ids", ids)
+
+
 def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
-    pieces = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length", "start")])
+    pieces = _widened(group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length", "start")]))
     lengths = pieces["length"].to_numpy()
     bins = pack_bins(lengths, capacity)
 

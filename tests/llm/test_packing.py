@@ -12,14 +12,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from ridelens.llm.bins import best_fit, fewest_bins, improve_by_swaps, pack_bins
 from ridelens.llm.packing import TOKENIZER_FILE, assemble_sequences, pack_documents
 from ridelens.llm.queries import packed_pieces, read_corpus
 from ridelens.llm.tokens import load_encoder
+from ridelens.operators.small_tables import local_table
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, text
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, shuffled_bytes
 
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=150)
 FRAGMENTS = [*" \n\t\u00a0\u2003\x1ca'7é中🚕", "  ", "The", "'s", "<|endoftext|>"]
@@ -120,6 +122,29 @@ def test_odd_rows_and_clashing_columns(spark, ids_of):
     assert pack_documents(documents(spark, [None])).first().ids == bytes(4)
 
 
+def test_a_token_takes_about_two_bytes_of_the_shuffle(spark, ids_of):
+    texts = [text(prose(i, 500)) for i in range(20)]
+    placed = pack_documents(local_table(spark, enumerate(texts), "doc_id long, text string"))
+    assert 2 <= shuffled_bytes(placed) / sum(len(ids_of(body)) for body in texts) < 2.5
+
+
+@pytest.mark.parametrize("end_id", [2**15, 2**16 - 1, 2**16, 2**32 - 1])
+def test_ids_of_any_size_come_back_whole_in_null_empty_and_repeated_rows(spark, ids_of, end_id):
+    rows = [(1, "one two"), (1, "one two"), (1, "three"), (2, ""), (3, None), (None, "four"), (None, None)]
+    placed = pack_documents(local_table(spark, rows, "doc_id long, text string").coalesce(1), end_id=end_id)
+    assert placed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in placed.collect())
+    assert found == Counter((doc_id, *ids_of(body)[:-1], end_id) for doc_id, body in rows)
+
+
+def test_small_and_large_ids_of_one_vocabulary_meet_in_a_group(spark, tmp_path):
+    path = str(tmp_path / "tokenizer.json")
+    Tokenizer(WordLevel({f"w{i}": i for i in range(70_000)}, unk_token="w0")).save(path)
+    docs = local_table(spark, [(i, f"w{i}") for i in (7, 69_999, 40_000, 65_536)], "doc_id long, text string")
+    placed = pack_documents(docs.repartitionByRange(4, "doc_id"), path).collect()
+    assert len(placed) == 4 and all(np.frombuffer(row.ids, "<u4").tolist() == [row.doc_id, 0] for row in placed)
+
+
 def test_checksums_come_from_the_ids_that_were_packed(spark, sample_dir):
     (packing,) = [line for line in plan_of(packed_pieces(spark, sample_dir)).splitlines() if "GroupsInArrow" in line]
     assert "ids#" in packing and "ids_crc32" not in packing

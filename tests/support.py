@@ -116,6 +116,18 @@ def shuffles_of(plan: str, column: str) -> list[str]:
     return [partitioning for columns, partitioning in shuffles if re.search(rf"\b{column}#", columns)]
 
 
+def shuffled_bytes(table: DataFrame) -> int:
+    """Compute a table that has not been planned yet, and add up the size of its shuffles before compression."""
+
+    def at_or_below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(at_or_below(node.children().apply(place)) for place in range(node.children().size()))
+
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table.collect()
+    return at_or_below(table._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
